@@ -24,6 +24,21 @@ def is_well_formed(fields: Column) -> Column:
     return F.size(fields) == len(VISIT_FIELDS)
 
 
+# A line is well-formed when, trailing commas aside, it holds exactly eight
+# commas and a non-empty ninth field: the same test as splitting and counting,
+# done by one regular-expression scan with no array built.
+WELL_FORMED = r"^[^,]*(?:,[^,]*){7},[^,]+,*$"
+
+
+def well_formed_line(line: Column) -> Column:
+    return line.rlike(WELL_FORMED)
+
+
+def field_of(line: Column, name: str) -> Column:
+    """One field of a well-formed line, by name."""
+    return F.split_part(line, F.lit(","), F.lit(VISIT_FIELDS.index(name) + 1))
+
+
 def strict_date(text: Column) -> Column:
     """The date of a ``yyyy-MM-dd`` text naming a real calendar day in years
     0001 to 9999, else null (spaces, time parts or one-digit parts fail)."""

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.agents import AgentRule, label_columns, type_column
-from quarry.functions.visits import VISIT_FIELDS, is_well_formed, line_fields, month_of_year
+from quarry.functions.visits import (
+    VISIT_FIELDS, field_of, line_fields, month_of_year, well_formed_line)
 
 FOLDER_MARKER = "$folder$"
 
@@ -24,10 +25,9 @@ def with_fields(lines: DataFrame) -> DataFrame:
 
 def parse_visits(lines: DataFrame) -> DataFrame:
     """Well-formed lines (exactly nine fields) as nine text columns, verbatim."""
-    parsed = with_fields(lines).where(is_well_formed(F.col("_fields")))
-    return parsed.select(
-        "file_name", "line_no",
-        *[F.col("_fields").getItem(i).alias(name) for i, name in enumerate(VISIT_FIELDS)])
+    kept = lines.where(well_formed_line(F.col("line")))
+    return kept.select("file_name", "line_no",
+                       *[field_of(F.col("line"), name).alias(name) for name in VISIT_FIELDS])
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -40,10 +40,8 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 def visit_fields(lines: DataFrame, *names: str) -> DataFrame:
     """Only the named fields of well-formed lines (no file columns), so the
     scan reads just the line text."""
-    parsed = lines.select(line_fields(F.col("line")).alias("_fields")) \
-        .where(is_well_formed(F.col("_fields")))
-    return parsed.select(*[F.col("_fields").getItem(VISIT_FIELDS.index(n)).alias(n)
-                           for n in names])
+    kept = lines.where(well_formed_line(F.col("line")))
+    return kept.select(*[field_of(F.col("line"), n).alias(n) for n in names])
 
 
 def count_by_country(visits: DataFrame) -> DataFrame:
@@ -67,9 +65,15 @@ def visit_counts_by_country(lines: DataFrame) -> DataFrame:
 
 def top_countries_without_robots(lines: DataFrame, rules: list[AgentRule],
                                  n: int = 10) -> DataFrame:
+    """Counts per (country, agent) first, so the agent rules run once per
+    distinct pair; robot visits are left out inside the final sum (a filter
+    on the derived type would be pushed down to every line)."""
     visits = visit_fields(lines, "user_agent", "country_code")
-    kept = visits.where(type_column(F.col("user_agent"), rules) != "robot")
-    return top_counts(count_by_country(kept), n)
+    pairs = visits.groupBy("country_code", "user_agent").agg(F.count(F.lit(1)).alias("visits"))
+    human = type_column(F.col("user_agent"), rules) != "robot"
+    counts = pairs.groupBy("country_code").agg(F.sum(F.when(human, F.col("visits")))
+                                               .alias("visits"))
+    return top_counts(counts.where(F.col("visits").isNotNull()), n)
 
 
 def visit_month_counts(lines: DataFrame) -> DataFrame:
@@ -82,10 +86,9 @@ def top_countries_per_month(lines: DataFrame, n: int = 3) -> DataFrame:
     """Top-n countries within each month of year. The ranking window is
     planned with a group limit, so each task ranks only its local top n per
     month before the shuffle."""
-    visits = visit_fields(lines, "visit_date", "country_code") \
-        .withColumn("month", month_of_year(F.col("visit_date"))) \
-        .where(F.col("month").isNotNull())
-    counts = visits.groupBy("month", "country_code").agg(F.count(F.lit(1)).alias("visits"))
+    visits = visit_fields(lines, "visit_date", "country_code")
+    counts = visits.groupBy(month_of_year(F.col("visit_date")).alias("month"), "country_code") \
+        .agg(F.count(F.lit(1)).alias("visits")).where(F.col("month").isNotNull())
     w = Window.partitionBy("month").orderBy(F.col("visits").desc(), F.col("country_code").asc())
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n) \
         .select("month", F.col("rank").cast("int"), "country_code", "visits")
@@ -113,9 +116,11 @@ def user_agent_labels(lines: DataFrame, rules: list[AgentRule]) -> DataFrame:
 
 
 def agent_type_counts(lines: DataFrame, rules: list[AgentRule]) -> DataFrame:
-    visits = visit_fields(lines, "user_agent")
-    return visits.groupBy(type_column(F.col("user_agent"), rules).alias("agent_type")) \
+    """Well-formed visits per agent type, classifying each distinct agent once."""
+    agents = visit_fields(lines, "user_agent").groupBy("user_agent") \
         .agg(F.count(F.lit(1)).alias("visits"))
+    return agents.groupBy(type_column(F.col("user_agent"), rules).alias("agent_type")) \
+        .agg(F.sum("visits").alias("visits"))
 
 
 def file_line_counts(lines: DataFrame) -> DataFrame:
