@@ -73,7 +73,7 @@ def finish_stats(stats: DataFrame, *keys: str) -> DataFrame:
     """Exact mean and the JSON payload from (readings, min, max, total)."""
     return stats.select(
         *keys, "readings", "min_value", "max_value",
-        (F.col("total") / F.col("readings")).cast("double").alias("avg_value"),
+        (F.col("total").cast("double") / F.col("readings")).alias("avg_value"),
         stats_payload(F.col("min_value"), F.col("max_value"), F.col("total"),
                       F.col("readings")).alias("payload"))
 
