@@ -40,10 +40,14 @@ def post_id(line: Column, line_no: Column) -> Column:
 
 
 def tag_list(line: Column) -> Column:
-    """Tags attribute, unescaped, split on '>' without trailing empty pieces,
-    one leading '<' removed from each piece. Missing or empty gives []."""
-    raw = F.coalesce(attribute(line, "Tags"), F.lit(""))
-    trimmed = F.regexp_replace(xml_unescape(raw), ">+$", "")
+    """Tags attribute of a post line, unescaped and split (``split_tags``)."""
+    return split_tags(xml_unescape(F.coalesce(attribute(line, "Tags"), F.lit(""))))
+
+
+def split_tags(text: Column) -> Column:
+    """'<a><b>' -> [a, b]: split on '>' without trailing empty pieces, one
+    leading '<' removed from each piece. Null or empty text gives []."""
+    trimmed = F.regexp_replace(F.coalesce(text, F.lit("")), ">+$", "")
     pieces = F.split(trimmed, ">", -1)
     return F.when(trimmed == "", F.array().cast("array<string>")) \
         .otherwise(F.transform(pieces, lambda p: F.regexp_replace(p, "^<", "")))

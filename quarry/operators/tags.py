@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.ids import dense_index
-from quarry.functions.posts import is_row_element, post_id, tag_list
+from quarry.functions.posts import is_row_element, post_id, split_tags, tag_list
 
 # Matrix factorization settings of the tag model.
 RANK = 30
@@ -234,3 +234,13 @@ def holdout_hits(model: ALSModel, train: DataFrame, hidden: DataFrame,
     return counted.select(
         "posts", F.col("hits").cast("long"),
         (F.col("hits") / F.greatest(F.col("posts"), F.lit(1))).alias("hit_rate"))
+
+
+def pairs_from_posts(posts: DataFrame) -> DataFrame:
+    """Training pairs from (post_id, tags_text) rows, e.g. from Spark's XML
+    source; ``line_no`` is null because the source keeps no line numbers."""
+    listed = posts.select("post_id", split_tags(F.col("tags_text")).alias("tags")) \
+        .where(F.size("tags") >= 2)
+    return listed.select(F.lit(None).cast("long").alias("line_no"), "post_id",
+                         F.posexplode("tags").alias("_pos", "tag")) \
+        .select("line_no", (F.col("_pos") + 1).cast("int").alias("position"), "post_id", "tag")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from quarry.sources import files
+
 VISIT_LINES_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("line_no", T.LongType()),
@@ -31,12 +33,34 @@ TOPIC_RECORD_SCHEMA = T.StructType([
 ])
 
 
+# Session setting that points one table at another location, e.g.
+# quarry.table.visit_log_lines = text:/logs/visits  (raw text files) or
+# quarry.table.agent_rules = parquet:/conf/agent_rules.parquet
+LOCATION_CONF = "quarry.table."
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one named table; Catalyst prunes columns and pushes filters."""
+    """Read one named table; Catalyst prunes columns and pushes filters.
+
+    A ``quarry.table.<name>`` session setting overrides the location:
+    ``text:<path>`` reads headerless text files as (file_name, line_no,
+    line), ``lines:<path>`` the same without file_name (one-element-per-line
+    XML dumps), ``parquet:<path>`` a parquet table anywhere.
+    """
+    override = spark.conf.get(LOCATION_CONF + name, None)
+    if override:
+        kind, _, path = override.partition(":")
+        if kind == "text":
+            return files.read_text_lines(spark, path)
+        if kind == "lines":
+            return files.read_post_dump_lines(spark, path)
+        if kind == "parquet":
+            return spark.read.parquet(path)
+        raise ValueError(f"unknown table location {override!r} for {name}")
     return spark.read.parquet(table_path(folder, name))
 
 
