@@ -30,9 +30,10 @@ def payload_map(value: Column) -> Column:
                        {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"})
 
 
-def decoded_columns(value: Column) -> dict[str, Column]:
-    """Reason (null when valid), reading value, payload timestamp and device."""
-    m = payload_map(value)
+def decoded_columns(value: Column, m: Column | None = None) -> dict[str, Column]:
+    """Reason (null when valid), reading value, payload timestamp and device.
+    ``m`` is the already parsed ``payload_map(value)``, if at hand."""
+    m = payload_map(value) if m is None else m
     raw_value = F.try_element_at(m, F.lit("value"))
     number = raw_value.try_cast("double")
     unknown = F.size(F.array_except(F.map_keys(m), F.array(*map(F.lit, READING_KEYS)))) > 0

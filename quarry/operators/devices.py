@@ -13,16 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.once import evaluate_once
 from quarry.functions.readings import (
-    OK, SUM_TYPE, decoded_columns, exact, reading_message, stats_payload)
+    OK, SUM_TYPE, decoded_columns, exact, payload_map, reading_message, stats_payload)
 
 WINDOW = "1 minute"
 
 
 def classify_records(records: DataFrame) -> DataFrame:
-    """Every record with its decode reason (``ok`` when valid) and fields."""
-    cols = decoded_columns(F.col("value"))
-    return records.select(
+    """Every record with its decode reason (``ok`` when valid) and fields.
+    The payload is parsed once per record, whatever filters follow."""
+    parsed = evaluate_once(records, ["partition", "offset", "timestamp", "value"],
+                           _m=payload_map(F.col("value")))
+    cols = decoded_columns(F.col("value"), F.col("_m"))
+    return parsed.select(
         "partition", "offset", F.col("timestamp").alias("arrival"), "value",
         F.coalesce(cols["reason"], F.lit(OK)).alias("reason"),
         cols["payload_ts"].alias("payload_ts"), cols["device"].alias("device"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.once import evaluate_once
 from quarry.functions.vacancies import (
     OTHER_ROLE, int_div, is_parsed, monthly_salary, parse_document, role, to_usd)
 
@@ -37,8 +38,7 @@ def parse_vacancy_lines(lines: DataFrame) -> DataFrame:
 
 def _staged(lines: DataFrame) -> DataFrame:
     """Every line with the values and flags the report's rules need."""
-    doc = lines.select("file_name", "line_no",
-                       parse_document(F.col("line")).alias("_doc"))
+    doc = evaluate_once(lines, ["file_name", "line_no"], _doc=parse_document(F.col("line")))
     ok = is_parsed(F.col("_doc"))
     d = F.col("_doc")
     low = F.coalesce(d["salary"]["from"], F.lit(0).cast("long"))
@@ -113,7 +113,7 @@ def sort_salary_report(report: DataFrame) -> DataFrame:
 def classify_vacancy_titles(lines: DataFrame) -> DataFrame:
     """Each distinct title with its role and the number of lines bearing it;
     titles are counted first, then matched once each."""
-    doc = lines.select(parse_document(F.col("line")).alias("_doc"))
+    doc = evaluate_once(lines, [], _doc=parse_document(F.col("line")))
     names = doc.where(is_parsed(F.col("_doc")) & F.col("_doc.name").isNotNull()) \
         .select(F.col("_doc.name").alias("name"))
     counted = names.groupBy("name").agg(F.count(F.lit(1)).alias("vacancies"))

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.ids import dense_index
+from quarry.functions.once import evaluate_once
 from quarry.functions.posts import is_row_element, post_id, split_tags, tag_list
 
 # Matrix factorization settings of the tag model.
@@ -36,8 +37,8 @@ MAX_BROADCAST_TAGS = 5_000_000
 def parse_post_rows(lines: DataFrame) -> DataFrame:
     """Post id and tag list of every ``<row .../>`` line of the dump."""
     rows = lines.where(is_row_element(F.col("line")))
-    return rows.select("line_no", post_id(F.col("line"), F.col("line_no")).alias("post_id"),
-                       tag_list(F.col("line")).alias("tags"))
+    return evaluate_once(rows, ["line_no"], post_id=post_id(F.col("line"), F.col("line_no")),
+                         tags=tag_list(F.col("line")))
 
 
 def post_tag_pairs(lines: DataFrame) -> DataFrame:

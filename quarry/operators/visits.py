@@ -13,16 +13,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.agents import AgentRule, label_columns, type_column
+from quarry.functions.once import evaluate_once
 from quarry.functions.visits import (
     VISIT_FIELDS, field_of, line_fields, month_of_year, well_formed_line)
 
 FOLDER_MARKER = "$folder$"
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("_fields", line_fields(F.col("line")))
-
-
 def parse_visits(lines: DataFrame) -> DataFrame:
     """Well-formed lines (exactly nine fields) as nine text columns, verbatim."""
     kept = lines.where(well_formed_line(F.col("line")))
@@ -32,9 +29,9 @@ def parse_visits(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Lines that are not well-formed, with their field count."""
-    counted = with_fields(lines).withColumn("fields", F.size("_fields").cast("int"))
-    return counted.where(F.col("fields") != len(VISIT_FIELDS)) \
-        .select("file_name", "line_no", "line", "fields")
+    counted = evaluate_once(lines, ["file_name", "line_no", "line"],
+                            fields=F.size(line_fields(F.col("line"))).cast("int"))
+    return counted.where(F.col("fields") != len(VISIT_FIELDS))
 
 
 def visit_fields(lines: DataFrame, *names: str) -> DataFrame:
