@@ -100,20 +100,35 @@ def candidate_pairs(posts: DataFrame, vocabulary: DataFrame) -> DataFrame:
         .select("post_id", "tag_id")
 
 
+# Tags per item block of the factorization: the tag side is a vocabulary, so
+# it needs few blocks; the post side grows with the data and gets one block
+# per task slot.
+TAGS_PER_BLOCK = 5_000
+
+
 def als(implicit: bool = False, rank: int = RANK, max_iter: int = MAX_ITER,
-        reg: float = REG_PARAM, seed: int = SEED) -> ALS:
+        reg: float = REG_PARAM, seed: int = SEED, post_blocks: int = 10,
+        tag_blocks: int = 10) -> ALS:
     return ALS(rank=rank, maxIter=max_iter, regParam=reg, implicitPrefs=implicit, seed=seed,
                userCol="post_id", itemCol="tag_id", ratingCol="rating",
                coldStartStrategy="drop", nonnegative=False,
+               numUserBlocks=post_blocks, numItemBlocks=tag_blocks,
                intermediateStorageLevel="MEMORY_AND_DISK", finalStorageLevel="MEMORY_AND_DISK")
 
 
 def train_tag_model(ratings: DataFrame, implicit: bool = False, **settings) -> ALSModel:
     """Fit the factorization. The ratings are persisted (memory, spilling to
     disk) because every iteration rereads them; ALS checkpoints its factor
-    lineage into the session's checkpoint directory."""
+    lineage into the session's checkpoint directory. Post blocks follow the
+    cluster's parallelism, tag blocks the vocabulary size."""
+    spark = ratings.sparkSession
     cached = ratings.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if "post_blocks" not in settings or "tag_blocks" not in settings:
+            slots = max(1, spark.sparkContext.defaultParallelism)
+            tags = cached.agg(F.max("tag_id")).first()[0] or 1
+            settings.setdefault("post_blocks", slots)
+            settings.setdefault("tag_blocks", max(1, min(slots, tags // TAGS_PER_BLOCK + 1)))
         return als(implicit, **settings).fit(cached)
     finally:
         cached.unpersist()

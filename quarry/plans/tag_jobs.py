@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import tags
-from quarry.session import new_work_dir
+from quarry.session import new_work_dir, shared_dir
 from quarry.sources.tables import read_table
 
 
@@ -67,6 +67,7 @@ class TagModel:
 
     def __init__(self, spark: SparkSession, folder: str, implicit: bool = False):
         self.spark = spark
+        shared_dir(spark)  # ALS checkpoints its iterations there
         self.pairs = _pairs(spark, folder)
         self.vocabulary = tags.tag_vocabulary(self.pairs).persist(StorageLevel.MEMORY_AND_DISK)
         self.ratings = tags.tag_ratings(self.pairs, self.vocabulary)
