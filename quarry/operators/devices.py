@@ -33,9 +33,22 @@ def classify_records(records: DataFrame) -> DataFrame:
         cols["reading"].alias("reading"))
 
 
-def decode_readings(records: DataFrame) -> DataFrame:
-    """Valid readings; a missing payload timestamp reads as epoch 0."""
-    c = classify_records(records).where(F.col("reason") == OK)
+def decode_readings(records: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Valid readings; a missing payload timestamp reads as epoch 0.
+
+    ``on_error='drop'`` leaves undecodable records out (see ``quarantine``
+    for them); ``on_error='fail'`` makes the job fail on the first one.
+    """
+    c = classify_records(records)
+    if on_error == "fail":
+        c = c.withColumn("reason", F.when(F.col("reason") == OK, F.col("reason")).otherwise(
+            F.raise_error(F.concat(F.lit("undecodable device record: "), F.col("reason"),
+                                   F.lit(" at partition "), F.col("partition").cast("string"),
+                                   F.lit(" offset "), F.col("offset").cast("string")))
+            .cast("string")))
+    elif on_error != "drop":
+        raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
+    c = c.where(F.col("reason") == OK)
     return c.select("partition", "offset", "arrival",
                     F.timestamp_millis(F.coalesce("payload_ts", F.lit(0).cast("long")))
                     .alias("event_time"),

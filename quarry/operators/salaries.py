@@ -16,10 +16,6 @@ from quarry.functions.once import evaluate_once
 from quarry.functions.vacancies import (
     OTHER_ROLE, int_div, is_parsed, monthly_salary, parse_document, role, to_usd)
 
-REASONS = ["unparsable", "missing_field", "missing_city_or_currency", "empty_city",
-           "other_position", "no_salary"]
-
-
 def parse_vacancy_lines(lines: DataFrame) -> DataFrame:
     """One typed row per line; ``parsed`` is false for non-JSON-object lines,
     whose fields are then all null."""

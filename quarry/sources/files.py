@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.vacancies import CORRUPT, PARSE_SCHEMA
+
 FOLDER_MARKER = "$folder$"
 
 
@@ -62,3 +64,12 @@ def read_xml_posts(spark: SparkSession, path: str) -> DataFrame:
     rows = spark.read.format("xml").option("rowTag", "row").option("mode", "FAILFAST") \
         .schema("_Id int, _Tags string").load(path)
     return rows.select(F.col("_Id").alias("post_id"), F.col("_Tags").alias("tags_text"))
+
+
+def read_vacancy_documents(spark: SparkSession, path: str) -> DataFrame:
+    """A JSON-lines vacancy dump as nested documents with the declared schema
+    (no inference pass); malformed lines keep their text in
+    ``_corrupt_record``. The salary jobs read the dump as lines instead, to
+    keep each line's identity."""
+    return spark.read.schema(PARSE_SCHEMA).option("mode", "PERMISSIVE") \
+        .option("columnNameOfCorruptRecord", CORRUPT).json(path)

@@ -4,6 +4,8 @@ two-decimal encoding."""
 import datetime as dt
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
+
 from quarry.operators import devices
 
 SCHEMA = ("topic string, partition int, offset long, timestamp timestamp, "
@@ -86,3 +88,12 @@ def test_overall_and_late(spark):
     assert len(late) == 1 and late[0].late_readings == 1 and late[0].max_delay_ms == 120_000
     overall = devices.stats_overall(readings).collect()[0]
     assert overall.readings == 2 and overall.payload == '{"min":1.00,"max":1.00,"avg":1.00}'
+
+
+def test_strict_decoding_fails_on_bad_records(spark):
+    df = records(spark, ['{"value":1}', '{"value":"n/a"}'])
+    assert devices.decode_readings(df, on_error="fail").limit(0).collect() == []
+    with pytest.raises(Exception, match="undecodable device record: bad_value"):
+        devices.decode_readings(df, on_error="fail").collect()
+    with pytest.raises(Exception, match="invalid device records"):
+        devices.validation_summary(df, strict=True).collect()

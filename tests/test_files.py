@@ -53,3 +53,14 @@ def test_jobs_read_raw_text_through_the_location_setting(spark):
     finally:
         spark.conf.unset(LOCATION_CONF + "visit_log_lines")
     assert top == [("USA", 2), ("DEU", 1)]
+
+
+def test_vacancy_documents(spark):
+    folder = tempfile.mkdtemp(prefix="vacancies-")
+    write_files(folder, {"dump-0.json": [
+        '{"name":"Dev","address":{"city":"X"},"salary":{"from":1,"to":2,"currency":"USD"}}',
+        '{"name":"broken"']})
+    rows = files.read_vacancy_documents(spark, folder).collect()
+    assert len(rows) == 2
+    good = [r for r in rows if r._corrupt_record is None][0]
+    assert good.salary["from"] == 1 and good.address.city == "X"
