@@ -65,7 +65,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
-                 schema: T.StructType, max_files_per_trigger: int | None = None
+                 schema: T.StructType, max_files_per_trigger: int | None = 1000
                  ) -> DataFrame:
     """Read a named table, or a folder of its part files, as a file stream.
 

@@ -14,13 +14,17 @@ OUTPUT_TOPIC = "statistics"
 
 
 def read_topic_stream(spark: SparkSession, servers: str, topic: str = INPUT_TOPIC,
-                      starting_offsets: str = "latest") -> DataFrame:
-    """Subscribe to a topic; the record key is carried but never used."""
-    raw = spark.readStream.format("kafka") \
+                      starting_offsets: str = "latest",
+                      max_offsets_per_trigger: int | None = 5_000_000) -> DataFrame:
+    """Subscribe to a topic; the record key is carried but never used. A cap
+    on offsets per micro-batch keeps a backlog from becoming one huge batch."""
+    reader = spark.readStream.format("kafka") \
         .option("kafka.bootstrap.servers", servers) \
         .option("subscribe", topic) \
-        .option("startingOffsets", starting_offsets) \
-        .load()
+        .option("startingOffsets", starting_offsets)
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    raw = reader.load()
     return raw.select("topic", "partition", "offset", "timestamp",
                       F.col("timestampType").alias("timestamp_type"), "key", "value")
 

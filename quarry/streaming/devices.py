@@ -50,13 +50,17 @@ def valid_readings(records: DataFrame, time_col: str) -> DataFrame:
 
 
 def start_minute_stats(records: DataFrame, paths: StreamPaths, time_col: str = ARRIVAL,
-                       watermark: str | None = "10 minutes", trigger: dict | None = None,
+                       watermark: str | None = None, trigger: dict | None = None,
                        servers: str | None = None, output_topic: str = topic.OUTPUT_TOPIC
                        ) -> StreamingQuery:
-    """Start the statistics query. Arrival time only grows, so a watermark
-    bounds the window state; measurement time can lag arbitrarily, so pass
-    ``watermark=None`` to keep every window open (one small state row per
-    minute)."""
+    """Start the statistics query.
+
+    Without a watermark every window stays open, so a record counts in its
+    minute however late it is consumed (a lagging topic partition, a
+    backlog); the state is one small row per minute (about half a million
+    rows a year). A watermark (e.g. ``"1 hour"``) bounds the state instead,
+    at the price of dropping records consumed later than that.
+    """
     readings = valid_readings(records, time_col)
     if watermark:
         readings = readings.withWatermark(time_col, watermark)
@@ -85,7 +89,7 @@ def minute_stats_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def run_minute_stats(spark: SparkSession, records: DataFrame, paths: StreamPaths,
-                     time_col: str = ARRIVAL, watermark: str | None = "10 minutes",
+                     time_col: str = ARRIVAL, watermark: str | None = None,
                      with_quarantine: bool = True) -> DataFrame:
     """Process everything available now (resuming from the checkpoint), then
     return the statistics of all windows."""

@@ -78,3 +78,15 @@ def test_device_arrival_time_with_quarantine(spark):
                      .collect(), tol=1e-9)
     quarantined = spark.read.parquet(paths.quarantine)
     assert quarantined.count() == devices.quarantine(df).count()
+
+
+def test_device_arrival_time_resume_out_of_order(spark):
+    """Files ordered by (partition, offset) replay each partition's whole week
+    in turn: arrival times jump back, and no record may be lost."""
+    def run(records, root):
+        return device_streams.run_minute_stats(spark, records, device_streams.StreamPaths(root),
+                                               with_quarantine=False)
+
+    df, result = run_in_two_halves(spark, "device_status_records", TOPIC_RECORD_SCHEMA, run)
+    assert_same_rows(result.collect(), devices.minute_stats(devices.decode_readings(df))
+                     .collect(), tol=1e-9)
