@@ -30,6 +30,7 @@ def dense_index(df: DataFrame, order_col: str, id_col: str, num_partitions: int
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_off"))
     offsets = offsets.fillna(0, subset=["_off"])
+    # One offset row per partition: bounded by the partition count, not the data.
     joined = ordered.join(F.broadcast(offsets), "_part")
     return joined.withColumn(id_col, (F.col("_off") + F.col("_pos") + 1).cast("int")) \
         .drop("_mid", "_part", "_pos", "_off")

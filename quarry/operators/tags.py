@@ -30,8 +30,6 @@ RANK = 30
 MAX_ITER = 10
 REG_PARAM = 0.01
 SEED = 42
-# Largest vocabulary whose ids are broadcast to build candidate pairs.
-MAX_BROADCAST_TAGS = 5_000_000
 
 
 def parse_post_rows(lines: DataFrame) -> DataFrame:
@@ -85,19 +83,23 @@ def first_requested_post(requests: DataFrame) -> DataFrame:
     return requests.orderBy("request_id").limit(1).select("post_id")
 
 
-def checked_vocabulary_ids(vocabulary: DataFrame) -> DataFrame:
-    size = vocabulary.count()
-    if size > MAX_BROADCAST_TAGS:
-        raise ValueError(f"vocabulary of {size} tags is too large to pair with every post")
-    return F.broadcast(vocabulary.select("tag_id"))
+def vocabulary_size(vocabulary: DataFrame) -> int:
+    """Number of tags, checking that the ids are exactly 1..V."""
+    row = vocabulary.agg(F.count(F.lit(1)).alias("n"), F.max("tag_id").alias("top"),
+                         F.min("tag_id").alias("low")).first()
+    if row.n and (row.top != row.n or row.low != 1):
+        raise ValueError("tag ids are not dense from 1")
+    return int(row.n or 0)
 
 
 def candidate_pairs(posts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Every requested post with every vocabulary tag id. The output is that
-    product, so the (size-checked) vocabulary ids are broadcast to each task
-    of the posts."""
-    return posts.select("post_id").crossJoin(checked_vocabulary_ids(vocabulary)) \
-        .select("post_id", "tag_id")
+    """Every requested post with every vocabulary tag id. Tag ids are dense
+    (1..V), so each post row generates its V ids: no join, no broadcast, and
+    the rows spread with the posts."""
+    size = vocabulary_size(vocabulary)
+    if size == 0:
+        return posts.select("post_id", F.lit(None).cast("int").alias("tag_id")).limit(0)
+    return posts.select("post_id", F.explode(F.sequence(F.lit(1), F.lit(size))).alias("tag_id"))
 
 
 # Tags per item block of the factorization: the tag side is a vocabulary, so
