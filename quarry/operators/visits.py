@@ -83,9 +83,10 @@ def top_countries_per_month(lines: DataFrame, n: int = 3) -> DataFrame:
     """Top-n countries within each month of year. The ranking window is
     planned with a group limit, so each task ranks only its local top n per
     month before the shuffle."""
-    visits = visit_fields(lines, "visit_date", "country_code")
-    counts = visits.groupBy(month_of_year(F.col("visit_date")).alias("month"), "country_code") \
-        .agg(F.count(F.lit(1)).alias("visits")).where(F.col("month").isNotNull())
+    visits = evaluate_once(visit_fields(lines, "visit_date", "country_code"), ["country_code"],
+                           month=month_of_year(F.col("visit_date")))
+    counts = visits.where(F.col("month").isNotNull()) \
+        .groupBy("month", "country_code").agg(F.count(F.lit(1)).alias("visits"))
     w = Window.partitionBy("month").orderBy(F.col("visits").desc(), F.col("country_code").asc())
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n) \
         .select("month", F.col("rank").cast("int"), "country_code", "visits")
