@@ -64,3 +64,24 @@ def test_vacancy_documents(spark):
     assert len(rows) == 2
     good = [r for r in rows if r._corrupt_record is None][0]
     assert good.salary["from"] == 1 and good.address.city == "X"
+
+
+def test_post_dump_pairs_do_not_depend_on_splits(spark):
+    from quarry.operators import tags
+    from quarry.sources.tables import read_table
+    from tests.helpers import assert_same_rows, data_dir
+
+    table = read_table(spark, data_dir("sf0.001"), "post_dump_lines")
+    folder = tempfile.mkdtemp(prefix="dump-")
+    texts = [r.line for r in table.orderBy("line_no").collect()]
+    write_files(folder, {"Posts.xml": texts})
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        lines = files.read_post_dump_lines(spark, folder)
+        assert spark.read.text(folder).rdd.getNumPartitions() > 4
+        split_pairs = tags.post_tag_pairs(lines).drop("line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    # The stored table numbers lines by position, not 1, 2, 3, ...; compare the rest.
+    assert_same_rows(split_pairs, tags.post_tag_pairs(table).drop("line_no").collect())
