@@ -17,9 +17,12 @@ def dense_index(df: DataFrame, order_col: str, id_col: str, num_partitions: int
     position inside its partition comes from ``monotonically_increasing_id``
     and each partition's offset from a per-partition count (one row per
     partition, so the only single-task step is over partition counts).
+    Without ``num_partitions`` the shuffle uses the session's partition count
+    and adaptive execution merges small neighbouring ranges.
     """
-    parts = num_partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ordered = df.repartitionByRange(parts, order_col).sortWithinPartitions(order_col) \
+    ranged = df.repartitionByRange(num_partitions, order_col) if num_partitions \
+        else df.repartitionByRange(order_col)
+    ordered = ranged.sortWithinPartitions(order_col) \
         .withColumn("_mid", F.monotonically_increasing_id())
     ordered = ordered.withColumn("_part", F.shiftright("_mid", _PART_SHIFT)) \
         .withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_part"), _PART_SHIFT))

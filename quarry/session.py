@@ -37,8 +37,9 @@ def shared_dir(spark: SparkSession) -> str:
     """Root folder for checkpoints, saved models and written tables.
 
     On a cluster this is ``spark.checkpoint.dir``, which must name storage all
-    executors share. Only when the session has none (a local run) is a fresh
-    local folder created and registered as the checkpoint directory.
+    executors share. Only a local-mode session without one gets a fresh local
+    folder, registered as its checkpoint directory; a cluster session without
+    one is an error, since a machine-local folder would not be shared.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -47,6 +48,8 @@ def shared_dir(spark: SparkSession) -> str:
     if current.isDefined():
         # The context appends a random sub-folder; its parent is the root.
         return os.path.dirname(current.get().rstrip("/"))
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to storage shared by all executors")
     local = tempfile.mkdtemp(prefix="quarry-")
     spark.sparkContext.setCheckpointDir(local)
     return local
