@@ -149,3 +149,13 @@ def test_rollup_levels(spark, n):
     assert sorted(levels) == [0, 1, 2, 3]
     assert levels[3] == [n + 1]
     assert sorted(levels[0]) == sorted([n, 1])
+
+
+def test_distinct_visitors_exact_when_small_and_close_when_large(spark):
+    rows = [f"10.0.{i // 250}.{i % 250},u,2011-01-01,0.1,A,BIG,en,w,1" for i in range(6000)]
+    rows += [f"10.9.9.{i % 7},u,2011-01-01,0.1,A,SML,en,w,1" for i in range(50)]
+    df = spark.createDataFrame([("f", i, t) for i, t in enumerate(rows)],
+                               "file_name string, line_no long, line string")
+    got = {r.country_code: r for r in visits.approx_distinct_visitors_by_country(df).collect()}
+    assert (got["SML"].visits, got["SML"].visitors) == (50, 7)
+    assert got["BIG"].visits == 6000 and abs(got["BIG"].visitors - 6000) <= 300
