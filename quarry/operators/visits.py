@@ -117,6 +117,17 @@ def approx_distinct_visitors_by_country(lines: DataFrame, rsd: float = 0.01) ->
         "country_code", "visits", F.coalesce("_exact", "visitors").alias("visitors"))
 
 
+def ad_revenue_by_source_prefix(lines: DataFrame, prefix: int = 8) -> DataFrame:
+    """Ad revenue per source-IP prefix (the first ``prefix`` characters), the
+    classic aggregation over visit logs: visits, visits whose revenue parses
+    as a number, and the revenue sum (exponent forms such as 1.5E-4 parse)."""
+    visits = visit_fields(lines, "source_ip", "ad_revenue")
+    revenue = F.col("ad_revenue").try_cast("double")
+    return visits.groupBy(F.substring("source_ip", 1, prefix).alias("source_prefix")).agg(
+        F.count(F.lit(1)).alias("visits"), F.count(revenue).alias("priced_visits"),
+        F.coalesce(F.sum(revenue), F.lit(0.0)).alias("ad_revenue"))
+
+
 def user_agent_labels(lines: DataFrame, rules: list[AgentRule]) -> DataFrame:
     """Counts per distinct agent first (partial aggregation collapses repeats
     before the shuffle), then classify each distinct agent once."""

@@ -58,6 +58,10 @@ def approx_distinct_visitors_by_country(spark: SparkSession, folder: str) -> Dat
     return visits.approx_distinct_visitors_by_country(_lines(spark, folder))
 
 
+def ad_revenue_by_source_prefix(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.ad_revenue_by_source_prefix(_lines(spark, folder), prefix=8)
+
+
 def user_agent_labels(spark: SparkSession, folder: str) -> DataFrame:
     return visits.user_agent_labels(_lines(spark, folder), _rules(spark, folder))
 
