@@ -90,3 +90,25 @@ def test_device_arrival_time_resume_out_of_order(spark):
     df, result = run_in_two_halves(spark, "device_status_records", TOPIC_RECORD_SCHEMA, run)
     assert_same_rows(result.collect(), devices.minute_stats(devices.decode_readings(df))
                      .collect(), tol=1e-9)
+
+
+def test_usage_table_stream_resume(spark):
+    from quarry.functions.agents import load_rules
+    from quarry.operators import browsers
+    from quarry.sources import jdbc
+    from quarry.streaming.usage import run_usage_upserts
+
+    rules = load_rules(read_table(spark, data_dir("sf0.001"), "agent_rules"))
+    url = f"jdbc:derby:{tempfile.mkdtemp(prefix='usage-db-')}/db;create=true"
+    jdbc.create_usage_table(spark, url)
+    legacy = spark.createDataFrame([(-1, "legacy", "all", 3), (1, "stale", "row", 9)],
+                                   "month int, browser string, os string, usage long")
+    jdbc.merge_usage(spark, legacy, url)
+    checkpoint = tempfile.mkdtemp(prefix="usage-cp-")
+
+    def run(lines, _root):
+        return run_usage_upserts(spark, lines, rules, url, checkpoint)
+
+    df, result = run_in_two_halves(spark, "visit_log_lines", VISIT_LINES_SCHEMA, run)
+    expected = browsers.browser_usage_by_month(df, rules).collect() + [(-1, "legacy", "all", 3)]
+    assert_same_rows(result.collect(), expected)
