@@ -102,6 +102,10 @@ def candidate_pairs(posts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return posts.select("post_id", F.explode(F.sequence(F.lit(1), F.lit(size))).alias("tag_id"))
 
 
+# Extra candidates taken from the model's top-k per post, so that ties at the
+# cut-off are broken by tag id.
+TIE_MARGIN = 10
+
 # Tags per item block of the factorization: the tag side is a vocabulary, so
 # it needs few blocks; the post side grows with the data and gets one block
 # per task slot.
@@ -205,15 +209,17 @@ def recommend(model: ALSModel, posts: DataFrame, vocabulary: DataFrame, n: int =
 
     ``exclude`` (post_id, tag_id) removes tags a post already has; the
     model's top-k is widened by the largest number of excluded tags of any
-    requested post, so n suggestions remain after removal.
+    requested post, so n suggestions remain after removal. It is also widened
+    by ``TIE_MARGIN``, so that equal scores at the n-th place are ordered by
+    tag id here rather than by the model's internal selection.
     """
     requested = posts.select("post_id").distinct()
-    k = n
+    k = n + TIE_MARGIN
     if exclude is not None:
         own = exclude.select("post_id", "tag_id").distinct() \
             .join(requested, "post_id", "left_semi")
         widest = own.groupBy("post_id").count().agg(F.max("count")).first()[0]
-        k = n + int(widest or 0)
+        k += int(widest or 0)
     scores = top_scored(model, requested, k)
     if exclude is not None:
         scores = scores.join(own, ["post_id", "tag_id"], "left_anti")
