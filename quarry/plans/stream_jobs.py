@@ -11,38 +11,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.session import new_work_dir
+from quarry.sources import topic
 from quarry.sources.tables import (
     TOPIC_RECORD_SCHEMA, VACANCY_LINES_SCHEMA, VISIT_LINES_SCHEMA, stream_table)
 from quarry.streaming import devices as device_streams
 from quarry.streaming import reports
 
 
-def country_counts_stream(spark: SparkSession, folder: str, root: str | None = None
-                          ) -> DataFrame:
+def country_counts_stream(spark: SparkSession, folder: str, root: str | None = None,
+                          trigger: dict | None = None) -> DataFrame:
     root = root or new_work_dir(spark, "country-counts")
     lines = stream_table(spark, folder, "visit_log_lines", VISIT_LINES_SCHEMA)
-    return reports.run_country_counts(spark, lines, f"{root}/counts", f"{root}/checkpoint")
+    return reports.run_country_counts(spark, lines, f"{root}/counts", f"{root}/checkpoint",
+                                      trigger)
 
 
-def salary_report_stream(spark: SparkSession, folder: str, root: str | None = None
-                         ) -> DataFrame:
+def salary_report_stream(spark: SparkSession, folder: str, root: str | None = None,
+                         trigger: dict | None = None) -> DataFrame:
     root = root or new_work_dir(spark, "salary-report")
     lines = stream_table(spark, folder, "vacancy_feed", VACANCY_LINES_SCHEMA)
-    return reports.run_salary_report(spark, lines, f"{root}/sums", f"{root}/checkpoint")
+    return reports.run_salary_report(spark, lines, f"{root}/sums", f"{root}/checkpoint",
+                                     trigger)
 
 
-def _records(spark: SparkSession, folder: str) -> DataFrame:
+def _records(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
+    if servers:
+        return topic.read_topic_stream(spark, servers)
     return stream_table(spark, folder, "device_status_records", TOPIC_RECORD_SCHEMA)
 
 
-def device_minute_stats(spark: SparkSession, folder: str, root: str | None = None
-                        ) -> DataFrame:
+def device_minute_stats(spark: SparkSession, folder: str, root: str | None = None,
+                        servers: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Per-minute statistics by arrival time, with a quarantine of bad
-    records. (With a live topic, use ``quarry.sources.topic`` as the source
-    and pass its servers to publish each payload.)"""
+    records. With ``servers`` the records come from the live topic and each
+    updated window's payload is published to the statistics topic."""
     paths = device_streams.StreamPaths(root or new_work_dir(spark, "device-stats"))
-    return device_streams.run_minute_stats(spark, _records(spark, folder), paths,
-                                           time_col=device_streams.ARRIVAL)
+    return device_streams.run_minute_stats(spark, _records(spark, folder, servers), paths,
+                                           time_col=device_streams.ARRIVAL, trigger=trigger,
+                                           servers=servers)
 
 
 def device_minute_stats_event_time(spark: SparkSession, folder: str, root: str | None = None

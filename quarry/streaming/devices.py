@@ -90,12 +90,15 @@ def minute_stats_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 def run_minute_stats(spark: SparkSession, records: DataFrame, paths: StreamPaths,
                      time_col: str = ARRIVAL, watermark: str | None = None,
-                     with_quarantine: bool = True) -> DataFrame:
-    """Process everything available now (resuming from the checkpoint), then
-    return the statistics of all windows."""
-    queries = [start_minute_stats(records, paths, time_col, watermark)]
+                     with_quarantine: bool = True, trigger: dict | None = None,
+                     servers: str | None = None) -> DataFrame:
+    """Run the statistics (and quarantine) queries, resuming from their
+    checkpoints, until they stop, then return the statistics of all windows.
+    The default trigger processes what is available and stops; a
+    ``{"processingTime": "3 seconds"}`` trigger runs continuously."""
+    queries = [start_minute_stats(records, paths, time_col, watermark, trigger, servers)]
     if with_quarantine:
-        queries.append(start_quarantine(records, paths))
+        queries.append(start_quarantine(records, paths, trigger))
     for q in queries:
         q.awaitTermination()
     return minute_stats_result(spark, paths)
