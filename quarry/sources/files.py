@@ -52,6 +52,18 @@ def byte_size(text: str) -> int:
     return int(digits) * _UNITS[value[len(digits):]]
 
 
+def stream_text_lines(spark: SparkSession, folder: str,
+                      max_files_per_trigger: int | None = 1000) -> DataFrame:
+    """New text files of a folder as a stream of (file_name, line_no, line);
+    ``line_no`` is null because numbering would need the whole file."""
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(folder).select(F.col("_metadata.file_path").alias("file_name"),
+                                      F.lit(None).cast("long").alias("line_no"),
+                                      F.col("value").alias("line"))
+
+
 def split_bound(spark: SparkSession, paths: str | list[str]) -> int:
     """Upper bound on the number of file splits of a read: one per file plus
     one per ``spark.sql.files.maxPartitionBytes`` of data (from the file

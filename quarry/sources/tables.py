@@ -69,10 +69,14 @@ def stream_table(spark: SparkSession, folder: str, name: str,
                  ) -> DataFrame:
     """Read a named table, or a folder of its part files, as a file stream.
 
-    ``folder`` may hold the single ``<name>.parquet`` file or, for a table
-    that grows, a sub-folder ``<name>`` of part files; new files are picked up
-    as they arrive.
+    New files matching ``<name>.parquet`` are picked up as they arrive. A
+    ``quarry.table.<name> = text:<folder>`` setting streams raw text files
+    of a folder instead (``line_no`` is then null: a stream does not number
+    lines).
     """
+    override = spark.conf.get(LOCATION_CONF + name, None)
+    if override and override.startswith("text:"):
+        return files.stream_text_lines(spark, override[len("text:"):], max_files_per_trigger)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

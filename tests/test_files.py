@@ -85,3 +85,22 @@ def test_post_dump_pairs_do_not_depend_on_splits(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     # The stored table numbers lines by position, not 1, 2, 3, ...; compare the rest.
     assert_same_rows(split_pairs, tags.post_tag_pairs(table).drop("line_no").collect())
+
+
+def test_salary_stream_over_raw_json_files(spark):
+    from quarry.operators import salaries
+    from quarry.plans import stream_jobs
+
+    folder = tempfile.mkdtemp(prefix="vacancy-files-")
+    docs = ['{"name":"Developer","address":{"city":"X"},"salary":{"from":100,"to":300,'
+            '"currency":"USD"}}', '{"name":"Designer","address":{"city":"X"},'
+            '"salary":{"from":64000,"currency":"RUR"}}', "{broken"]
+    write_files(folder, {"dump-0.json": docs, "dump-1.json": docs[:1]})
+    spark.conf.set(LOCATION_CONF + "vacancy_feed", f"text:{folder}")
+    try:
+        streamed = stream_jobs.salary_report_stream(spark, "/nonexistent").collect()
+        batch = salaries.salary_by_city_position(files.read_text_lines(spark, folder)).collect()
+    finally:
+        spark.conf.unset(LOCATION_CONF + "vacancy_feed")
+    assert sorted(map(tuple, streamed)) == sorted(map(tuple, batch)) == [
+        ("X", "designer", 1000, 1), ("X", "developer", 200, 2)]
