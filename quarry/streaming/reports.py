@@ -1,10 +1,10 @@
 """Running reports over lines that arrive as files: per-country visit counts
 and the city x role salary report.
 
-Both are streaming aggregations in update mode whose per-batch changes are
-logged exactly once (``quarry.streaming.upserts``); the checkpoint holds the
-source progress and the running sums and counts, so a restart resumes
-without counting a line twice or losing one.
+Both are streaming aggregations with few keys: every micro-batch writes the
+whole current result as a snapshot, exactly once (``quarry.streaming.upserts``);
+the checkpoint holds the source progress and the running sums and counts, so
+a restart resumes without counting a line twice or losing one.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.vacancies import int_div
 from quarry.operators import salaries, visits
-from quarry.streaming.upserts import latest_rows, start_upserts
+from quarry.streaming.upserts import latest_snapshot, start_snapshots
 
 
 def country_counts_updates(lines: DataFrame) -> DataFrame:
@@ -31,15 +31,17 @@ def salary_sum_updates(lines: DataFrame) -> DataFrame:
 
 def run_country_counts(spark: SparkSession, lines: DataFrame, folder: str, checkpoint: str,
                        trigger: dict | None = None) -> DataFrame:
-    start_upserts(country_counts_updates(lines), folder, checkpoint, trigger) \
+    """Running counts; one key per country, so each batch writes the whole
+    (small) table and the newest snapshot is the result."""
+    start_snapshots(country_counts_updates(lines), folder, checkpoint, trigger) \
         .awaitTermination()
-    return latest_rows(spark, folder, ["country_code"]).select("country_code", "visits")
+    return latest_snapshot(spark, folder).select("country_code", "visits")
 
 
 def run_salary_report(spark: SparkSession, lines: DataFrame, folder: str, checkpoint: str,
                       trigger: dict | None = None) -> DataFrame:
-    start_upserts(salary_sum_updates(lines), folder, checkpoint, trigger).awaitTermination()
-    latest = latest_rows(spark, folder, ["city", "position"])
+    start_snapshots(salary_sum_updates(lines), folder, checkpoint, trigger).awaitTermination()
+    latest = latest_snapshot(spark, folder)
     return latest.select("city", "position",
                          int_div(F.col("salary_sum"), F.col("vacancies"))
                          .alias("avg_salary_usd"), "vacancies")
