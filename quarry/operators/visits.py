@@ -2,9 +2,9 @@
 
 Input is a DataFrame of raw lines (``file_name``, ``line_no``, ``line``), as
 ``spark.read.text`` or the stored line table provides it. Every job is one
-narrow parse followed by at most one aggregation shuffle whose partial
-(map-side) aggregation shrinks the data to one row per key per task, so a hot
-country does not concentrate raw rows in one task.
+narrow parse followed by aggregations whose partial (map-side) step shrinks
+the data to one row per key per task before the shuffle, so a hot country
+does not concentrate raw rows in one task.
 """
 
 from __future__ import annotations
