@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.functions.agents import load_rules
 from quarry.operators import browsers, visits
-from quarry.sources.tables import read_table
+from quarry.sources import files
+from quarry.sources.tables import LOCATION_CONF, read_table
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,11 +81,17 @@ def browser_usage_by_year_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def browser_usage_first_files(spark: SparkSession, folder: str) -> DataFrame:
     """Browser usage from only the first ten log files in key order: list the
-    names first, then read just those files' lines."""
-    lines = _lines(spark, folder)
-    names = visits.first_file_names(lines, n=10)
-    return browsers.browser_usage_by_month(visits.lines_of_files(lines, names),
-                                           _rules(spark, folder))
+    names first, then read just those files' lines. Raw log folders are
+    listed through the file system; a stored line table is filtered by name
+    at the scan."""
+    raw = spark.conf.get(LOCATION_CONF + "visit_log_lines", None)
+    if raw and raw.startswith("text:"):
+        names = files.first_files(spark, raw[len("text:"):], n=10)
+        lines = files.read_text_lines(spark, names)
+    else:
+        table = _lines(spark, folder)
+        lines = visits.lines_of_files(table, visits.first_file_names(table, n=10))
+    return browsers.browser_usage_by_month(lines, _rules(spark, folder))
 
 
 def top_browsers_per_month(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,9 +4,11 @@ the table-location setting."""
 import os
 import tempfile
 
-from quarry.plans import visit_jobs
+from quarry.operators import salaries, tags
+from quarry.plans import stream_jobs, visit_jobs
 from quarry.sources import files
-from quarry.sources.tables import LOCATION_CONF
+from quarry.sources.tables import LOCATION_CONF, read_table
+from tests.helpers import assert_same_rows, data_dir
 
 
 def write_files(folder, contents):
@@ -67,10 +69,6 @@ def test_vacancy_documents(spark):
 
 
 def test_post_dump_pairs_do_not_depend_on_splits(spark):
-    from quarry.operators import tags
-    from quarry.sources.tables import read_table
-    from tests.helpers import assert_same_rows, data_dir
-
     table = read_table(spark, data_dir("sf0.001"), "post_dump_lines")
     folder = tempfile.mkdtemp(prefix="dump-")
     texts = [r.line for r in table.orderBy("line_no").collect()]
@@ -88,9 +86,6 @@ def test_post_dump_pairs_do_not_depend_on_splits(spark):
 
 
 def test_salary_stream_over_raw_json_files(spark):
-    from quarry.operators import salaries
-    from quarry.plans import stream_jobs
-
     folder = tempfile.mkdtemp(prefix="vacancy-files-")
     docs = ['{"name":"Developer","address":{"city":"X"},"salary":{"from":100,"to":300,'
             '"currency":"USD"}}', '{"name":"Designer","address":{"city":"X"},'
@@ -104,3 +99,16 @@ def test_salary_stream_over_raw_json_files(spark):
         spark.conf.unset(LOCATION_CONF + "vacancy_feed")
     assert sorted(map(tuple, streamed)) == sorted(map(tuple, batch)) == [
         ("X", "designer", 1000, 1), ("X", "developer", 200, 2)]
+
+
+def test_first_files_job_reads_only_listed_raw_files(spark):
+    folder = tempfile.mkdtemp(prefix="raw-first-")
+    good = "1.2.3.4,u,2011-01-05,0.1,Mozilla/4.0 (compatible; MSIE 8.0; Windows NT 5.1),USA,en,w,1"
+    write_files(folder, {f"part-{i:05d}": [good] for i in range(11)})
+    write_files(folder, {"logs_$folder$": [good]})
+    spark.conf.set(LOCATION_CONF + "visit_log_lines", f"text:{folder}")
+    try:
+        usage = visit_jobs.browser_usage_first_files(spark, data_dir("sf0.001")).collect()
+    finally:
+        spark.conf.unset(LOCATION_CONF + "visit_log_lines")
+    assert [(r.month, r.browser, r.os, r.usage) for r in usage] == [(1, "IE", "Windows XP", 10)]

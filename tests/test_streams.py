@@ -3,11 +3,14 @@ double counts input, and the final result equals the batch job."""
 
 import tempfile
 
-from quarry.operators import devices, salaries, visits
+from quarry.functions.agents import load_rules
+from quarry.operators import browsers, devices, salaries, visits
+from quarry.sources import jdbc
 from quarry.sources.tables import (
     TOPIC_RECORD_SCHEMA, VACANCY_LINES_SCHEMA, VISIT_LINES_SCHEMA, read_table, stream_folder)
 from quarry.streaming import devices as device_streams
 from quarry.streaming import reports
+from quarry.streaming.usage import run_usage_upserts
 from tests.helpers import assert_same_rows, data_dir
 
 
@@ -93,11 +96,6 @@ def test_device_arrival_time_resume_out_of_order(spark):
 
 
 def test_usage_table_stream_resume(spark):
-    from quarry.functions.agents import load_rules
-    from quarry.operators import browsers
-    from quarry.sources import jdbc
-    from quarry.streaming.usage import run_usage_upserts
-
     rules = load_rules(read_table(spark, data_dir("sf0.001"), "agent_rules"))
     url = f"jdbc:derby:{tempfile.mkdtemp(prefix='usage-db-')}/db;create=true"
     jdbc.create_usage_table(spark, url)
