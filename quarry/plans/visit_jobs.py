@@ -39,7 +39,18 @@ def rejected_visit_lines(spark: SparkSession, folder: str) -> DataFrame:
     return visits.rejected_lines(_lines(spark, folder))
 
 
+def _raw_log_folder(spark: SparkSession) -> str | None:
+    raw = spark.conf.get(LOCATION_CONF + "visit_log_lines", None)
+    return raw[len("text:"):] if raw and raw.startswith("text:") else None
+
+
 def first_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """First ten log files in key order with their line counts. A raw log
+    folder is listed through the file system and only those files are read."""
+    raw = _raw_log_folder(spark)
+    if raw:
+        lines = files.read_text_lines(spark, files.first_files(spark, raw, n=10) or raw)
+        return visits.first_log_files(lines, n=10)
     return visits.first_log_files(_lines(spark, folder), n=10)
 
 
@@ -84,10 +95,9 @@ def browser_usage_first_files(spark: SparkSession, folder: str) -> DataFrame:
     names first, then read just those files' lines. Raw log folders are
     listed through the file system; a stored line table is filtered by name
     at the scan."""
-    raw = spark.conf.get(LOCATION_CONF + "visit_log_lines", None)
-    if raw and raw.startswith("text:"):
-        names = files.first_files(spark, raw[len("text:"):], n=10)
-        lines = files.read_text_lines(spark, names)
+    raw = _raw_log_folder(spark)
+    if raw:
+        lines = files.read_text_lines(spark, files.first_files(spark, raw, n=10) or raw)
     else:
         table = _lines(spark, folder)
         lines = visits.lines_of_files(table, visits.first_file_names(table, n=10))

@@ -112,3 +112,10 @@ def test_first_files_job_reads_only_listed_raw_files(spark):
     finally:
         spark.conf.unset(LOCATION_CONF + "visit_log_lines")
     assert [(r.month, r.browser, r.os, r.usage) for r in usage] == [(1, "IE", "Windows XP", 10)]
+    spark.conf.set(LOCATION_CONF + "visit_log_lines", f"text:{folder}")
+    try:
+        listed = visit_jobs.first_log_files(spark, data_dir("sf0.001")).collect()
+    finally:
+        spark.conf.unset(LOCATION_CONF + "visit_log_lines")
+    assert [(os.path.basename(r.file_name), r.rank, r.lines) for r in listed] == [
+        (f"part-{i:05d}", i + 1, 1) for i in range(10)]
