@@ -64,14 +64,15 @@ def start_minute_stats(records: DataFrame, paths: StreamPaths, time_col: str = A
     readings = valid_readings(records, time_col)
     if watermark:
         readings = readings.withWatermark(time_col, watermark)
-    partial = devices.window_stats(readings, time_col)
+    partial = devices.window_stats(readings, time_col) \
+        .withColumn("day", F.to_date("window_start"))
 
     def send(batch: DataFrame, _batch_id: int) -> None:
         topic.publish(devices.finish_stats(batch, "window_start", "window_end"), servers,
                       output_topic)
 
     return start_upserts(partial, paths.windows, paths.checkpoint(f"stats-{time_col}"),
-                         trigger, extra=send if servers else None)
+                         trigger, partition_by=["day"], extra=send if servers else None)
 
 
 def start_quarantine(records: DataFrame, paths: StreamPaths, trigger: dict | None = None
@@ -114,14 +115,16 @@ def processing_time_stats(spark: SparkSession, records: DataFrame, paths: Stream
     def write(batch: DataFrame, batch_id: int) -> None:
         minute = F.date_trunc("minute", F.current_timestamp())
         stats = devices.window_stats(batch.withColumn("_now", minute), "_now")
-        stats.write.mode("overwrite").parquet(f"{paths.windows}/batch_id={batch_id}")
+        stats.withColumn("batch_id", F.lit(batch_id).cast("long")) \
+            .withColumn("day", F.to_date("window_start")) \
+            .write.mode("append").partitionBy("day").parquet(paths.windows)
 
     q = readings.writeStream.option("checkpointLocation", paths.checkpoint("processing")) \
         .foreachBatch(write).trigger(**(trigger or {"availableNow": True})).start()
     q.awaitTermination()
-    logged = spark.read.parquet(paths.windows)
-    merged = devices.merge_partial_stats(logged, "window_start", "window_end")
-    return merged
+    # A replayed batch appends the same partials again: keep one copy each.
+    logged = spark.read.parquet(paths.windows).dropDuplicates(["batch_id", "window_start"])
+    return devices.merge_partial_stats(logged, "window_start", "window_end")
 
 
 __all__ = ["StreamPaths", "start_minute_stats", "start_quarantine", "minute_stats_result",

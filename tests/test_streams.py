@@ -110,3 +110,19 @@ def test_usage_table_stream_resume(spark):
     df, result = run_in_two_halves(spark, "visit_log_lines", VISIT_LINES_SCHEMA, run)
     expected = browsers.browser_usage_by_month(df, rules).collect() + [(-1, "legacy", "all", 3)]
     assert_same_rows(result.collect(), expected)
+
+
+def test_snapshots_keep_only_the_newest(spark):
+    import os
+    root = tempfile.mkdtemp(prefix="snap-")
+    source = tempfile.mkdtemp(prefix="snap-src-")
+    df = read_table(spark, data_dir("sf0.001"), "visit_log_lines")
+    rows, schema = split_into_files(df, 4)
+    for part in range(4):
+        write_part(spark, rows, schema, part, source)
+    result = reports.run_country_counts(
+        spark, stream_folder(spark, source, VISIT_LINES_SCHEMA, max_files_per_trigger=1),
+        f"{root}/counts", f"{root}/cp")
+    assert_same_rows(result.collect(), visits.visit_counts_by_country(df).collect())
+    kept = sorted(n for n in os.listdir(f"{root}/counts") if n.startswith("batch_id="))
+    assert kept == ["batch_id=2", "batch_id=3"]
