@@ -51,3 +51,9 @@ def split_tags(text: Column) -> Column:
     pieces = F.split(trimmed, ">", -1)
     return F.when(trimmed == "", F.array().cast("array<string>")) \
         .otherwise(F.transform(pieces, lambda p: F.regexp_replace(p, "^<", "")))
+
+
+def creation_year(line: Column) -> Column:
+    """Year of the ``CreationDate`` attribute (``yyyy-...``), or null."""
+    created = attribute(line, "CreationDate")
+    return F.when(created.rlike(r"^[0-9]{4}-"), F.substring(created, 1, 4).cast("int"))

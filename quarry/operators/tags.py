@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.ids import dense_index
 from quarry.functions.once import evaluate_once
-from quarry.functions.posts import is_row_element, post_id, split_tags, tag_list
+from quarry.functions.posts import (
+    creation_year, is_row_element, post_id, split_tags, tag_list)
 
 # Matrix factorization settings of the tag model.
 RANK = 30
@@ -39,6 +40,17 @@ def parse_post_rows(lines: DataFrame) -> DataFrame:
                          tags=tag_list(F.col("line")))
 
 
+def tag_posts_by_year(lines: DataFrame) -> DataFrame:
+    """Distinct posts carrying each tag per creation year, over every tagged
+    post (one-tag posts included): the tag-popularity trend of the dump."""
+    rows = lines.where(is_row_element(F.col("line")))
+    parsed = evaluate_once(rows, [], year=creation_year(F.col("line")),
+                           post_id=post_id(F.col("line"), F.col("line_no")),
+                           tags=tag_list(F.col("line")))
+    pairs = parsed.select("year", "post_id", F.explode(F.array_distinct("tags")).alias("tag"))
+    return pairs.groupBy("year", "tag").agg(F.countDistinct("post_id").alias("posts"))
+
+
 def post_tag_pairs(lines: DataFrame) -> DataFrame:
     """One row per tag entry of posts with at least two entries."""
     posts = parse_post_rows(lines).where(F.size("tags") >= 2)

@@ -52,6 +52,10 @@ def tag_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return tags.tag_ratings(pairs, tags.tag_vocabulary(pairs))
 
 
+def tag_posts_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return tags.tag_posts_by_year(_lines(spark, folder))
+
+
 def tag_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     return tags.tag_cooccurrence(tags.post_tag_pairs(_lines(spark, folder)))
 
