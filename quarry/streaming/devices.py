@@ -2,10 +2,10 @@
 
 One query aggregates valid readings per one-minute tumbling window (of
 arrival time, or of measurement time) and logs each micro-batch's updated
-windows exactly once (``quarry.streaming.upserts``); when a topic sink is
-configured, the updated windows' JSON payloads are also published. A second
-query appends undecodable records to a quarantine folder through the
-exactly-once file sink, instead of failing the stream.
+windows exactly once (``quarry.streaming.upserts``). A second query appends
+undecodable records to a quarantine folder through the exactly-once file
+sink, instead of failing the stream. When a topic sink is configured, a
+third query sends one JSON message per window once the watermark closes it.
 """
 
 from __future__ import annotations
@@ -50,8 +50,7 @@ def valid_readings(records: DataFrame, time_col: str) -> DataFrame:
 
 
 def start_minute_stats(records: DataFrame, paths: StreamPaths, time_col: str = ARRIVAL,
-                       watermark: str | None = None, trigger: dict | None = None,
-                       servers: str | None = None, output_topic: str = topic.OUTPUT_TOPIC
+                       watermark: str | None = None, trigger: dict | None = None
                        ) -> StreamingQuery:
     """Start the statistics query.
 
@@ -66,13 +65,37 @@ def start_minute_stats(records: DataFrame, paths: StreamPaths, time_col: str = A
         readings = readings.withWatermark(time_col, watermark)
     partial = devices.window_stats(readings, time_col) \
         .withColumn("day", F.to_date("window_start"))
-
-    def send(batch: DataFrame, _batch_id: int) -> None:
-        topic.publish(devices.finish_stats(batch, "window_start", "window_end"), servers,
-                      output_topic)
-
     return start_upserts(partial, paths.windows, paths.checkpoint(f"stats-{time_col}"),
-                         trigger, partition_by=["day"], extra=send if servers else None)
+                         trigger, partition_by=["day"])
+
+
+def closed_window_messages(records: DataFrame, lateness: str = "1 minute",
+                           time_col: str = ARRIVAL) -> DataFrame:
+    """One ``{"min":..,"max":..,"avg":..}`` message per window, emitted once
+    when the watermark closes it (append mode): the form sent to the
+    statistics topic. Records later than ``lateness`` still count in the
+    statistics table but not in an already sent message."""
+    readings = valid_readings(records, time_col).withWatermark(time_col, lateness)
+    stats = devices.finish_stats(devices.window_stats(readings, time_col),
+                                 "window_start", "window_end")
+    return stats.select("window_start", F.col("payload").alias("value"))
+
+
+def start_publisher(records: DataFrame, paths: StreamPaths, servers: str | None,
+                    output_topic: str = topic.OUTPUT_TOPIC, lateness: str = "1 minute",
+                    trigger: dict | None = None, sink_folder: str | None = None
+                    ) -> StreamingQuery:
+    """Send each closed window's message, keyless, to the statistics topic
+    (or, with ``sink_folder``, to JSON files there)."""
+    messages = closed_window_messages(records, lateness)
+    if sink_folder:
+        writer = messages.writeStream.format("json").option("path", sink_folder)
+    else:
+        writer = messages.select("value").writeStream.format("kafka") \
+            .option("kafka.bootstrap.servers", servers).option("kafka.acks", "all") \
+            .option("topic", output_topic)
+    return writer.outputMode("append").option("checkpointLocation", paths.checkpoint("publish")) \
+        .trigger(**(trigger or {"availableNow": True})).start()
 
 
 def start_quarantine(records: DataFrame, paths: StreamPaths, trigger: dict | None = None
@@ -97,9 +120,11 @@ def run_minute_stats(spark: SparkSession, records: DataFrame, paths: StreamPaths
     checkpoints, until they stop, then return the statistics of all windows.
     The default trigger processes what is available and stops; a
     ``{"processingTime": "3 seconds"}`` trigger runs continuously."""
-    queries = [start_minute_stats(records, paths, time_col, watermark, trigger, servers)]
+    queries = [start_minute_stats(records, paths, time_col, watermark, trigger)]
     if with_quarantine:
         queries.append(start_quarantine(records, paths, trigger))
+    if servers:
+        queries.append(start_publisher(records, paths, servers, trigger=trigger))
     for q in queries:
         q.awaitTermination()
     return minute_stats_result(spark, paths)

@@ -1,6 +1,7 @@
 """Streaming jobs: a stop and restart from the checkpoint neither loses nor
 double counts input, and the final result equals the batch job."""
 
+import datetime as dt
 import tempfile
 
 from quarry.functions.agents import load_rules
@@ -14,9 +15,9 @@ from quarry.streaming.usage import run_usage_upserts
 from tests.helpers import assert_same_rows, data_dir
 
 
-def split_into_files(df, parts):
+def split_into_files(df, parts, order=None):
     """Number the rows in key order and tag each with its part (0..parts-1)."""
-    ordered = df.orderBy(*df.columns[:3]).cache()
+    ordered = df.orderBy(*(order or df.columns[:3])).cache()
     total = ordered.count()
     chunk = -(-total // parts)
     with_index = ordered.rdd.zipWithIndex().map(lambda p: (p[1] // chunk,) + tuple(p[0]))
@@ -126,3 +127,27 @@ def test_snapshots_keep_only_the_newest(spark):
     assert_same_rows(result.collect(), visits.visit_counts_by_country(df).collect())
     kept = sorted(n for n in os.listdir(f"{root}/counts") if n.startswith("batch_id="))
     assert kept == ["batch_id=2", "batch_id=3"]
+
+
+def test_closed_windows_are_published_once(spark):
+    root = tempfile.mkdtemp(prefix="publish-")
+    source = tempfile.mkdtemp(prefix="publish-src-")
+    df = read_table(spark, data_dir("sf0.001"), "device_status_records")
+    rows, schema = split_into_files(df, 4, order=["timestamp", "partition", "offset"])
+    for part in range(4):
+        write_part(spark, rows, schema, part, source)
+    paths = device_streams.StreamPaths(root)
+    query = device_streams.start_publisher(
+        stream_folder(spark, source, TOPIC_RECORD_SCHEMA, max_files_per_trigger=1), paths,
+        servers=None, sink_folder=f"{root}/messages")
+    query.awaitTermination()
+    sent = spark.read.json(f"{root}/messages").collect()
+    expected = {r.window_start: r.payload for r in
+                devices.minute_stats(devices.decode_readings(df)).collect()}
+    assert len({r.window_start for r in sent}) == len(sent)  # each window once
+    latest = max(expected)
+    assert 0 < len(sent) <= len(expected)
+    for r in sent:
+        start = dt.datetime.fromisoformat(r.window_start.replace("Z", "+00:00")) \
+            .replace(tzinfo=None)
+        assert expected[start] == r.value and start < latest
