@@ -2,6 +2,7 @@
 same rules, on generated inputs (including empty fields, runs of commas,
 entities and half-way decimals)."""
 
+import json
 from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import given, settings
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quarry.functions.posts import split_tags, xml_unescape
+from quarry.operators import salaries
 from quarry.functions.readings import mean_two_decimals, two_decimals
 from quarry.functions.visits import line_fields, well_formed_line
 
@@ -72,3 +74,44 @@ def test_two_decimals_and_exact_mean(spark, thousandths):
                    F.count(F.lit(1)).alias("n"))
     mean = total.select(mean_two_decimals(F.col("t"), F.col("n"))).first()[0]
     assert mean == half_up(sum(values) / len(values))
+
+
+ROLE_WORDS = [("developer", ["developer", "программист", "разработчик"]),
+              ("designer", ["designer", "дизайнер"]),
+              ("admin", ["system administrator", "системный администратор"])]
+
+
+def python_salary(low, high, currency):
+    low, high = low or 0, high or 0
+    mid = max((low + high) // 2 if low > 0 and high > 0 else max(low, high), 0)
+    return mid if currency == "USD" else mid // 64 if currency == "RUR" else 0
+
+
+def python_role(name):
+    lowered = name.lower()
+    for role, words in ROLE_WORDS:
+        if any(w in lowered for w in words):
+            return role
+    return "other"
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(
+    st.one_of(st.none(), st.integers(min_value=-100, max_value=10**9)),
+    st.one_of(st.none(), st.integers(min_value=-100, max_value=10**9)),
+    st.sampled_from(["USD", "RUR", "EUR", "usd", "KZT"]),
+    st.sampled_from(["Senior Developer", "ПРОГРАММИСТ 1С", "UX designer", "Дизайнер",
+                     "System Administrator", "Системный администратор", "Sysadmin",
+                     "Accountant", "Web-разработчик "])), min_size=1, max_size=30))
+def test_salary_rules_equal_python(spark, vacancies):
+    texts = [json.dumps({"name": n, "address": {"city": "C"},
+                         "salary": {"from": lo, "to": hi, "currency": c}}, ensure_ascii=False)
+             for lo, hi, c, n in vacancies]
+    df = spark.createDataFrame([("f", i, t) for i, t in enumerate(texts)],
+                               "file_name string, line_no long, line string")
+    got = {r.line_no: (r.position, r.salary_usd)
+           for r in salaries.vacancy_salaries_usd(df).collect()}
+    for i, (lo, hi, c, n) in enumerate(vacancies):
+        usd, role = python_salary(lo, hi, c), python_role(n)
+        expected = (role, usd) if role != "other" and usd > 0 else None
+        assert got.get(i) == expected, vacancies[i]
