@@ -18,36 +18,46 @@ def salary_by_city_position(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def salary_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Integer mean USD salary and count per city over the three roles together."""
     return salaries.salary_by_city(_lines(spark, folder))
 
 
 def salary_by_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Integer mean USD salary and count per role over all cities."""
     return salaries.salary_by_position(_lines(spark, folder))
 
 
 def parse_vacancy_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One typed row per vacancy line, flagging lines that are not JSON objects."""
     return salaries.parse_vacancy_lines(_lines(spark, folder))
 
 
 def complete_vacancies(spark: SparkSession, folder: str) -> DataFrame:
+    """Vacancies with title, address, salary, city and currency, flattened; missing bounds
+    are zero."""
     return salaries.complete_vacancies(_lines(spark, folder))
 
 
 def classify_vacancy_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct title with its role by keyword and the number of vacancies bearing it."""
     return salaries.classify_vacancy_titles(_lines(spark, folder))
 
 
 def vacancy_salaries_usd(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-vacancy monthly USD salary of every vacancy that enters the salary report."""
     return salaries.vacancy_salaries_usd(_lines(spark, folder))
 
 
 def rejected_vacancies(spark: SparkSession, folder: str) -> DataFrame:
+    """Vacancy lines left out of the report, each with the first rule that excluded it."""
     return salaries.rejected_vacancies(_lines(spark, folder))
 
 
 def top_cities_per_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten cities with the most eligible vacancies per role, with their mean salary."""
     return salaries.top_cities_per_position(salary_by_city_position(spark, folder), n=10)
 
 
 def approx_salary_quantiles_by_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of USD salary per role."""
     return salaries.approx_salary_quantiles_by_position(_lines(spark, folder))

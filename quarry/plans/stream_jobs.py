@@ -20,6 +20,7 @@ from quarry.streaming import reports
 
 def country_counts_stream(spark: SparkSession, folder: str, root: str | None = None,
                           trigger: dict | None = None) -> DataFrame:
+    """Running per-country counts of well-formed visit lines arriving as files; resumable."""
     root = root or new_work_dir(spark, "country-counts")
     lines = stream_table(spark, folder, "visit_log_lines", VISIT_LINES_SCHEMA)
     return reports.run_country_counts(spark, lines, f"{root}/counts", f"{root}/checkpoint",
@@ -28,6 +29,7 @@ def country_counts_stream(spark: SparkSession, folder: str, root: str | None = N
 
 def salary_report_stream(spark: SparkSession, folder: str, root: str | None = None,
                          trigger: dict | None = None) -> DataFrame:
+    """The city and role salary report kept current as vacancy files arrive; resumable."""
     root = root or new_work_dir(spark, "salary-report")
     lines = stream_table(spark, folder, "vacancy_feed", VACANCY_LINES_SCHEMA)
     return reports.run_salary_report(spark, lines, f"{root}/sums", f"{root}/checkpoint",
@@ -63,5 +65,7 @@ def device_minute_stats_event_time(spark: SparkSession, folder: str, root: str |
 
 def device_minute_stats_processing_time(spark: SparkSession, folder: str,
                                         root: str | None = None) -> DataFrame:
+    """Statistics per minute of wall-clock processing time: each micro-batch counts in the
+    minute it ran."""
     paths = device_streams.StreamPaths(root or new_work_dir(spark, "device-stats-wall"))
     return device_streams.processing_time_stats(spark, _records(spark, folder), paths)

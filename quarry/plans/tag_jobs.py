@@ -28,10 +28,13 @@ def _pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_post_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Post id and tag list of every row element of the posts dump; a missing or bad id
+    fails the job."""
     return tags.parse_post_rows(_lines(spark, folder))
 
 
 def post_tag_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per tag entry of posts with two or more entries: the training pairs."""
     return tags.post_tag_pairs(_lines(spark, folder))
 
 
@@ -44,23 +47,28 @@ def tag_dump_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tag_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense tag ids in code-point order, with the number of posts per tag."""
     return tags.tag_vocabulary(_pairs(spark, folder))
 
 
 def tag_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Training ratings: every pair encoded by tag id with rating 1.0."""
     pairs = _pairs(spark, folder)
     return tags.tag_ratings(pairs, tags.tag_vocabulary(pairs))
 
 
 def tag_posts_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct tagged posts per creation year and tag: the tag-popularity trend."""
     return tags.tag_posts_by_year(_lines(spark, folder))
 
 
 def tag_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of multi-tag posts carrying each unordered pair of different tags."""
     return tags.tag_cooccurrence(tags.post_tag_pairs(_lines(spark, folder)))
 
 
 def tag_candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct requested post with every vocabulary tag: the scoring input."""
     pairs = _pairs(spark, folder)
     return tags.candidate_pairs(tags.requested_posts(_requests(spark, folder)),
                                 tags.tag_vocabulary(pairs))
@@ -86,15 +94,20 @@ class TagModel:
 
 
 def train_tag_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Explicit-feedback ALS factors (rank 30, 10 iterations, regularization 0.01), saved
+    and read back."""
     return tags.model_factors(TagModel(spark, folder).saved("tag-model-explicit"))
 
 
 def train_tag_model_implicit(spark: SparkSession, folder: str) -> DataFrame:
+    """The same factorization with implicit feedback, so absent tags score low."""
     return tags.model_factors(TagModel(spark, folder, implicit=True)
                               .saved("tag-model-implicit"))
 
 
 def score_tag_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Model score (dot product of factors) of every candidate pair of a post the model
+    knows."""
     tm = TagModel(spark, folder)
     candidates = tags.candidate_pairs(tags.requested_posts(_requests(spark, folder)),
                                       tm.vocabulary)
@@ -116,6 +129,8 @@ def recommend_tags_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recommend_tags_implicit_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to ten new tags per requested post from the implicit model, leaving out tags it
+    has."""
     tm = TagModel(spark, folder, implicit=True)
     own = tags.tag_ratings(tm.pairs, tm.vocabulary).select("post_id", "tag_id")
     return tags.recommend(tm.model, tags.requested_posts(_requests(spark, folder)),
@@ -123,6 +138,7 @@ def recommend_tags_implicit_batch(spark: SparkSession, folder: str) -> DataFrame
 
 
 def tag_suggestion_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """One ordered list of (tag, score) suggestions per requested post."""
     return tags.suggestion_lists(recommend_tags_batch(spark, folder))
 
 

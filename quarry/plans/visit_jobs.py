@@ -28,14 +28,17 @@ def top_countries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def visit_counts_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Well-formed visit lines per country code, every code."""
     return visits.visit_counts_by_country(_lines(spark, folder))
 
 
 def parse_visit_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Well-formed visit lines as nine text fields, verbatim."""
     return visits.parse_visits(_lines(spark, folder))
 
 
 def rejected_visit_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Visit lines that are not well-formed, with their field count."""
     return visits.rejected_lines(_lines(spark, folder))
 
 
@@ -55,38 +58,48 @@ def first_log_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def visit_month_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Well-formed visits per month of year; undated visits under a null month."""
     return visits.visit_month_counts(_lines(spark, folder))
 
 
 def top_countries_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Three most frequent country codes in each month of year."""
     return visits.top_countries_per_month(_lines(spark, folder), n=3)
 
 
 def top_countries_without_robots(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten most frequent country codes once robot agents are left out."""
     return visits.top_countries_without_robots(_lines(spark, folder), _rules(spark, folder))
 
 
 def approx_distinct_visitors_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits and estimated distinct source IPs per country (exact for small countries)."""
     return visits.approx_distinct_visitors_by_country(_lines(spark, folder))
 
 
 def ad_revenue_by_source_prefix(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits and summed ad revenue per eight-character source-IP prefix."""
     return visits.ad_revenue_by_source_prefix(_lines(spark, folder), prefix=8)
 
 
 def user_agent_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct agent with its type, browser and OS by the ordered rules, and its
+    visits."""
     return visits.user_agent_labels(_lines(spark, folder), _rules(spark, folder))
 
 
 def agent_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Well-formed visits per agent type: browser, mobile, robot or unknown."""
     return visits.agent_type_counts(_lines(spark, folder), _rules(spark, folder))
 
 
 def browser_usage_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Desktop-browser visits per month of year, browser and OS."""
     return browsers.browser_usage_by_month(_lines(spark, folder), _rules(spark, folder))
 
 
 def browser_usage_by_year_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Desktop-browser visits per calendar year and month, browser and OS."""
     return browsers.browser_usage_by_year_month(_lines(spark, folder), _rules(spark, folder))
 
 
@@ -105,8 +118,10 @@ def browser_usage_first_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_browsers_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Three most used desktop browsers per month with their share of the month."""
     return browsers.top_browsers_per_month(browser_usage_by_month(spark, folder), n=3)
 
 
 def browser_usage_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Browser usage with month/browser, month and grand-total subtotals."""
     return browsers.browser_usage_rollup(_lines(spark, folder), _rules(spark, folder))

@@ -22,5 +22,7 @@ def test_job_writes_parquet(spark):
 
 def test_list_names_jobs():
     listed = subprocess.run([sys.executable, "-m", "quarry.plans", "list"], cwd=REPO,
-                            check=True, timeout=120, capture_output=True, text=True).stdout.split()
-    assert "top_countries" in listed and "publish_browser_usage" in listed
+                            check=True, timeout=120, capture_output=True, text=True).stdout
+    names = [line.split()[0] for line in listed.splitlines()]
+    assert "top_countries" in names and "publish_browser_usage" in names
+    assert all(len(line.split()) > 1 for line in listed.splitlines())
