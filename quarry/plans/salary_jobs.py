@@ -8,8 +8,9 @@ from quarry.operators import salaries
 from quarry.sources.tables import read_table
 
 
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "vacancy_feed")
+def _lines(spark: SparkSession, folder: str, numbered: bool = False) -> DataFrame:
+    """The raw lines; ``numbered`` only for jobs that output line numbers."""
+    return read_table(spark, folder, "vacancy_feed", numbered)
 
 
 def salary_by_city_position(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,13 +30,13 @@ def salary_by_position(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_vacancy_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per vacancy line, flagging lines that are not JSON objects."""
-    return salaries.parse_vacancy_lines(_lines(spark, folder))
+    return salaries.parse_vacancy_lines(_lines(spark, folder, numbered=True))
 
 
 def complete_vacancies(spark: SparkSession, folder: str) -> DataFrame:
     """Vacancies with title, address, salary, city and currency, flattened; missing bounds
     are zero."""
-    return salaries.complete_vacancies(_lines(spark, folder))
+    return salaries.complete_vacancies(_lines(spark, folder, numbered=True))
 
 
 def classify_vacancy_titles(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,12 +46,12 @@ def classify_vacancy_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 def vacancy_salaries_usd(spark: SparkSession, folder: str) -> DataFrame:
     """Per-vacancy monthly USD salary of every vacancy that enters the salary report."""
-    return salaries.vacancy_salaries_usd(_lines(spark, folder))
+    return salaries.vacancy_salaries_usd(_lines(spark, folder, numbered=True))
 
 
 def rejected_vacancies(spark: SparkSession, folder: str) -> DataFrame:
     """Vacancy lines left out of the report, each with the first rule that excluded it."""
-    return salaries.rejected_vacancies(_lines(spark, folder))
+    return salaries.rejected_vacancies(_lines(spark, folder, numbered=True))
 
 
 def top_cities_per_position(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,8 +13,9 @@ from quarry.session import new_work_dir, shared_dir
 from quarry.sources.tables import read_table
 
 
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "post_dump_lines")
+def _lines(spark: SparkSession, folder: str, numbered: bool = False) -> DataFrame:
+    """The raw lines; ``numbered`` only for jobs that output line numbers."""
+    return read_table(spark, folder, "post_dump_lines", numbered)
 
 
 def _requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,19 +31,19 @@ def _pairs(spark: SparkSession, folder: str) -> DataFrame:
 def parse_post_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Post id and tag list of every row element of the posts dump; a missing or bad id
     fails the job."""
-    return tags.parse_post_rows(_lines(spark, folder))
+    return tags.parse_post_rows(_lines(spark, folder, numbered=True))
 
 
 def post_tag_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """One row per tag entry of posts with two or more entries: the training pairs."""
-    return tags.post_tag_pairs(_lines(spark, folder))
+    return tags.post_tag_pairs(_lines(spark, folder, numbered=True))
 
 
 def tag_dump_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the dump in parallel splits and write the pairs as a table;
     the result is read back from that table."""
     out = new_work_dir(spark, "post-tag-pairs")
-    tags.post_tag_pairs(_lines(spark, folder)).write.mode("errorifexists").parquet(out)
+    tags.post_tag_pairs(_lines(spark, folder, numbered=True)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -14,8 +14,9 @@ from quarry.sources import files
 from quarry.sources.tables import LOCATION_CONF, read_table
 
 
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "visit_log_lines")
+def _lines(spark: SparkSession, folder: str, numbered: bool = False) -> DataFrame:
+    """The raw lines; ``numbered`` only for jobs that output line numbers."""
+    return read_table(spark, folder, "visit_log_lines", numbered)
 
 
 def _rules(spark: SparkSession, folder: str):
@@ -34,12 +35,12 @@ def visit_counts_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_visit_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Well-formed visit lines as nine text fields, verbatim."""
-    return visits.parse_visits(_lines(spark, folder))
+    return visits.parse_visits(_lines(spark, folder, numbered=True))
 
 
 def rejected_visit_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Visit lines that are not well-formed, with their field count."""
-    return visits.rejected_lines(_lines(spark, folder))
+    return visits.rejected_lines(_lines(spark, folder, numbered=True))
 
 
 def _raw_log_folder(spark: SparkSession) -> str | None:
@@ -52,7 +53,8 @@ def first_log_files(spark: SparkSession, folder: str) -> DataFrame:
     folder is listed through the file system and only those files are read."""
     raw = _raw_log_folder(spark)
     if raw:
-        lines = files.read_text_lines(spark, files.first_files(spark, raw, n=10) or raw)
+        lines = files.read_text_lines(spark, files.first_files(spark, raw, n=10) or raw,
+                                      numbered=False)
         return visits.first_log_files(lines, n=10)
     return visits.first_log_files(_lines(spark, folder), n=10)
 
@@ -110,7 +112,8 @@ def browser_usage_first_files(spark: SparkSession, folder: str) -> DataFrame:
     at the scan."""
     raw = _raw_log_folder(spark)
     if raw:
-        lines = files.read_text_lines(spark, files.first_files(spark, raw, n=10) or raw)
+        lines = files.read_text_lines(spark, files.first_files(spark, raw, n=10) or raw,
+                                      numbered=False)
     else:
         table = _lines(spark, folder)
         lines = visits.lines_of_files(table, visits.first_file_names(table, n=10))

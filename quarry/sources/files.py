@@ -19,9 +19,19 @@ FOLDER_MARKER = "$folder$"
 MAX_BROADCAST_SPLITS = 500_000
 
 
-def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_text_lines(spark: SparkSession, paths: str | list[str], numbered: bool = True
+                    ) -> DataFrame:
     """Every line of every file: ``file_name`` (full path), 1-based
-    ``line_no`` within the file, and ``line`` without its terminator."""
+    ``line_no`` within the file, and ``line`` without its terminator.
+
+    Numbering needs a second pass over the files (per-split counts), so
+    jobs that never output ``line_no`` pass ``numbered=False`` and get it
+    null from a single pass.
+    """
+    if not numbered:
+        return spark.read.text(paths).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line"))
     raw = spark.read.text(paths).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_name"),
@@ -95,10 +105,10 @@ def first_files(spark: SparkSession, path: str, n: int = 10) -> list[str]:
     return [r.path for r in names]
 
 
-def read_post_dump_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_post_dump_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
     """A one-element-per-line XML dump as (line_no, line); the file is read
     in parallel splits and an element is never cut, since each is one line."""
-    return read_text_lines(spark, path).select("line_no", "line")
+    return read_text_lines(spark, path, numbered).select("line_no", "line")
 
 
 def read_xml_posts(spark: SparkSession, path: str) -> DataFrame:

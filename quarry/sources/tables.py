@@ -43,7 +43,8 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, numbered: bool = True
+               ) -> DataFrame:
     """Read one named table; Catalyst prunes columns and pushes filters.
 
     A ``quarry.table.<name>`` session setting overrides the location:
@@ -55,9 +56,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if override:
         kind, _, path = override.partition(":")
         if kind == "text":
-            return files.read_text_lines(spark, path)
+            return files.read_text_lines(spark, path, numbered)
         if kind == "lines":
-            return files.read_post_dump_lines(spark, path)
+            return files.read_post_dump_lines(spark, path, numbered)
         if kind == "parquet":
             return spark.read.parquet(path)
         raise ValueError(f"unknown table location {override!r} for {name}")

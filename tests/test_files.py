@@ -52,9 +52,16 @@ def test_jobs_read_raw_text_through_the_location_setting(spark):
     spark.conf.set(LOCATION_CONF + "visit_log_lines", f"text:{folder}")
     try:
         top = [tuple(r) for r in visit_jobs.top_countries(spark, "/nonexistent").collect()]
+        parsed = [(os.path.basename(r.file_name), r.line_no, r.country_code) for r in
+                  visit_jobs.parse_visit_lines(spark, "/nonexistent").collect()]
+        rejected = [(os.path.basename(r.file_name), r.line_no) for r in
+                    visit_jobs.rejected_visit_lines(spark, "/nonexistent").collect()]
     finally:
         spark.conf.unset(LOCATION_CONF + "visit_log_lines")
     assert top == [("USA", 2), ("DEU", 1)]
+    assert sorted(parsed) == [("part-00000", 1, "USA"), ("part-00000", 2, "DEU"),
+                              ("part-00001", 1, "USA")]
+    assert rejected == [("part-00000", 3)]
 
 
 def test_vacancy_documents(spark):
