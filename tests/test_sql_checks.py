@@ -17,7 +17,7 @@ def job(name):
     raise KeyError(name)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001"])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", library_sql.available())
 def test_job_equals_sql(spark, scale, name):
     folder = data_dir(scale)
