@@ -76,71 +76,83 @@ def tag_candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class TagModel:
-    """Training inputs and a fitted model, trained once and reused."""
+    """Training inputs and a model, fitted once per job and reused for every
+    request; with ``model_path`` a model saved by an earlier training job is
+    loaded instead of fitting a new one."""
 
-    def __init__(self, spark: SparkSession, folder: str, implicit: bool = False):
+    def __init__(self, spark: SparkSession, folder: str, implicit: bool = False,
+                 model_path: str | None = None):
         self.spark = spark
         shared_dir(spark)  # ALS checkpoints its iterations there
         self.pairs = _pairs(spark, folder)
         self.vocabulary = tags.tag_vocabulary(self.pairs).persist(StorageLevel.MEMORY_AND_DISK)
         self.ratings = tags.tag_ratings(self.pairs, self.vocabulary)
-        self.model = tags.train_tag_model(self.ratings, implicit=implicit)
+        self.model = ALSModel.load(model_path) if model_path else \
+            tags.train_tag_model(self.ratings, implicit=implicit)
 
-    def saved(self, purpose: str) -> ALSModel:
-        """Save the model to the shared folder and load it back, so scoring
-        reads durable factors instead of recomputing the training lineage."""
-        path = new_work_dir(self.spark, purpose)
+    def saved(self, path: str) -> ALSModel:
+        """Save the model and load it back, so scoring reads durable factors
+        instead of recomputing the training lineage."""
         self.model.write().save(path)
         return ALSModel.load(path)
 
 
-def train_tag_model(spark: SparkSession, folder: str) -> DataFrame:
+def train_tag_model(spark: SparkSession, folder: str, model_path: str | None = None
+                    ) -> DataFrame:
     """Explicit-feedback ALS factors (rank 30, 10 iterations, regularization 0.01), saved
-    and read back."""
-    return tags.model_factors(TagModel(spark, folder).saved("tag-model-explicit"))
+    (to ``model_path`` or the shared folder) and read back."""
+    path = model_path or new_work_dir(spark, "tag-model-explicit")
+    return tags.model_factors(TagModel(spark, folder).saved(path))
 
 
-def train_tag_model_implicit(spark: SparkSession, folder: str) -> DataFrame:
+def train_tag_model_implicit(spark: SparkSession, folder: str, model_path: str | None = None
+                             ) -> DataFrame:
     """The same factorization with implicit feedback, so absent tags score low."""
-    return tags.model_factors(TagModel(spark, folder, implicit=True)
-                              .saved("tag-model-implicit"))
+    path = model_path or new_work_dir(spark, "tag-model-implicit")
+    return tags.model_factors(TagModel(spark, folder, implicit=True).saved(path))
 
 
-def score_tag_candidates(spark: SparkSession, folder: str) -> DataFrame:
+def score_tag_candidates(spark: SparkSession, folder: str, model_path: str | None = None
+                         ) -> DataFrame:
     """Model score (dot product of factors) of every candidate pair of a post the model
     knows."""
-    tm = TagModel(spark, folder)
+    tm = TagModel(spark, folder, model_path=model_path)
     candidates = tags.candidate_pairs(tags.requested_posts(_requests(spark, folder)),
                                       tm.vocabulary)
-    return tags.score_candidates(tm.saved("tag-model-explicit"), candidates)
+    model = tm.model if model_path else tm.saved(new_work_dir(spark, "tag-model-explicit"))
+    return tags.score_candidates(model, candidates)
 
 
-def recommend_tags_for_post(spark: SparkSession, folder: str) -> DataFrame:
+def recommend_tags_for_post(spark: SparkSession, folder: str, model_path: str | None = None
+                            ) -> DataFrame:
     """Ten best tags for the first requested post, no threshold."""
-    tm = TagModel(spark, folder)
+    tm = TagModel(spark, folder, model_path=model_path)
     post = tags.first_requested_post(_requests(spark, folder))
     return tags.recommend(tm.model, post, tm.vocabulary, n=10).select("rank", "tag", "score")
 
 
-def recommend_tags_batch(spark: SparkSession, folder: str) -> DataFrame:
+def recommend_tags_batch(spark: SparkSession, folder: str, model_path: str | None = None
+                         ) -> DataFrame:
     """Up to ten tags scoring above 0.5 per requested post; one model."""
-    tm = TagModel(spark, folder)
+    tm = TagModel(spark, folder, model_path=model_path)
     return tags.recommend(tm.model, tags.requested_posts(_requests(spark, folder)),
                           tm.vocabulary, n=10, min_score=0.5)
 
 
-def recommend_tags_implicit_batch(spark: SparkSession, folder: str) -> DataFrame:
+def recommend_tags_implicit_batch(spark: SparkSession, folder: str,
+                                  model_path: str | None = None) -> DataFrame:
     """Up to ten new tags per requested post from the implicit model, leaving out tags it
     has."""
-    tm = TagModel(spark, folder, implicit=True)
+    tm = TagModel(spark, folder, implicit=True, model_path=model_path)
     own = tags.tag_ratings(tm.pairs, tm.vocabulary).select("post_id", "tag_id")
     return tags.recommend(tm.model, tags.requested_posts(_requests(spark, folder)),
                           tm.vocabulary, n=10, exclude=own)
 
 
-def tag_suggestion_lists(spark: SparkSession, folder: str) -> DataFrame:
+def tag_suggestion_lists(spark: SparkSession, folder: str, model_path: str | None = None
+                         ) -> DataFrame:
     """One ordered list of (tag, score) suggestions per requested post."""
-    return tags.suggestion_lists(recommend_tags_batch(spark, folder))
+    return tags.suggestion_lists(recommend_tags_batch(spark, folder, model_path))
 
 
 def tag_model_holdout_eval(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Post parsing, vocabulary, co-occurrence and tag-model properties."""
 
 import itertools
+import tempfile
 from collections import Counter
 
 import pytest
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.ids import dense_index
 from quarry.operators import tags
+from quarry.plans import tag_jobs
+from tests.helpers import data_dir
 
 
 def dump(spark, elements):
@@ -116,3 +119,12 @@ def test_rank_and_lists_on_fixed_scores(spark):
         (1, 1, "t2", "0.525"), (1, 2, "t3", "0.525")]
     lists = tags.suggestion_lists(ranked).collect()
     assert [(s.tag, s.score) for s in lists[0].suggestions] == [("t2", "0.525"), ("t3", "0.525")]
+
+
+def test_saved_model_is_reused_for_suggestions(spark):
+    path = tempfile.mkdtemp(prefix="tag-model-") + "/model"
+    factors = tag_jobs.train_tag_model(spark, data_dir("sf0.001"), model_path=path)
+    assert factors.where("entity = 'tag'").count() > 0
+    first = tag_jobs.recommend_tags_batch(spark, data_dir("sf0.001"), model_path=path).collect()
+    again = tag_jobs.recommend_tags_batch(spark, data_dir("sf0.001"), model_path=path).collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, again)) and first
