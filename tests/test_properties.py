@@ -2,7 +2,9 @@
 same rules, on generated inputs (including empty fields, runs of commas,
 entities and half-way decimals)."""
 
+import datetime
 import json
+import re
 from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import given, settings
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions.posts import split_tags, xml_unescape
 from quarry.operators import salaries
 from quarry.functions.readings import mean_two_decimals, two_decimals
-from quarry.functions.visits import line_fields, well_formed_line
+from quarry.functions.visits import line_fields, month_of_year, well_formed_line
 
 FIELD = st.text(alphabet="ab ,", max_size=4)
 LINES = st.lists(st.text(alphabet="ab,é ", max_size=30), min_size=1, max_size=60)
@@ -115,3 +117,23 @@ def test_salary_rules_equal_python(spark, vacancies):
         usd, role = python_salary(lo, hi, c), python_role(n)
         expected = (role, usd) if role != "other" and usd > 0 else None
         assert got.get(i) == expected, vacancies[i]
+
+
+def python_month(text: str):
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
+        return None
+    try:
+        return datetime.date(int(text[:4]), int(text[5:7]), int(text[8:])).month
+    except ValueError:
+        return None
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.one_of(
+    st.dates().map(lambda d: d.isoformat()),
+    st.from_regex(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", fullmatch=True),
+    st.text(alphabet="0123-: T", max_size=12)), min_size=1, max_size=40))
+def test_strict_month_equals_python(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "d string")
+    for row in df.select("d", month_of_year(F.col("d")).alias("m")).collect():
+        assert row.m == python_month(row.d), row.d
