@@ -11,8 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from quarry.functions.agents import label_columns, load_rules
 from quarry.functions.posts import split_tags, xml_unescape
 from quarry.operators import salaries
+from quarry.sources.tables import read_table
+from tests.helpers import data_dir
 from quarry.functions.readings import mean_two_decimals, two_decimals
 from quarry.functions.visits import line_fields, month_of_year, well_formed_line
 
@@ -137,3 +140,30 @@ def test_strict_month_equals_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "d string")
     for row in df.select("d", month_of_year(F.col("d")).alias("m")).collect():
         assert row.m == python_month(row.d), row.d
+
+
+AGENT_PIECES = ["Mozilla/5.0 ", "(Windows NT 6.1; ", "Trident/7.0", "MSIE 8.0; ", "Opera ",
+                "Chrome/14.0 ", "Safari/535.1", "Firefox/12.0", "iPhone; ", "Googlebot",
+                "Linux i686", "Mac OS X 10_7", "Win 9x 4.90", "Windows 98", "Navigator/9.0",
+                "SPIDER", "x", " "]
+
+
+def python_labels(agent, rules):
+    found = {}
+    for rule in sorted(rules, key=lambda r: r.rule_no):
+        if rule.field not in found and re.search(rule.pattern, agent):
+            found[rule.field] = rule.label
+    browser = found.get("browser", "unknown")
+    agent_type = found.get("type", "browser" if "browser" in found else "unknown")
+    return agent_type, browser, found.get("os", "unknown")
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(AGENT_PIECES), max_size=6).map("".join),
+                min_size=1, max_size=40))
+def test_agent_labels_equal_python(spark, agents):
+    rules = load_rules(read_table(spark, data_dir("sf0.001"), "agent_rules"))
+    cols = label_columns(F.col("a"), rules)
+    df = spark.createDataFrame([(a,) for a in agents], "a string")
+    for row in df.select("a", cols["agent_type"], cols["browser"], cols["os"]).collect():
+        assert tuple(row[1:]) == python_labels(row.a, rules), row.a
