@@ -20,10 +20,6 @@ def line_fields(line: Column) -> Column:
         .otherwise(F.split(trimmed, ",", -1))
 
 
-def is_well_formed(fields: Column) -> Column:
-    return F.size(fields) == len(VISIT_FIELDS)
-
-
 # A line is well-formed when, trailing commas aside, it holds exactly eight
 # commas and a non-empty ninth field: the same test as splitting and counting,
 # done by one regular-expression scan with no array built.

@@ -16,8 +16,7 @@ from quarry.functions.agents import AgentRule, label_columns, type_column
 from quarry.functions.once import evaluate_once
 from quarry.functions.visits import (
     VISIT_FIELDS, field_of, line_fields, month_of_year, well_formed_line)
-
-FOLDER_MARKER = "$folder$"
+from quarry.sources.files import FOLDER_MARKER
 
 
 def parse_visits(lines: DataFrame) -> DataFrame:
