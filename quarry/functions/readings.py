@@ -25,9 +25,11 @@ SCALE = 10
 
 def payload_map(value: Column) -> Column:
     """Parse the message bytes once into a key -> raw text map; null when the
-    text is not one JSON object (bare NaN and Infinity count as broken)."""
-    return F.from_json(value.cast("string"), "map<string,string>",
-                       {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"})
+    text is not one complete JSON object (bare NaN and Infinity, or text after
+    the closing brace, count as broken)."""
+    text = value.cast("string")
+    return F.when(text.rlike(r"\}\s*$"), F.from_json(
+        text, "map<string,string>", {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}))
 
 
 def decoded_columns(value: Column, m: Column | None = None) -> dict[str, Column]:

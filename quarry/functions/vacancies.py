@@ -37,11 +37,16 @@ OTHER_ROLE = "other"
 RUR_PER_USD = 64
 
 
+# A complete JSON object ends with its closing brace (trailing blanks aside);
+# the JSON reader itself stops after the first value and ignores what follows.
+OBJECT_END = r"\}\s*$"
+
+
 def parse_document(line: Column) -> Column:
     """Parse one JSON line into the vacancy struct plus a corrupt-record
-    field; an empty line parses to null."""
-    return F.from_json(line, PARSE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT,
-                                            "mode": "PERMISSIVE"})
+    field; an empty line, or one with text after the object, is null."""
+    return F.when(line.rlike(OBJECT_END), F.from_json(
+        line, PARSE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}))
 
 
 def is_parsed(doc: Column) -> Column:

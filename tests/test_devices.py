@@ -36,18 +36,19 @@ def test_reasons(spark):
         '{"timestamp":1,"device":"d1","value":"n/a"}',
         '{"timestamp":1,"device":"d1","value":"NaN"}',
         '{"timestamp":1,"device":"d1","value":true}',
+        '{"timestamp":1,"device":"d1","value":1.5} trailing',
     ]
     df = records(spark, payloads)
     reasons = {r.offset: r.reason for r in devices.quarantine(df).collect()}
     assert reasons == {2: "no_payload", 3: "bad_json", 4: "bad_json", 5: "bad_json",
                        6: "unknown_field", 7: "no_value", 8: "no_value", 9: "bad_value",
-                       10: "bad_value", 11: "bad_value"}
+                       10: "bad_value", 11: "bad_value", 12: "bad_json"}
     good = {r.offset: (r.value, r.device, r.event_time) for r in
             devices.decode_readings(df).collect()}
     assert good[0][0] == 1.5 and good[1] == (2.25, "d2", dt.datetime(1970, 1, 1))
     summary = {r.reason: (r.records, r.first_offset) for r in
                devices.validation_summary(df).collect()}
-    assert summary["ok"] == (2, 0) and summary["bad_json"] == (3, 3)
+    assert summary["ok"] == (2, 0) and summary["bad_json"] == (4, 3)
     assert sum(v[0] for v in summary.values()) == len(payloads)
 
 

@@ -50,14 +50,15 @@ def test_rejection_reasons_partition_input(spark):
     texts = [vacancy(low=100), "", '{"name": "x", "address": {"city"', "null",
              vacancy(drop=("salary",)), vacancy(city=None, low=100), vacancy(cur=None, low=100),
              vacancy(city="", low=100), vacancy("Accountant", low=100), vacancy(low=0, high=0),
-             vacancy(low=100)]
+             vacancy(low=100), vacancy(low=100) + " trailing text"]
     df = lines_df(spark, texts)
     reasons = {r.line_no: r.reason for r in salaries.rejected_vacancies(df).collect()}
     kept = {r.line_no for r in salaries.vacancy_salaries_usd(df).collect()}
     assert kept == {1, 11}
     assert reasons == {2: "unparsable", 3: "unparsable", 4: "unparsable", 5: "missing_field",
                        6: "missing_city_or_currency", 7: "missing_city_or_currency",
-                       8: "empty_city", 9: "other_position", 10: "no_salary"}
+                       8: "empty_city", 9: "other_position", 10: "no_salary",
+                       12: "unparsable"}
     parsed = {r.line_no: r.parsed for r in salaries.parse_vacancy_lines(df).collect()}
     assert parsed[2] is False and parsed[3] is False and parsed[1] is True
 
