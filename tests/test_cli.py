@@ -26,3 +26,23 @@ def test_list_names_jobs():
     names = [line.split()[0] for line in listed.splitlines()]
     assert "top_countries" in names and "publish_browser_usage" in names
     assert all(len(line.split()) > 1 for line in listed.splitlines())
+
+
+def test_stream_job_resumes_from_its_root(spark):
+    logs = tempfile.mkdtemp(prefix="cli-logs-")
+    root = os.path.join(tempfile.mkdtemp(prefix="cli-stream-"), "root")
+    line = "1.2.3.4,u,2011-01-01,0.1,A,{},en,w,1\n"
+
+    def run(out):
+        subprocess.run([sys.executable, "-m", "quarry.plans", "country_counts_stream",
+                        "--visit-logs", logs, "--stream-root", root, "--output", out,
+                        "--master", "local[2]"], cwd=REPO, check=True, timeout=600,
+                       capture_output=True)
+        return sorted(map(tuple, spark.read.parquet(out).collect()))
+
+    with open(os.path.join(logs, "part-00000"), "w") as fh:
+        fh.write(line.format("USA") * 2 + line.format("DEU"))
+    assert run(os.path.join(root + "-out", "1")) == [("DEU", 1), ("USA", 2)]
+    with open(os.path.join(logs, "part-00001"), "w") as fh:
+        fh.write(line.format("USA") + "junk\n")
+    assert run(os.path.join(root + "-out", "2")) == [("DEU", 1), ("USA", 3)]
