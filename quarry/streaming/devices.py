@@ -152,5 +152,6 @@ def processing_time_stats(spark: SparkSession, records: DataFrame, paths: Stream
     return devices.merge_partial_stats(logged, "window_start", "window_end")
 
 
-__all__ = ["StreamPaths", "start_minute_stats", "start_quarantine", "minute_stats_result",
-           "run_minute_stats", "processing_time_stats"]
+__all__ = ["StreamPaths", "start_minute_stats", "start_quarantine", "start_publisher",
+           "closed_window_messages", "minute_stats_result", "run_minute_stats",
+           "processing_time_stats"]
