@@ -48,7 +48,12 @@ def decode_readings(records: DataFrame, on_error: str = "drop") -> DataFrame:
             .cast("string")))
     elif on_error != "drop":
         raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
-    c = c.where(F.col("reason") == OK)
+    return readings_of(c)
+
+
+def readings_of(classified: DataFrame) -> DataFrame:
+    """The valid rows of ``classify_records`` as readings."""
+    c = classified.where(F.col("reason") == OK)
     return c.select("partition", "offset", "arrival",
                     F.timestamp_millis(F.coalesce("payload_ts", F.lit(0).cast("long")))
                     .alias("event_time"),
@@ -58,7 +63,12 @@ def decode_readings(records: DataFrame, on_error: str = "drop") -> DataFrame:
 
 def quarantine(records: DataFrame) -> DataFrame:
     """Records that cannot be decoded, with the first reason that applies."""
-    c = classify_records(records).where(F.col("reason") != OK)
+    return quarantine_of(classify_records(records))
+
+
+def quarantine_of(classified: DataFrame) -> DataFrame:
+    """The invalid rows of ``classify_records`` with payload text and reason."""
+    c = classified.where(F.col("reason") != OK)
     return c.select("partition", "offset", "arrival",
                     F.col("value").cast("string").alias("payload"), "reason")
 
@@ -156,4 +166,4 @@ def merge_partial_stats(parts: DataFrame, *keys: str) -> DataFrame:
 __all__ = ["classify_records", "decode_readings", "quarantine", "validation_summary",
            "window_stats", "minute_stats", "stats_overall", "minute_stats_by_device",
            "encode_messages", "late_readings_by_minute", "approx_minute_median",
-           "merge_partial_stats", "finish_stats"]
+           "merge_partial_stats", "finish_stats", "readings_of", "quarantine_of"]

@@ -59,8 +59,7 @@ def device_minute_stats_event_time(spark: SparkSession, folder: str, root: str |
     counts in its own minute however late it arrives."""
     paths = device_streams.StreamPaths(root or new_work_dir(spark, "device-stats-event"))
     return device_streams.run_minute_stats(spark, _records(spark, folder), paths,
-                                           time_col=device_streams.EVENT_TIME, watermark=None,
-                                           with_quarantine=False)
+                                           time_col=device_streams.EVENT_TIME)
 
 
 def device_minute_stats_processing_time(spark: SparkSession, folder: str,

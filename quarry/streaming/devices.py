@@ -1,11 +1,13 @@
 """Per-minute device statistics over a live topic.
 
-One query aggregates valid readings per one-minute tumbling window (of
-arrival time, or of measurement time) and logs each micro-batch's updated
-windows exactly once (``quarry.streaming.upserts``). A second query appends
-undecodable records to a quarantine folder through the exactly-once file
-sink, instead of failing the stream. When a topic sink is configured, a
-third query sends one JSON message per window once the watermark closes it.
+The main query reads the topic once: each micro-batch is decoded once, its
+undecodable records are set aside in a quarantine folder instead of failing
+the stream, and its per-window partial statistics (one-minute tumbling
+windows of arrival or measurement time) are appended exactly once; windows
+are merged from the partials when read. When a topic sink is configured, a
+second query sends one JSON message per window once the watermark closes it.
+A stateful variant (``start_minute_stats``, update mode with an optional
+watermark) keeps the running windows in the state store instead.
 """
 
 from __future__ import annotations
@@ -106,6 +108,42 @@ def start_quarantine(records: DataFrame, paths: StreamPaths, trigger: dict | Non
         .trigger(**(trigger or {"availableNow": True})).start(paths.quarantine)
 
 
+def start_single_read(records: DataFrame, paths: StreamPaths, time_col: str = ARRIVAL,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """One query, one read of the topic: each micro-batch is decoded once;
+    its undecodable records go to ``quarantine/batch_id=<n>`` (replaced on
+    replay) and its per-window partial statistics (count, min, max, exact
+    sum) are appended, tagged with the batch id, into day partitions. No
+    state store is kept: windows are merged from the partials when read, so
+    a record counts in its minute however late it arrives."""
+    classified = devices.classify_records(records)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            devices.quarantine_of(batch).write.mode("overwrite") \
+                .parquet(f"{paths.quarantine}/batch_id={batch_id}")
+            readings = devices.readings_of(batch)
+            if time_col == EVENT_TIME:
+                readings = readings.where(F.col("has_timestamp"))
+            devices.window_stats(readings, time_col) \
+                .withColumn("batch_id", F.lit(batch_id).cast("long")) \
+                .withColumn("day", F.to_date("window_start")) \
+                .write.mode("append").partitionBy("day").parquet(paths.windows)
+        finally:
+            batch.unpersist()
+
+    return classified.writeStream.option("checkpointLocation", paths.checkpoint("decoded")) \
+        .foreachBatch(write).trigger(**(trigger or {"availableNow": True})).start()
+
+
+def merged_stats_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Statistics of every window from the partials of all batches (a
+    replayed batch's duplicate partials are counted once)."""
+    partials = spark.read.parquet(paths.windows).dropDuplicates(["batch_id", "window_start"])
+    return devices.merge_partial_stats(partials, "window_start", "window_end")
+
+
 def minute_stats_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Current statistics of every window seen so far."""
     latest = latest_rows(spark, paths.windows, ["window_start"])
@@ -113,21 +151,19 @@ def minute_stats_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def run_minute_stats(spark: SparkSession, records: DataFrame, paths: StreamPaths,
-                     time_col: str = ARRIVAL, watermark: str | None = None,
-                     with_quarantine: bool = True, trigger: dict | None = None,
+                     time_col: str = ARRIVAL, trigger: dict | None = None,
                      servers: str | None = None) -> DataFrame:
-    """Run the statistics (and quarantine) queries, resuming from their
-    checkpoints, until they stop, then return the statistics of all windows.
+    """Run the statistics-and-quarantine query (one read of the topic) and,
+    with ``servers``, the closed-window publisher, resuming from their
+    checkpoints, until they stop; then return the statistics of all windows.
     The default trigger processes what is available and stops; a
     ``{"processingTime": "3 seconds"}`` trigger runs continuously."""
-    queries = [start_minute_stats(records, paths, time_col, watermark, trigger)]
-    if with_quarantine:
-        queries.append(start_quarantine(records, paths, trigger))
+    queries = [start_single_read(records, paths, time_col, trigger)]
     if servers:
         queries.append(start_publisher(records, paths, servers, trigger=trigger))
     for q in queries:
         q.awaitTermination()
-    return minute_stats_result(spark, paths)
+    return merged_stats_result(spark, paths)
 
 
 def processing_time_stats(spark: SparkSession, records: DataFrame, paths: StreamPaths,
@@ -154,4 +190,5 @@ def processing_time_stats(spark: SparkSession, records: DataFrame, paths: Stream
 
 __all__ = ["StreamPaths", "start_minute_stats", "start_quarantine", "start_publisher",
            "closed_window_messages", "minute_stats_result", "run_minute_stats",
+           "start_single_read", "merged_stats_result",
            "processing_time_stats"]

@@ -61,8 +61,7 @@ def test_salary_report_resume(spark):
 def test_device_event_time_resume(spark):
     def run(records, root):
         return device_streams.run_minute_stats(
-            spark, records, device_streams.StreamPaths(root), time_col="event_time",
-            watermark=None, with_quarantine=False)
+            spark, records, device_streams.StreamPaths(root), time_col="event_time")
 
     df, result = run_in_two_halves(spark, "device_status_records", TOPIC_RECORD_SCHEMA, run)
     readings = devices.decode_readings(df).where("has_timestamp")
@@ -88,8 +87,7 @@ def test_device_arrival_time_resume_out_of_order(spark):
     """Files ordered by (partition, offset) replay each partition's whole week
     in turn: arrival times jump back, and no record may be lost."""
     def run(records, root):
-        return device_streams.run_minute_stats(spark, records, device_streams.StreamPaths(root),
-                                               with_quarantine=False)
+        return device_streams.run_minute_stats(spark, records, device_streams.StreamPaths(root))
 
     df, result = run_in_two_halves(spark, "device_status_records", TOPIC_RECORD_SCHEMA, run)
     assert_same_rows(result.collect(), devices.minute_stats(devices.decode_readings(df))
@@ -151,3 +149,14 @@ def test_closed_windows_are_published_once(spark):
         start = dt.datetime.fromisoformat(r.window_start.replace("Z", "+00:00")) \
             .replace(tzinfo=None)
         assert expected[start] == r.value and start < latest
+
+
+def test_single_read_stream_equals_batch_across_restart(spark):
+    def run(records, root):
+        paths = device_streams.StreamPaths(root)
+        device_streams.start_single_read(records, paths).awaitTermination()
+        return device_streams.merged_stats_result(spark, paths)
+
+    df, result = run_in_two_halves(spark, "device_status_records", TOPIC_RECORD_SCHEMA, run)
+    assert_same_rows(result.collect(), devices.minute_stats(devices.decode_readings(df))
+                     .collect(), tol=1e-9)
