@@ -160,3 +160,20 @@ def test_single_read_stream_equals_batch_across_restart(spark):
     df, result = run_in_two_halves(spark, "device_status_records", TOPIC_RECORD_SCHEMA, run)
     assert_same_rows(result.collect(), devices.minute_stats(devices.decode_readings(df))
                      .collect(), tol=1e-9)
+
+
+def test_replayed_partials_count_once(spark):
+    root = tempfile.mkdtemp(prefix="replay-")
+    source = tempfile.mkdtemp(prefix="replay-src-")
+    df = read_table(spark, data_dir("sf0.001"), "device_status_records")
+    df.write.mode("overwrite").parquet(source)
+    paths = device_streams.StreamPaths(root)
+    device_streams.start_single_read(stream_folder(spark, source, TOPIC_RECORD_SCHEMA),
+                                     paths).awaitTermination()
+    before = device_streams.merged_stats_result(spark, paths).collect()
+    # A replay of batch 0 appends the same partials a second time.
+    replay = spark.read.parquet(paths.windows).where("batch_id = 0").cache()
+    assert replay.count() > 0
+    replay.write.mode("append").partitionBy("day").parquet(paths.windows)
+    after = device_streams.merged_stats_result(spark, paths).collect()
+    assert_same_rows(after, before, tol=1e-12)
