@@ -16,8 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import shared_dir
-
 MIN_WORDS = 10  # shorter lines must repeat exactly: one word is too much of them
 
 
@@ -52,14 +50,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     0. Words are separated by single spaces. Blank lines never repeat. Rows that
     repeat both doc_id and text are the same lines, not repeats of each other.
     """
-    shared_dir(docs.sparkSession)
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     lines = texts.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line")) \
         .where("trim(line) <> ''") \
         .withColumn("words", F.expr("length(line) - length(replace(line, ' ', '')) + 1")) \
         .select("doc_id", "text_key", "line_no", F.xxhash64("line").alias("line_a"),
                 F.xxhash64(F.lit("again"), "line").alias("line_b"),
-                _half_keys("line", "words").alias("halves")).checkpoint()
+                _half_keys("line", "words").alias("halves"))
 
     place = F.struct("doc_id", "text_key", "line_no")
     distinct = lines.groupBy("line_a", "line_b").agg(
@@ -78,7 +75,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             "filter(transform(split(text, '\\n'), (line, line_no) -> struct(line, line_no)), "
             "x -> array_contains(line_nos, x.line_no))"))) \
         .select(place.alias("first"), "line").distinct() \
-        .withColumn("words", F.expr("length(line) - length(replace(line, ' ', '')) + 1")).checkpoint()
+        .withColumn("words", F.expr("length(line) - length(replace(line, ' ', '')) + 1"))
     variants = found.select("first", "words", F.inline(_neighbourhood()))
     earliest = variants.groupBy("key").agg(
         F.min(F.struct("first", "taken")).alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
