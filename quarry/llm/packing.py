@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import functools
 import math
+from array import array
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
@@ -23,20 +25,32 @@ from tokenizers import Tokenizer
 
 SEQUENCE_TOKENS = 4096
 GROUP_PIECES = 4096
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 CACHED_LENGTH = 32
 
 
+def _packed(ids: Iterable[int]) -> bytes:
+    return array("I", ids).tobytes()  # little-endian on every machine Spark runs on
+
+
 class WordIds(dict):
     """Packed ids of words without white space; a missing word is encoded on
-    first use."""
+    first use. Capitals and a closing full stop or comma never change the other
+    tokens of a lower-casing vocabulary, so such words share their entries."""
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if word[-1:] in (".", ",") and word[-2:-1].isalnum() and word[-2] != "İ":
+            ids = self[word[:-1]] + self[word[-1]]
+        elif word.isascii() and word.isalpha():
+            lower = word.lower()
+            ids = self[lower] if lower != word else _packed(t.id for t in self.model.tokenize(word))
+        else:
+            ids = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
         if len(word) <= CACHED_LENGTH:
             if len(self) >= CACHED_WORDS:
                 self.clear()
@@ -54,8 +68,8 @@ def token_pieces(text: Column, vocabulary: str, end_id: int,
     """Packed ids of each text and its end mark, cut into runs of at most
     ``sequence_tokens`` (array of binary, four bytes an id).
 
-    ``vocabulary`` is a tokenizers file whose tokens never cross white space,
-    so words are encoded one by one. A null or empty text is its end mark.
+    ``vocabulary`` is a lower-casing tokenizers file whose tokens never cross
+    white space, so words are encoded one by one. A null or empty text is its end mark.
     """
     @F.arrow_udf("array<binary>")
     def pieces(texts: pa.Array) -> pa.Array:
