@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.text_arrays import byte_slices, word_hashes
 
-SAMPLE_TEXTS = 8_000  # labelled texts that a chain is fitted on
+SAMPLE_TEXTS = 5_000  # labelled texts that a chain is fitted on
 WORDS_PER_CATEGORY = 128
 FOLDS = 3
 RIDGE = 1.0
