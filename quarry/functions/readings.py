@@ -25,11 +25,13 @@ SCALE = 10
 
 def payload_map(value: Column) -> Column:
     """Parse the message bytes once into a key -> raw text map; null when the
-    text is not one complete JSON object (bare NaN and Infinity, or text after
-    the closing brace, count as broken)."""
-    text = value.cast("string")
-    return F.when(text.rlike(r"\}\s*$"), F.from_json(
-        text, "map<string,string>", {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}))
+    text is not exactly one complete JSON object (bare NaN and Infinity, single
+    quotes or anything after the object count as broken). The text is read as the
+    content of an array, since the reader stops after a first value."""
+    found = F.from_json(
+        F.concat(F.lit("["), value.cast("string"), F.lit("]")), "array<map<string,string>>",
+        {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "mode": "PERMISSIVE"})
+    return F.transform(F.array(found), lambda objects: F.when(F.size(objects) == 1, objects[0]))[0]
 
 
 def decoded_columns(value: Column, m: Column | None = None) -> dict[str, Column]:

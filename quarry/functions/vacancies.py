@@ -37,20 +37,38 @@ OTHER_ROLE = "other"
 RUR_PER_USD = 64
 
 
-# A complete JSON object ends with its closing brace (trailing blanks aside);
-# the JSON reader itself stops after the first value and ignores what follows.
-OBJECT_END = r"\}\s*$"
+def _whole_number(text: Column) -> Column:
+    """A JSON number's whole part; ``1000.0`` counts as 1000."""
+    return text.try_cast("decimal(38,6)").try_cast("long")
 
 
 def parse_document(line: Column) -> Column:
-    """Parse one JSON line into the vacancy struct plus a corrupt-record
-    field; an empty line, or one with text after the object, is null."""
-    return F.when(line.rlike(OBJECT_END), F.from_json(
-        line, PARSE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}))
+    """Parse one JSON line into the vacancy struct; null unless the line is
+    exactly one complete JSON object.
+
+    The reader stops after a first value, so the line is read as the content of
+    an array, which must then have one element. Nested parts are kept as text
+    first, so an unexpected type there leaves its fields null and no more.
+    """
+    whole = F.from_json(F.concat(F.lit("["), line, F.lit("]")),
+                        "array<struct<id:string,name:string,address:string,salary:string>>",
+                        {"allowSingleQuotes": "false"})
+    only = F.transform(F.array(whole), lambda found: F.when(F.size(found) == 1, found[0]))
+
+    def typed(doc: Column) -> Column:
+        salary = F.from_json(doc["salary"], "`from` string, `to` string, currency string")
+        bounds = F.transform(F.array(salary), lambda s: F.when(s.isNotNull(), F.struct(
+            _whole_number(s["from"]).alias("from"), _whole_number(s["to"]).alias("to"),
+            s["currency"].alias("currency"))))[0]
+        return F.when(doc.isNotNull(), F.struct(
+            doc["id"].alias("id"), doc["name"].alias("name"),
+            F.from_json(doc["address"], "city string").alias("address"), bounds.alias("salary")))
+
+    return F.transform(only, typed)[0]
 
 
 def is_parsed(doc: Column) -> Column:
-    return doc.isNotNull() & doc.getField(CORRUPT).isNull()
+    return doc.isNotNull()
 
 
 def role(name: Column) -> Column:
@@ -81,7 +99,6 @@ def to_usd(amount: Column, currency: Column) -> Column:
 
 
 def int_div(numerator: Column, denominator) -> Column:
-    """Integer division truncating toward zero, exact for any long (done in
-    decimal arithmetic rather than through a double)."""
+    """Integer division truncating toward zero, exact for any whole number."""
     den = denominator if isinstance(denominator, Column) else F.lit(denominator)
-    return (numerator.cast("decimal(38,0)") / den.cast("decimal(38,0)")).cast("long")
+    return F.call_function("div", numerator, den.cast("long"))

@@ -15,7 +15,7 @@ VISIT_FIELDS = [
 def line_fields(line: Column) -> Column:
     """Split a raw line on every comma, with no quoting, dropping trailing
     empty fields. A blank line, or one of only commas, has no fields."""
-    trimmed = F.regexp_replace(line, ",+$", "")
+    trimmed = F.regexp_replace(line, r",+\z", "")
     return F.when(trimmed == "", F.array().cast("array<string>")) \
         .otherwise(F.split(trimmed, ",", -1))
 
@@ -23,7 +23,7 @@ def line_fields(line: Column) -> Column:
 # A line is well-formed when, trailing commas aside, it holds exactly eight
 # commas and a non-empty ninth field: the same test as splitting and counting,
 # done by one regular-expression scan with no array built.
-WELL_FORMED = r"^[^,]*(?:,[^,]*){7},[^,]+,*$"
+WELL_FORMED = r"^[^,]*(?:,[^,]*){7},[^,]+,*\z"
 
 
 def well_formed_line(line: Column) -> Column:

@@ -84,7 +84,7 @@ def rejected_vacancies(lines: DataFrame) -> DataFrame:
 
 def mean_salary(salaries: DataFrame, *keys: str) -> DataFrame:
     """Sum and count per key; the mean is a truncating integer division."""
-    agg = salaries.groupBy(*keys).agg(F.sum("salary_usd").alias("_sum"),
+    agg = salaries.groupBy(*keys).agg(F.sum(F.col("salary_usd").cast("decimal(20,0)")).alias("_sum"),
                                       F.count(F.lit(1)).alias("vacancies"))
     return agg.select(*keys, int_div(F.col("_sum"), F.col("vacancies")).alias("avg_salary_usd"),
                       "vacancies")

@@ -106,12 +106,13 @@ def vocabulary_size(vocabulary: DataFrame) -> int:
 
 def candidate_pairs(posts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Every requested post with every vocabulary tag id. Tag ids are dense
-    (1..V), so each post row generates its V ids: no join, no broadcast, and
-    the rows spread with the posts."""
+    (1..V), so each post row generates its V ids: no join and no broadcast.
+    The posts, few and often in one partition, are dealt out first."""
     size = vocabulary_size(vocabulary)
     if size == 0:
         return posts.select("post_id", F.lit(None).cast("int").alias("tag_id")).limit(0)
-    return posts.select("post_id", F.explode(F.sequence(F.lit(1), F.lit(size))).alias("tag_id"))
+    slots = posts.sparkSession.sparkContext.defaultParallelism
+    return posts.repartition(slots, "post_id").select("post_id", F.explode(F.sequence(F.lit(1), F.lit(size))).alias("tag_id"))
 
 
 # Extra candidates taken from the model's top-k per post, so that ties at the

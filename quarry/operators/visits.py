@@ -121,7 +121,8 @@ def ad_revenue_by_source_prefix(lines: DataFrame, prefix: int = 8) -> DataFrame:
     classic aggregation over visit logs: visits, visits whose revenue parses
     as a number, and the revenue sum (exponent forms such as 1.5E-4 parse)."""
     visits = visit_fields(lines, "source_ip", "ad_revenue")
-    revenue = F.col("ad_revenue").try_cast("double")
+    number = F.col("ad_revenue").try_cast("double")
+    revenue = F.when(~F.isnan(number), number)
     return visits.groupBy(F.substring("source_ip", 1, prefix).alias("source_prefix")).agg(
         F.count(F.lit(1)).alias("visits"), F.count(revenue).alias("priced_visits"),
         F.coalesce(F.sum(revenue), F.lit(0.0)).alias("ad_revenue"))

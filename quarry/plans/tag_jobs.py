@@ -75,6 +75,10 @@ def tag_candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
                                 tags.tag_vocabulary(pairs))
 
 
+def _vocabulary_path(model_path: str) -> str:
+    return f"{model_path.rstrip('/')}/vocabulary"
+
+
 class TagModel:
     """Training inputs and a model, fitted once per job and reused for every
     request; with ``model_path`` a model saved by an earlier training job is
@@ -85,15 +89,18 @@ class TagModel:
         self.spark = spark
         shared_dir(spark)  # ALS checkpoints its iterations there
         self.pairs = _pairs(spark, folder)
-        self.vocabulary = tags.tag_vocabulary(self.pairs).persist(StorageLevel.MEMORY_AND_DISK)
+        # A saved model's factors belong to the tag ids of its own vocabulary.
+        self.vocabulary = spark.read.parquet(_vocabulary_path(model_path)) if model_path else \
+            tags.tag_vocabulary(self.pairs).persist(StorageLevel.MEMORY_AND_DISK)
         self.ratings = tags.tag_ratings(self.pairs, self.vocabulary)
         self.model = ALSModel.load(model_path) if model_path else \
             tags.train_tag_model(self.ratings, implicit=implicit)
 
     def saved(self, path: str) -> ALSModel:
-        """Save the model and load it back, so scoring reads durable factors
-        instead of recomputing the training lineage."""
+        """Save the model with its tag vocabulary and load it back, so scoring
+        reads durable factors instead of recomputing the training lineage."""
         self.model.write().save(path)
+        self.vocabulary.write.parquet(_vocabulary_path(path))
         return ALSModel.load(path)
 
 

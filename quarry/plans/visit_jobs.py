@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.functions.agents import load_rules
 from quarry.operators import browsers, visits
 from quarry.sources import files
-from quarry.sources.tables import LOCATION_CONF, read_table
+from quarry.sources.tables import LOCATION_CONF, VISIT_LINES_SCHEMA, read_table
 
 
 def _lines(spark: SparkSession, folder: str, numbered: bool = False) -> DataFrame:
@@ -48,13 +48,20 @@ def _raw_log_folder(spark: SparkSession) -> str | None:
     return raw[len("text:"):] if raw and raw.startswith("text:") else None
 
 
+def _first_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the first ten files of a raw log folder; none if it holds only
+    folder markers."""
+    names = files.first_files(spark, folder, n=10)
+    return files.read_text_lines(spark, names, numbered=False) if names else \
+        spark.createDataFrame([], VISIT_LINES_SCHEMA)
+
+
 def first_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """First ten log files in key order with their line counts. A raw log
     folder is listed through the file system and only those files are read."""
     raw = _raw_log_folder(spark)
     if raw:
-        lines = files.read_text_lines(spark, files.first_files(spark, raw, n=10) or raw,
-                                      numbered=False)
+        lines = _first_raw_lines(spark, raw)
         return visits.first_log_files(lines, n=10)
     return visits.first_log_files(_lines(spark, folder), n=10)
 
@@ -112,8 +119,7 @@ def browser_usage_first_files(spark: SparkSession, folder: str) -> DataFrame:
     at the scan."""
     raw = _raw_log_folder(spark)
     if raw:
-        lines = files.read_text_lines(spark, files.first_files(spark, raw, n=10) or raw,
-                                      numbered=False)
+        lines = _first_raw_lines(spark, raw)
     else:
         table = _lines(spark, folder)
         lines = visits.lines_of_files(table, visits.first_file_names(table, n=10))

@@ -65,12 +65,20 @@ def read_table(spark: SparkSession, folder: str, name: str, numbered: bool = Tru
     return spark.read.parquet(table_path(folder, name))
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path of any file system that Spark reads is a folder."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.exists(target) and system.getFileStatus(target).isDirectory()
+
+
 def stream_table(spark: SparkSession, folder: str, name: str,
                  schema: T.StructType, max_files_per_trigger: int | None = 1000
                  ) -> DataFrame:
     """Read a named table, or a folder of its part files, as a file stream.
 
-    New files matching ``<name>.parquet`` are picked up as they arrive. A
+    A table stored as a folder of part files is watched for new parts; a single
+    file ``<name>.parquet`` is picked up when it arrives. A
     ``quarry.table.<name> = text:<folder>`` setting streams raw text files
     of a folder instead (``line_no`` is then null: a stream does not number
     lines).
@@ -81,6 +89,9 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    path = table_path(folder, name)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 

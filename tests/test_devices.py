@@ -98,3 +98,11 @@ def test_strict_decoding_fails_on_bad_records(spark):
         devices.decode_readings(df, on_error="fail").collect()
     with pytest.raises(Exception, match="invalid device records"):
         devices.validation_summary(df, strict=True).collect()
+
+
+def test_payload_is_exactly_one_object(spark):
+    texts = ['{"value":1}{"value":2}', '{"value":1} x}', "{'value':1.5}", '{"value":1', '{"value":1.5} ']
+    rows = [("t", 0, i, dt.datetime(2026, 3, 2), 0, None, bytearray(t.encode())) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, "
+                                     "timestamp_type int, key binary, value binary")
+    assert {r["offset"]: r["reason"] for r in devices.quarantine(df).collect()} == dict.fromkeys(range(4), "bad_json")

@@ -76,3 +76,21 @@ def test_quantiles_within_rank_error(spark):
     row = salaries.approx_salary_quantiles_by_position(lines_df(spark, texts)).collect()[0]
     assert row.vacancies == 1000
     assert abs(row.p50 - 500) <= 10 and abs(row.p90 - 900) <= 10
+
+
+def test_means_truncate_and_hold_large_sums(spark):
+    salary = spark.createDataFrame([("a", 9_000_000_000_000_000_000)] * 2, "city string, salary_usd long")
+    assert salaries.mean_salary(salary, "city").first()["avg_salary_usd"] == 9_000_000_000_000_000_000
+    from quarry.functions.vacancies import int_div
+    from pyspark.sql import functions as F
+    one = spark.range(1).select(int_div(F.lit(2_999_999_999).cast("decimal(30,0)"), F.lit(3_000_000)).alias("q"))
+    assert one.first()["q"] == 999
+
+
+def test_only_one_complete_object_is_parsed(spark):
+    good = vacancy(low=1)
+    texts = [good + good, good + " x}", "{'id': '1'}", good[:-4], "", "[1]", None,
+             '{"id":"7","address":"Казань","salary":{"from":1000.0,"to":null,"currency":"USD"}}']
+    rows = {r["line_no"]: r for r in salaries.parse_vacancy_lines(lines_df(spark, texts)).collect()}
+    assert [rows[i]["parsed"] for i in range(1, 9)] == [False] * 7 + [True]
+    assert (rows[8]["vacancy_id"], rows[8]["city"], rows[8]["salary_from"]) == ("7", None, 1000)
