@@ -10,7 +10,7 @@ minute or device never gathers its raw readings in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.once import evaluate_once
@@ -119,6 +119,22 @@ def minute_stats(readings: DataFrame, time_col: str = "arrival") -> DataFrame:
     return finish_stats(window_stats(readings, time_col), "window_start", "window_end")
 
 
+def outages(readings: DataFrame) -> DataFrame:
+    """Unbroken runs of minutes without a reading, between the first and the
+    last reading's minute. Minutes are compared within their day, and days by
+    their first minutes, so no task sees more than a day's minutes or the days."""
+    minutes = readings.select(F.date_trunc("minute", "arrival").alias("minute")).distinct() \
+        .withColumn("day", F.to_date("minute"))
+    days = minutes.groupBy("day").agg(F.min("minute").alias("first")) \
+        .select("day", F.lead("first").over(Window.orderBy("day")).alias("next_day"))
+    following = F.lead("minute").over(Window.partitionBy("day").orderBy("minute"))
+    ends = minutes.withColumn("following", following).join(days, "day") \
+        .select((F.col("minute") + F.expr("interval 1 minute")).alias("outage_start"),
+                F.coalesce("following", "next_day").alias("outage_end"))
+    return ends.where("outage_end > outage_start").withColumn(
+        "minutes", F.expr("timestampdiff(MINUTE, outage_start, outage_end)").cast("long"))
+
+
 def stats_overall(readings: DataFrame) -> DataFrame:
     return finish_stats(_stats(readings.groupBy()))
 

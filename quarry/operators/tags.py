@@ -115,10 +115,6 @@ def candidate_pairs(posts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return posts.repartition(slots, "post_id").select("post_id", F.explode(F.sequence(F.lit(1), F.lit(size))).alias("tag_id"))
 
 
-# Extra candidates taken from the model's top-k per post, so that ties at the
-# cut-off are broken by tag id.
-TIE_MARGIN = 10
-
 # Tags per item block of the factorization: the tag side is a vocabulary, so
 # it needs few blocks; the post side grows with the data and gets one block
 # per task slot.
@@ -184,15 +180,6 @@ def format_score(score: Column) -> Column:
     return F.round(exact, 3).cast("decimal(38,3)").cast("string")
 
 
-def top_scored(model: ALSModel, posts: DataFrame, k: int) -> DataFrame:
-    """Up to k best (post_id, tag_id, score) per post known to the model,
-    computed by the model's blocked top-k (no candidate table)."""
-    recs = model.recommendForUserSubset(posts.select(F.col("post_id")), k)
-    return recs.select("post_id", F.explode("recommendations").alias("r")) \
-        .select("post_id", F.col("r.tag_id").alias("tag_id"),
-                F.col("r.rating").cast("float").alias("score"))
-
-
 def rank_scores(scores: DataFrame, vocabulary: DataFrame, n: int,
                 min_score: float | None = None) -> DataFrame:
     """Per post: keep scores strictly above ``min_score`` (if given), rank by
@@ -220,25 +207,47 @@ def recommend(model: ALSModel, posts: DataFrame, vocabulary: DataFrame, n: int =
               min_score: float | None = None, exclude: DataFrame | None = None) -> DataFrame:
     """Best n tags per requested post known to the model.
 
-    ``exclude`` (post_id, tag_id) removes tags a post already has; the
-    model's top-k is widened by the largest number of excluded tags of any
-    requested post, so n suggestions remain after removal. It is also widened
-    by ``TIE_MARGIN``, so that equal scores at the n-th place are ordered by
-    tag id here rather than by the model's internal selection.
+    Every tag is scored, so equal scores are ordered by tag id however many
+    there are. ``exclude`` (post_id, tag_id) removes tags a post already has,
+    before the ranking.
     """
-    requested = posts.select("post_id").distinct()
-    k = n + TIE_MARGIN
+    scores = score_candidates(model, candidate_pairs(posts.select("post_id").distinct(), vocabulary))
     if exclude is not None:
-        own = exclude.select("post_id", "tag_id").distinct() \
-            .join(requested, "post_id", "left_semi")
-        widest = own.groupBy("post_id").count().agg(F.max("count")).first()[0]
-        k += int(widest or 0)
-    scores = top_scored(model, requested, k)
-    if exclude is not None:
-        scores = scores.join(own, ["post_id", "tag_id"], "left_anti")
+        scores = scores.join(exclude.select("post_id", "tag_id").distinct(), ["post_id", "tag_id"], "left_anti")
     return rank_scores(scores, vocabulary, n, min_score)
 
 
+def serve_orders(model: ALSModel, orders: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The ``max_tags`` best tags for the post of each order (order_id, post_id,
+    max_tags), without a threshold; none for a post the model doesn't know."""
+    asked = orders.where("max_tags > 0").select("order_id", F.col("post_id").try_cast("int").alias("post_id"),
+                                                "max_tags")
+    most = asked.groupBy("post_id").agg(F.max("max_tags").alias("most"))
+    scores = score_candidates(model, candidate_pairs(most.where("post_id is not null"), vocabulary))
+    ranked = rank_scores(scores, vocabulary, n=2 ** 31 - 1)
+    return ranked.join(asked, "post_id").where("rank <= max_tags") \
+        .select("order_id", F.col("post_id").cast("long"), "rank", "tag", "score")
+
+
+def companion_tags(posts: DataFrame, pairs: DataFrame, n: int = 10) -> DataFrame:
+    """For posts (post_id, tags) with one distinct tag, the ``n`` tags that most
+    often stand beside it on other posts.
+
+    The ranking is made once per known tag. share: of the multi-tag posts with
+    the known tag, those that carry the suggested one too.
+    """
+    both = tag_cooccurrence(pairs)
+    sides = both.select(F.col("tag_a").alias("known_tag"), F.col("tag_b").alias("tag"), "posts").unionByName(
+        both.select(F.col("tag_b").alias("known_tag"), F.col("tag_a").alias("tag"), "posts"))
+    order = Window.partitionBy("known_tag").orderBy(F.desc("posts"), "tag")
+    best = sides.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= n)
+    totals = pairs.groupBy(F.col("tag").alias("known_tag")).agg(F.countDistinct("post_id").alias("_all"))
+    single = posts.select("post_id", F.explode("tags").alias("tag")).groupBy("post_id").agg(
+        F.min("tag").alias("known_tag"), F.max("tag").alias("_last")).where("known_tag = _last")
+    return single.join(best.join(totals, "known_tag"), "known_tag").select(
+        "post_id", "known_tag", "rank", "tag", "posts", (F.col("posts") / F.col("_all")).alias("share"))
+
+
 def holdout_split(pairs: DataFrame, vocabulary: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Hide one tag of every post that has two or more distinct tags: the tag
     with the smallest hash of (post, tag), a fixed pseudo-random choice.

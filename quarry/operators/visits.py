@@ -91,29 +91,17 @@ def top_countries_per_month(lines: DataFrame, n: int = 3) -> DataFrame:
         .select("month", F.col("rank").cast("int"), "country_code", "visits")
 
 
-# Below this estimated number of distinct visitors a country is counted
-# exactly: for tiny groups a single register collision of the sketch is a
-# large relative error, while their exact dedupe moves few rows.
-EXACT_VISITORS_BELOW = 2_000
+def approx_distinct_visitors_by_country(lines: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Exact visits and estimated distinct source IPs per country, in one scan.
 
-
-def approx_distinct_visitors_by_country(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact visits and estimated distinct source IPs per country.
-
-    HyperLogLog++ sketches merge map-side, so the shuffle carries one sketch
-    per country per task however many IPs there are. Countries whose estimate
-    is small are recounted exactly over their own lines only (a semi join on
-    the small-country list, deduplicated map-side).
+    Sketches merge map-side, so the shuffle carries one sketch per country and
+    task however many IPs there are. With 14 bits small sets are counted exactly
+    and large ones within about one percent.
     """
     visits = visit_fields(lines, "source_ip", "country_code")
-    estimated = visits.groupBy("country_code").agg(
+    return visits.groupBy("country_code").agg(
         F.count(F.lit(1)).alias("visits"),
-        F.approx_count_distinct("source_ip", rsd).alias("visitors"))
-    small = estimated.where(F.col("visitors") < EXACT_VISITORS_BELOW).select("country_code")
-    exact = visits.join(small, "country_code", "left_semi").groupBy("country_code") \
-        .agg(F.countDistinct("source_ip").alias("_exact"))
-    return estimated.join(exact, "country_code", "left").select(
-        "country_code", "visits", F.coalesce("_exact", "visitors").alias("visitors"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("source_ip", sketch_bits)).alias("visitors"))
 
 
 def ad_revenue_by_source_prefix(lines: DataFrame, prefix: int = 8) -> DataFrame:

@@ -70,3 +70,8 @@ def device_minute_stats_batch(spark: SparkSession, folder: str,
     if time_col == "event_time":
         readings = readings.where("has_timestamp")
     return devices.minute_stats(readings, time_col)
+
+
+def device_topic_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of minutes in which no valid reading arrived."""
+    return devices.outages(_readings(spark, folder))

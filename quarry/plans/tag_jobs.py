@@ -156,6 +156,23 @@ def recommend_tags_implicit_batch(spark: SparkSession, folder: str,
                           tm.vocabulary, n=10, exclude=own)
 
 
+def serve_tag_orders(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """The ordered number of tags for each ordered post, from a saved model (trained and
+    saved first if no path is given)."""
+    if not model_path:
+        model_path = new_work_dir(spark, "tag-model-orders")
+        TagModel(spark, folder).saved(model_path)
+    return tags.serve_orders(ALSModel.load(model_path), read_table(spark, folder, "tag_orders"),
+                             spark.read.parquet(_vocabulary_path(model_path)))
+
+
+def suggest_tags_for_single_tag_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to ten further tags for posts with one tag, from the tags that accompany it
+    elsewhere."""
+    posts = tags.parse_post_rows(_lines(spark, folder))
+    return tags.companion_tags(posts, _pairs(spark, folder))
+
+
 def tag_suggestion_lists(spark: SparkSession, folder: str, model_path: str | None = None
                          ) -> DataFrame:
     """One ordered list of (tag, score) suggestions per requested post."""

@@ -29,3 +29,24 @@ def test_saved_model_keeps_its_tags_when_new_ones_enter(spark, tmp_path):
     after = tag_jobs.recommend_tags_batch(spark, str(tmp_path / "later"), path).collect()
     assert len(before) > 0
     assert_same_rows(before, after)
+
+
+def test_outages_lie_between_readings(spark):
+    from quarry.operators import devices
+    times = ["2026-03-02 10:00:05", "2026-03-02 10:00:50", "2026-03-02 10:02:00", "2026-03-02 10:03:59",
+             "2026-03-02 23:59:00", "2026-03-03 00:00:10", "2026-03-05 00:00:00"]
+    readings = spark.createDataFrame([(t,) for t in times], "arrival string").selectExpr("timestamp(arrival) arrival")
+    found = devices.outages(readings).selectExpr("string(outage_start)", "string(outage_end)", "minutes").collect()
+    assert sorted(map(tuple, found)) == [
+        ("2026-03-02 10:01:00", "2026-03-02 10:02:00", 1), ("2026-03-02 10:04:00", "2026-03-02 23:59:00", 835),
+        ("2026-03-03 00:01:00", "2026-03-05 00:00:00", 2879)]
+    assert devices.outages(readings.limit(0)).count() == 0
+
+
+def test_companion_tags(spark):
+    from quarry.operators import tags
+    posts = spark.createDataFrame([(1, ["a", "b"]), (2, ["a", "c"]), (3, ["a", "c"]), (4, ["a"]), (5, ["a", "a"]),
+                                   (6, ["z"]), (7, [])], "post_id int, tags array<string>")
+    pairs = posts.where("size(tags) > 1").selectExpr("post_id", "explode(tags) tag")
+    assert sorted(map(tuple, tags.companion_tags(posts, pairs).collect())) == [
+        (p, "a", r, t, n, n / 4) for p in (4, 5) for r, t, n in ((1, "c", 2), (2, "b", 1))]
