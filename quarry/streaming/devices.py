@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators import devices
 from quarry.sources import topic
+from quarry.sources.tables import is_folder
 from quarry.streaming.upserts import latest_rows, start_upserts
 
 ARRIVAL = "arrival"
@@ -137,10 +138,21 @@ def start_single_read(records: DataFrame, paths: StreamPaths, time_col: str = AR
         .foreachBatch(write).trigger(**(trigger or {"availableNow": True})).start()
 
 
+# Partial statistics per window and batch, as the streams write them.
+PARTIALS = ("window_start timestamp, window_end timestamp, readings long, min_value double, "
+            "max_value double, total decimal(38,10), batch_id long, day date")
+
+
+def _written_partials(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """All partials so far; none if no batch had a valid reading."""
+    return spark.read.schema(PARTIALS).parquet(paths.windows) if is_folder(spark, paths.windows) \
+        else spark.createDataFrame([], PARTIALS)
+
+
 def merged_stats_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Statistics of every window from the partials of all batches (a
     replayed batch's duplicate partials are counted once)."""
-    partials = spark.read.parquet(paths.windows).dropDuplicates(["batch_id", "window_start"])
+    partials = _written_partials(spark, paths).dropDuplicates(["batch_id", "window_start"])
     return devices.merge_partial_stats(partials, "window_start", "window_end")
 
 
@@ -170,22 +182,20 @@ def processing_time_stats(spark: SparkSession, records: DataFrame, paths: Stream
                           trigger: dict | None = None) -> DataFrame:
     """Statistics per minute of wall-clock processing time: each micro-batch
     is labelled with the minute it ran in, whatever the records' times, and
-    batches of the same minute are merged."""
+    batches of the same minute are merged. A batch has a folder of its own, so
+    one that is replayed, in whatever minute, replaces what it wrote before."""
     readings = valid_readings(records, ARRIVAL)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         minute = F.date_trunc("minute", F.current_timestamp())
         stats = devices.window_stats(batch.withColumn("_now", minute), "_now")
-        stats.withColumn("batch_id", F.lit(batch_id).cast("long")) \
-            .withColumn("day", F.to_date("window_start")) \
-            .write.mode("append").partitionBy("day").parquet(paths.windows)
+        stats.withColumn("day", F.to_date("window_start")) \
+            .write.mode("overwrite").parquet(f"{paths.windows}/batch_id={batch_id}")
 
     q = readings.writeStream.option("checkpointLocation", paths.checkpoint("processing")) \
         .foreachBatch(write).trigger(**(trigger or {"availableNow": True})).start()
     q.awaitTermination()
-    # A replayed batch appends the same partials again: keep one copy each.
-    logged = spark.read.parquet(paths.windows).dropDuplicates(["batch_id", "window_start"])
-    return devices.merge_partial_stats(logged, "window_start", "window_end")
+    return devices.merge_partial_stats(_written_partials(spark, paths), "window_start", "window_end")
 
 
 __all__ = ["StreamPaths", "start_minute_stats", "start_quarantine", "start_publisher",

@@ -1,8 +1,14 @@
 """Streams over tables stored as folders, and models kept for later."""
 
+import datetime as dt
 import os
+import shutil
+
+from pyspark.sql import functions as F
 
 from quarry.plans import stream_jobs, tag_jobs, visit_jobs
+from quarry.sources.tables import TOPIC_RECORD_SCHEMA, stream_table
+from quarry.streaming import devices as streams
 from tests.helpers import assert_same_rows, data_dir
 
 
@@ -50,3 +56,29 @@ def test_companion_tags(spark):
     pairs = posts.where("size(tags) > 1").selectExpr("post_id", "explode(tags) tag")
     assert sorted(map(tuple, tags.companion_tags(posts, pairs).collect())) == [
         (p, "a", r, t, n, n / 4) for p in (4, 5) for r, t, n in ((1, "c", 2), (2, "b", 1))]
+
+
+RECORDS = ("topic string, partition int, offset long, timestamp timestamp, timestamp_type int, "
+           "key binary, value binary")
+
+
+def records(spark, folder, payloads):
+    rows = [("device-status", 0, i, dt.datetime(2026, 3, 2, 10, i), 0, None, bytearray(p.encode()))
+            for i, p in enumerate(payloads)]
+    spark.createDataFrame(rows, RECORDS).write.parquet(f"{folder}/device_status_records.parquet")
+    return stream_table(spark, str(folder), "device_status_records", TOPIC_RECORD_SCHEMA)
+
+
+def test_only_invalid_records_give_no_window(spark, tmp_path):
+    records(spark, tmp_path, ["broken", "{}"])
+    assert stream_jobs.device_minute_stats(spark, str(tmp_path)).count() == 0
+
+
+def test_batch_replayed_in_a_later_minute_counts_once(spark, tmp_path, monkeypatch):
+    stream = records(spark, tmp_path, ['{"value":1}', '{"value":2}'])
+    paths = streams.StreamPaths(str(tmp_path / "out"))
+    for minute in ("10:00", "10:05"):
+        monkeypatch.setattr(F, "current_timestamp", lambda: F.lit(f"2026-03-02 {minute}:00").cast("timestamp"))
+        found = streams.processing_time_stats(spark, stream, paths).collect()
+        assert [r["readings"] for r in found] == [2]
+        shutil.move(paths.checkpoint("processing"), tmp_path / f"lost-{minute[-2:]}")
