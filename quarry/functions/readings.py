@@ -18,9 +18,12 @@ OK = "ok"
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Exact decimal arithmetic: readings are summed at ten decimal places, which
-# holds any reading written with up to ten decimals exactly.
+# holds any reading written with up to ten decimals exactly. Readings from
+# EXACT_BELOW on are summed apart as doubles, in units that can't overflow.
 SUM_TYPE = "decimal(38,10)"
 SCALE = 10
+EXACT_BELOW = 1e15
+LARGE_UNIT = 2.0 ** 64
 
 
 def payload_map(value: Column) -> Column:
@@ -56,14 +59,25 @@ def decoded_columns(value: Column, m: Column | None = None) -> dict[str, Column]
     }
 
 
-def exact(value: Column) -> Column:
-    """A double as the exact decimal of its shortest text."""
-    return value.cast(SUM_TYPE)
+def exact_total(value: Column) -> Column:
+    """Sum of the readings that decimals hold exactly, by their shortest text."""
+    return F.coalesce(F.sum(F.when(F.abs(value) < EXACT_BELOW, value).cast(SUM_TYPE)),
+                      F.lit(0)).cast(SUM_TYPE)
+
+
+def large_total(value: Column) -> Column:
+    """Sum of the other readings in units of ``LARGE_UNIT``; null if there are none."""
+    return F.sum(F.when(F.abs(value) >= EXACT_BELOW, value / LARGE_UNIT))
+
+
+def mean(total: Column, large: Column, count: Column) -> Column:
+    return total.cast("double") / count + F.coalesce(large / count * LARGE_UNIT, F.lit(0.0))
 
 
 def two_decimals(value: Column) -> Column:
-    """Round half-up (away from zero) to two decimals from the shortest text."""
-    return F.round(exact(value), 2).cast("decimal(38,2)")
+    """Text with two decimals, rounded half-up (away from zero) from the
+    shortest text; no exponent and no negative zero."""
+    return F.regexp_replace(F.format_string("%.2f", value), r"^-0\.00$", "0.00")
 
 
 def mean_two_decimals(total: Column, count: Column) -> Column:
@@ -77,13 +91,15 @@ def mean_two_decimals(total: Column, count: Column) -> Column:
     return (signed / 100).cast("decimal(38,2)")
 
 
-def stats_payload(min_value: Column, max_value: Column, total: Column, count: Column) -> Column:
-    return F.to_json(F.struct(two_decimals(min_value).alias("min"),
-                              two_decimals(max_value).alias("max"),
-                              mean_two_decimals(total, count).alias("avg")))
+def stats_payload(min_value: Column, max_value: Column, total: Column, large: Column,
+                  count: Column) -> Column:
+    average = F.when(large.isNull(), mean_two_decimals(total, count).cast("string")) \
+        .otherwise(two_decimals(mean(total, large, count)))
+    return F.concat(F.lit('{"min":'), two_decimals(min_value), F.lit(',"max":'),
+                    two_decimals(max_value), F.lit(',"avg":'), average, F.lit("}"))
 
 
 def reading_message(ts: Column, device: Column, value: Column) -> Column:
-    return F.to_json(F.struct(ts.alias("timestamp"), device.alias("device"),
-                              two_decimals(value).alias("value")),
-                     {"ignoreNullFields": "false"})
+    named = F.to_json(F.struct(ts.alias("timestamp"), device.alias("device")),
+                      {"ignoreNullFields": "false"})
+    return F.concat(F.regexp_replace(named, r"\}\z", ',"value":'), two_decimals(value), F.lit("}"))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.once import evaluate_once
 from quarry.functions.readings import (
-    OK, SUM_TYPE, decoded_columns, exact, payload_map, reading_message, stats_payload)
+    OK, SUM_TYPE, decoded_columns, exact_total, large_total, mean, payload_map,
+    reading_message, stats_payload)
 
 WINDOW = "1 minute"
 
@@ -93,26 +94,29 @@ def validation_summary(records: DataFrame, strict: bool = False) -> DataFrame:
 def _stats(grouped) -> DataFrame:
     return grouped.agg(F.count(F.lit(1)).alias("readings"),
                        F.min("value").alias("min_value"), F.max("value").alias("max_value"),
-                       F.sum(exact(F.col("value"))).cast(SUM_TYPE).alias("total"))
+                       exact_total(F.col("value")).alias("total"),
+                       large_total(F.col("value")).alias("large_total"))
 
 
 def finish_stats(stats: DataFrame, *keys: str) -> DataFrame:
-    """Exact mean and the JSON payload from (readings, min, max, total)."""
+    """Mean and the JSON payload from partial statistics."""
+    some = F.nullif("readings", F.lit(0))
     return stats.select(
         *keys, "readings", "min_value", "max_value",
-        (F.col("total").cast("double") / F.col("readings")).alias("avg_value"),
+        mean(F.col("total"), F.col("large_total"), some).alias("avg_value"),
         stats_payload(F.col("min_value"), F.col("max_value"), F.col("total"),
-                      F.col("readings")).alias("payload"))
+                      F.col("large_total"), some).alias("payload"))
 
 
 def window_stats(readings: DataFrame, time_col: str, *keys: str, width: str = WINDOW
                  ) -> DataFrame:
     """Partial statistics per tumbling window (and keys): window bounds,
-    readings, min, max and the exact decimal total."""
+    readings, min, max and totals."""
     grouped = readings.groupBy(*keys, F.window(time_col, width).alias("w"))
     return _stats(grouped).select(*keys, F.col("w.start").alias("window_start"),
                                   F.col("w.end").alias("window_end"),
-                                  "readings", "min_value", "max_value", "total")
+                                  "readings", "min_value", "max_value", "total",
+                                  "large_total")
 
 
 def minute_stats(readings: DataFrame, time_col: str = "arrival") -> DataFrame:
@@ -175,7 +179,8 @@ def merge_partial_stats(parts: DataFrame, *keys: str) -> DataFrame:
     micro-batches) into final statistics."""
     merged = parts.groupBy(*keys).agg(
         F.sum("readings").alias("readings"), F.min("min_value").alias("min_value"),
-        F.max("max_value").alias("max_value"), F.sum("total").cast(SUM_TYPE).alias("total"))
+        F.max("max_value").alias("max_value"), F.sum("total").cast(SUM_TYPE).alias("total"),
+        F.sum("large_total").alias("large_total"))
     return finish_stats(merged, *keys)
 
 

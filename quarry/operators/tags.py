@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from quarry.functions.ids import dense_index
 from quarry.functions.once import evaluate_once
 from quarry.functions.posts import (
-    creation_year, is_row_element, post_id, split_tags, tag_list)
+    creation_year, is_row_element, post_id, tag_list)
 
 # Matrix factorization settings of the tag model.
 RANK = 30
@@ -33,10 +33,14 @@ REG_PARAM = 0.01
 SEED = 42
 
 
+def _line_place() -> Column:
+    return F.concat(F.lit("line "), F.col("line_no").cast("string"))
+
+
 def parse_post_rows(lines: DataFrame) -> DataFrame:
     """Post id and tag list of every ``<row .../>`` line of the dump."""
     rows = lines.where(is_row_element(F.col("line")))
-    return evaluate_once(rows, ["line_no"], post_id=post_id(F.col("line"), F.col("line_no")),
+    return evaluate_once(rows, ["line_no"], post_id=post_id(F.col("line"), _line_place()),
                          tags=tag_list(F.col("line")))
 
 
@@ -45,7 +49,7 @@ def tag_posts_by_year(lines: DataFrame) -> DataFrame:
     post (one-tag posts included): the tag-popularity trend of the dump."""
     rows = lines.where(is_row_element(F.col("line")))
     parsed = evaluate_once(rows, [], year=creation_year(F.col("line")),
-                           post_id=post_id(F.col("line"), F.col("line_no")),
+                           post_id=post_id(F.col("line"), _line_place()),
                            tags=tag_list(F.col("line")))
     pairs = parsed.select("year", "post_id", F.explode(F.array_distinct("tags")).alias("tag"))
     return pairs.groupBy("year", "tag").agg(F.countDistinct("post_id").alias("posts"))
@@ -280,13 +284,3 @@ def holdout_hits(model: ALSModel, train: DataFrame, hidden: DataFrame,
     return counted.select(
         "posts", F.col("hits").cast("long"),
         (F.col("hits") / F.greatest(F.col("posts"), F.lit(1))).alias("hit_rate"))
-
-
-def pairs_from_posts(posts: DataFrame) -> DataFrame:
-    """Training pairs from (post_id, tags_text) rows, e.g. from Spark's XML
-    source; ``line_no`` is null because the source keeps no line numbers."""
-    listed = posts.select("post_id", split_tags(F.col("tags_text")).alias("tags")) \
-        .where(F.size("tags") >= 2)
-    return listed.select(F.lit(None).cast("long").alias("line_no"), "post_id",
-                         F.posexplode("tags").alias("_pos", "tag")) \
-        .select("line_no", (F.col("_pos") + 1).cast("int").alias("position"), "post_id", "tag")

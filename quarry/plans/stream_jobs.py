@@ -36,9 +36,22 @@ def salary_report_stream(spark: SparkSession, folder: str, root: str | None = No
                                      trigger)
 
 
-def _records(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
+def visit_log_files_stream(spark: SparkSession, folder: str, root: str | None = None,
+                           trigger: dict | None = None) -> DataFrame:
+    """Listing of all log files in key order with their line counts, kept current as files
+    arrive; resumable."""
+    root = root or new_work_dir(spark, "log-files")
+    lines = stream_table(spark, folder, "visit_log_lines", VISIT_LINES_SCHEMA)
+    return reports.run_file_listing(spark, lines, f"{root}/counts", f"{root}/checkpoint", trigger)
+
+
+def _records(spark: SparkSession, folder: str, servers: str | None = None,
+             trigger: dict | None = None) -> DataFrame:
+    """The topic's records. A first run that takes what is available starts with
+    the oldest record; one that keeps running starts with new records."""
     if servers:
-        return topic.read_topic_stream(spark, servers)
+        return topic.read_topic_stream(spark, servers,
+                                       starting_offsets="latest" if trigger else "earliest")
     return stream_table(spark, folder, "device_status_records", TOPIC_RECORD_SCHEMA)
 
 
@@ -48,11 +61,23 @@ def device_minute_stats(spark: SparkSession, folder: str, root: str | None = Non
     records. With ``servers`` the records come from the live topic and each
     updated window's payload is published to the statistics topic."""
     paths = device_streams.StreamPaths(root or new_work_dir(spark, "device-stats"))
-    return device_streams.run_minute_stats(spark, _records(spark, folder, servers), paths,
+    return device_streams.run_minute_stats(spark, _records(spark, folder, servers, trigger), paths,
                                            time_col=device_streams.ARRIVAL, trigger=trigger,
                                            servers=servers)
 
 
+def device_minute_stats_publish(spark: SparkSession, folder: str, root: str | None = None,
+                                servers: str | None = None, trigger: dict | None = None
+                                ) -> DataFrame:
+    """The messages of the statistics topic, the newest for each minute with readings. With
+    ``servers`` the records come from the live topic and the messages are sent."""
+    paths = device_streams.StreamPaths(root or new_work_dir(spark, "device-messages"))
+    device_streams.start_minute_stats(_records(spark, folder, servers, trigger), paths,
+                                      trigger=trigger, messages=True, servers=servers) \
+        .awaitTermination()
+    return device_streams.latest_messages(spark, paths)
+
+
 def device_minute_stats_event_time(spark: SparkSession, folder: str, root: str | None = None
                                    ) -> DataFrame:
     """Per-minute statistics by measurement time; no watermark, so a reading

@@ -111,15 +111,6 @@ def read_post_dump_lines(spark: SparkSession, path: str, numbered: bool = True)
     return read_text_lines(spark, path, numbered).select("line_no", "line")
 
 
-def read_xml_posts(spark: SparkSession, path: str) -> DataFrame:
-    """Multi-line XML dumps through Spark's XML source: ``post_id`` and the
-    already unescaped ``tags_text``. Use ``read_post_dump_lines`` for
-    one-element-per-line dumps: the XML source does not split a file."""
-    rows = spark.read.format("xml").option("rowTag", "row").option("mode", "FAILFAST") \
-        .schema("_Id int, _Tags string").load(path)
-    return rows.select(F.col("_Id").alias("post_id"), F.col("_Tags").alias("tags_text"))
-
-
 def read_vacancy_documents(spark: SparkSession, path: str) -> DataFrame:
     """A JSON-lines vacancy dump as nested documents with the declared schema
     (no inference pass); malformed lines keep their text in

@@ -30,7 +30,7 @@ def read_topic_stream(spark: SparkSession, servers: str, topic: str = INPUT_TOPI
 
 
 def publish(df: DataFrame, servers: str, topic: str = OUTPUT_TOPIC,
-            value_col: str = "payload") -> None:
+            value_col: str = "value") -> None:
     """Send each row's text as one keyless message (acknowledged by all
     replicas)."""
     df.select(F.col(value_col).cast("string").alias("value")).write.format("kafka") \

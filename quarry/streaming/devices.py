@@ -1,13 +1,13 @@
 """Per-minute device statistics over a live topic.
 
-The main query reads the topic once: each micro-batch is decoded once, its
-undecodable records are set aside in a quarantine folder instead of failing
-the stream, and its per-window partial statistics (one-minute tumbling
-windows of arrival or measurement time) are appended exactly once; windows
-are merged from the partials when read. When a topic sink is configured, a
-second query sends one JSON message per window once the watermark closes it.
-A stateful variant (``start_minute_stats``, update mode with an optional
-watermark) keeps the running windows in the state store instead.
+One query reads the topic: each micro-batch is decoded once, its undecodable
+records are set aside in a quarantine folder instead of failing the stream, and
+its partial statistics per window (one-minute tumbling windows of arrival or
+measurement time) are appended. Windows are merged from the partials of all
+batches when read, so a record counts in its minute however late it is
+consumed, and no state store is kept. The messages for the statistics topic
+come from the same partials: a batch sends a complete message for each window
+that it changed, which replaces the window's earlier one.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.operators import devices
 from quarry.sources import topic
 from quarry.sources.tables import is_folder
-from quarry.streaming.upserts import latest_rows, start_upserts
 
 ARRIVAL = "arrival"
 EVENT_TIME = "event_time"
@@ -41,82 +40,48 @@ class StreamPaths:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def messages(self) -> str:
+        return f"{self.root}/messages"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
 
 
-def valid_readings(records: DataFrame, time_col: str) -> DataFrame:
-    readings = devices.decode_readings(records)
-    if time_col == EVENT_TIME:
-        readings = readings.where(F.col("has_timestamp"))
-    return readings
+# Partial statistics per window and batch, as the streams write them.
+PARTIALS = ("window_start timestamp, window_end timestamp, readings long, min_value double, "
+            "max_value double, total decimal(38,10), large_total double, batch_id long, day date")
+MESSAGES = "window_start timestamp, topic string, key string, value string, batch_id long"
+
+
+def _written(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Everything written to a folder so far; no rows if it doesn't exist yet."""
+    return spark.read.schema(schema).parquet(folder) if is_folder(spark, folder) \
+        else spark.createDataFrame([], schema)
+
+
+def _partials(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Partials of all batches; those that a replayed batch repeats count once."""
+    return _written(spark, paths.windows, PARTIALS).dropDuplicates(["batch_id", "window_start"])
+
+
+def _changed_messages(spark: SparkSession, paths: StreamPaths, batch_id: int) -> DataFrame:
+    """A message over all readings so far for each window that a batch changed.
+    Only the partials of the changed days are read."""
+    partials = _partials(spark, paths)
+    changed = partials.where(F.col("batch_id") == batch_id).select("day", "window_start")
+    stats = devices.merge_partial_stats(
+        partials.join(changed, ["day", "window_start"], "left_semi"), "window_start", "window_end")
+    return stats.select("window_start", F.lit(topic.OUTPUT_TOPIC).alias("topic"),
+                        F.lit(None).cast("string").alias("key"), F.col("payload").alias("value"))
 
 
 def start_minute_stats(records: DataFrame, paths: StreamPaths, time_col: str = ARRIVAL,
-                       watermark: str | None = None, trigger: dict | None = None
-                       ) -> StreamingQuery:
-    """Start the statistics query.
-
-    Without a watermark every window stays open, so a record counts in its
-    minute however late it is consumed (a lagging topic partition, a
-    backlog); the state is one small row per minute (about half a million
-    rows a year). A watermark (e.g. ``"1 hour"``) bounds the state instead,
-    at the price of dropping records consumed later than that.
-    """
-    readings = valid_readings(records, time_col)
-    if watermark:
-        readings = readings.withWatermark(time_col, watermark)
-    partial = devices.window_stats(readings, time_col) \
-        .withColumn("day", F.to_date("window_start"))
-    return start_upserts(partial, paths.windows, paths.checkpoint(f"stats-{time_col}"),
-                         trigger, partition_by=["day"])
-
-
-def closed_window_messages(records: DataFrame, lateness: str = "1 minute",
-                           time_col: str = ARRIVAL) -> DataFrame:
-    """One ``{"min":..,"max":..,"avg":..}`` message per window, emitted once
-    when the watermark closes it (append mode): the form sent to the
-    statistics topic. Records later than ``lateness`` still count in the
-    statistics table but not in an already sent message."""
-    readings = valid_readings(records, time_col).withWatermark(time_col, lateness)
-    stats = devices.finish_stats(devices.window_stats(readings, time_col),
-                                 "window_start", "window_end")
-    return stats.select("window_start", F.col("payload").alias("value"))
-
-
-def start_publisher(records: DataFrame, paths: StreamPaths, servers: str | None,
-                    output_topic: str = topic.OUTPUT_TOPIC, lateness: str = "1 minute",
-                    trigger: dict | None = None, sink_folder: str | None = None
-                    ) -> StreamingQuery:
-    """Send each closed window's message, keyless, to the statistics topic
-    (or, with ``sink_folder``, to JSON files there)."""
-    messages = closed_window_messages(records, lateness)
-    if sink_folder:
-        writer = messages.writeStream.format("json").option("path", sink_folder)
-    else:
-        writer = messages.select("value").writeStream.format("kafka") \
-            .option("kafka.bootstrap.servers", servers).option("kafka.acks", "all") \
-            .option("topic", output_topic)
-    return writer.outputMode("append").option("checkpointLocation", paths.checkpoint("publish")) \
-        .trigger(**(trigger or {"availableNow": True})).start()
-
-
-def start_quarantine(records: DataFrame, paths: StreamPaths, trigger: dict | None = None
-                     ) -> StreamingQuery:
-    bad = devices.quarantine(records)
-    return bad.writeStream.format("parquet").outputMode("append") \
-        .option("checkpointLocation", paths.checkpoint("quarantine")) \
-        .trigger(**(trigger or {"availableNow": True})).start(paths.quarantine)
-
-
-def start_single_read(records: DataFrame, paths: StreamPaths, time_col: str = ARRIVAL,
-                      trigger: dict | None = None) -> StreamingQuery:
-    """One query, one read of the topic: each micro-batch is decoded once;
-    its undecodable records go to ``quarantine/batch_id=<n>`` (replaced on
-    replay) and its per-window partial statistics (count, min, max, exact
-    sum) are appended, tagged with the batch id, into day partitions. No
-    state store is kept: windows are merged from the partials when read, so
-    a record counts in its minute however late it arrives."""
+                       trigger: dict | None = None, messages: bool = False,
+                       servers: str | None = None) -> StreamingQuery:
+    """Start the statistics query. With ``messages`` each batch also writes its
+    messages, and with ``servers`` it sends them to the statistics topic; if
+    that fails, the query fails, and the batch is sent again after a restart."""
     classified = devices.classify_records(records)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -133,48 +98,36 @@ def start_single_read(records: DataFrame, paths: StreamPaths, time_col: str = AR
                 .write.mode("append").partitionBy("day").parquet(paths.windows)
         finally:
             batch.unpersist()
+        if messages or servers:
+            folder = f"{paths.messages}/batch_id={batch_id}"
+            _changed_messages(batch.sparkSession, paths, batch_id) \
+                .write.mode("overwrite").parquet(folder)
+            if servers:
+                topic.publish(batch.sparkSession.read.parquet(folder), servers)
 
     return classified.writeStream.option("checkpointLocation", paths.checkpoint("decoded")) \
         .foreachBatch(write).trigger(**(trigger or {"availableNow": True})).start()
 
 
-# Partial statistics per window and batch, as the streams write them.
-PARTIALS = ("window_start timestamp, window_end timestamp, readings long, min_value double, "
-            "max_value double, total decimal(38,10), batch_id long, day date")
-
-
-def _written_partials(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """All partials so far; none if no batch had a valid reading."""
-    return spark.read.schema(PARTIALS).parquet(paths.windows) if is_folder(spark, paths.windows) \
-        else spark.createDataFrame([], PARTIALS)
-
-
 def merged_stats_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Statistics of every window from the partials of all batches (a
-    replayed batch's duplicate partials are counted once)."""
-    partials = _written_partials(spark, paths).dropDuplicates(["batch_id", "window_start"])
-    return devices.merge_partial_stats(partials, "window_start", "window_end")
+    """Statistics of every window from the partials of all batches."""
+    return devices.merge_partial_stats(_partials(spark, paths), "window_start", "window_end")
 
 
-def minute_stats_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Current statistics of every window seen so far."""
-    latest = latest_rows(spark, paths.windows, ["window_start"])
-    return devices.finish_stats(latest, "window_start", "window_end")
+def latest_messages(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The last message sent for each window."""
+    newest = _written(spark, paths.messages, MESSAGES).groupBy("window_start").agg(
+        F.max_by(F.struct("topic", "key", "value"), "batch_id").alias("message"))
+    return newest.select("window_start", "message.*")
 
 
 def run_minute_stats(spark: SparkSession, records: DataFrame, paths: StreamPaths,
                      time_col: str = ARRIVAL, trigger: dict | None = None,
                      servers: str | None = None) -> DataFrame:
-    """Run the statistics-and-quarantine query (one read of the topic) and,
-    with ``servers``, the closed-window publisher, resuming from their
-    checkpoints, until they stop; then return the statistics of all windows.
-    The default trigger processes what is available and stops; a
-    ``{"processingTime": "3 seconds"}`` trigger runs continuously."""
-    queries = [start_single_read(records, paths, time_col, trigger)]
-    if servers:
-        queries.append(start_publisher(records, paths, servers, trigger=trigger))
-    for q in queries:
-        q.awaitTermination()
+    """Run the statistics query from its checkpoint until it stops, then return
+    the statistics of all windows. The default trigger processes what is
+    available and stops; ``{"processingTime": "3 seconds"}`` runs continuously."""
+    start_minute_stats(records, paths, time_col, trigger, servers=servers).awaitTermination()
     return merged_stats_result(spark, paths)
 
 
@@ -184,7 +137,7 @@ def processing_time_stats(spark: SparkSession, records: DataFrame, paths: Stream
     is labelled with the minute it ran in, whatever the records' times, and
     batches of the same minute are merged. A batch has a folder of its own, so
     one that is replayed, in whatever minute, replaces what it wrote before."""
-    readings = valid_readings(records, ARRIVAL)
+    readings = devices.decode_readings(records)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         minute = F.date_trunc("minute", F.current_timestamp())
@@ -195,10 +148,5 @@ def processing_time_stats(spark: SparkSession, records: DataFrame, paths: Stream
     q = readings.writeStream.option("checkpointLocation", paths.checkpoint("processing")) \
         .foreachBatch(write).trigger(**(trigger or {"availableNow": True})).start()
     q.awaitTermination()
-    return devices.merge_partial_stats(_written_partials(spark, paths), "window_start", "window_end")
-
-
-__all__ = ["StreamPaths", "start_minute_stats", "start_quarantine", "start_publisher",
-           "closed_window_messages", "minute_stats_result", "run_minute_stats",
-           "start_single_read", "merged_stats_result",
-           "processing_time_stats"]
+    return devices.merge_partial_stats(_written(spark, paths.windows, PARTIALS),
+                                       "window_start", "window_end")

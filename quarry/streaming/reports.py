@@ -1,10 +1,11 @@
-"""Running reports over lines that arrive as files: per-country visit counts
-and the city x role salary report.
+"""Running reports over lines that arrive as files: per-country visit counts,
+the city x role salary report, and the listing of log files.
 
-Both are streaming aggregations with few keys: every micro-batch writes the
+The first two are streaming aggregations with few keys: every micro-batch writes the
 whole current result as a snapshot, exactly once (``quarry.streaming.upserts``);
 the checkpoint holds the source progress and the running sums and counts, so
-a restart resumes without counting a line twice or losing one.
+a restart resumes without counting a line twice or losing one. Files have no
+such bound, so the listing appends each batch's counts and adds them up when read.
 """
 
 from __future__ import annotations
@@ -12,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.ids import dense_index
 from quarry.functions.vacancies import int_div
 from quarry.operators import salaries, visits
+from quarry.sources.tables import is_folder
 from quarry.streaming.upserts import latest_snapshot, start_snapshots
 
 
@@ -45,3 +48,21 @@ def run_salary_report(spark: SparkSession, lines: DataFrame, folder: str, checkp
     return latest.select("city", "position",
                          int_div(F.col("salary_sum"), F.col("vacancies"))
                          .alias("avg_salary_usd"), "vacancies")
+
+
+def run_file_listing(spark: SparkSession, lines: DataFrame, folder: str, checkpoint: str,
+                     trigger: dict | None = None) -> DataFrame:
+    """Every log file with its place in key order and its number of lines. Each
+    batch has a folder of its own, which a replay replaces."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        visits.file_line_counts(batch).write.mode("overwrite") \
+            .parquet(f"{folder}/batch_id={batch_id}")
+
+    lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write) \
+        .trigger(**(trigger or {"availableNow": True})).start().awaitTermination()
+    spark.catalog.refreshByPath(folder)  # an earlier run's listing may still be cached
+    schema = "file_name string, lines long"
+    counts = spark.read.schema(schema).parquet(folder) if is_folder(spark, folder) \
+        else spark.createDataFrame([], schema)
+    totals = counts.groupBy("file_name").agg(F.sum("lines").alias("lines"))
+    return dense_index(totals, "file_name", "rank").select("file_name", "rank", "lines")

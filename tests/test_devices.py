@@ -106,3 +106,18 @@ def test_payload_is_exactly_one_object(spark):
     df = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, "
                                      "timestamp_type int, key binary, value binary")
     assert {r["offset"]: r["reason"] for r in devices.quarantine(df).collect()} == dict.fromkeys(range(4), "bad_json")
+
+
+def test_large_readings_count(spark):
+    rows = [(0, i, f'{{"value":{v}}}') for i, v in enumerate(["1e30", "1.5", "-0.001"])]
+    df = spark.createDataFrame(rows, "partition int, offset long, value string").selectExpr(
+        "partition", "offset", "timestamp'2026-03-02 00:00:10' as timestamp", "cast(value as binary) as value")
+    readings = devices.decode_readings(df)
+    stats = devices.stats_overall(readings).first()
+    assert (stats.readings, stats.min_value, stats.max_value) == (3, -0.001, 1e30)
+    assert stats.avg_value == pytest.approx(1e30 / 3)
+    assert stats.payload.startswith('{"min":0.00,"max":1000000000000000000000000000000.00,"avg":3333333333333')
+    messages = [r.message for r in devices.encode_messages(readings).orderBy("offset").collect()]
+    assert messages[0] == '{"timestamp":0,"device":null,"value":1000000000000000000000000000000.00}'
+    assert messages[2] == '{"timestamp":0,"device":null,"value":0.00}'
+    assert devices.stats_overall(readings.where("false")).first().readings == 0

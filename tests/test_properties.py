@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quarry.functions.agents import label_columns, load_rules
-from quarry.functions.posts import split_tags, xml_unescape
+from quarry.functions.posts import attribute, split_tags
 from quarry.operators import salaries
 from quarry.sources.tables import read_table
 from tests.helpers import data_dir
@@ -59,9 +59,9 @@ def test_tag_split_equals_python(spark, texts):
         assert row.tags == python_tags(row.t)
 
 
-def test_xml_unescape_order(spark):
-    df = spark.createDataFrame([("&amp;lt;x&gt;&quot;&apos;",)], "t string")
-    assert df.select(xml_unescape(F.col("t"))).first()[0] == "&lt;x>\"'"
+def test_references_are_decoded_once(spark):
+    df = spark.createDataFrame([("<row A='&amp;lt;x&gt;&quot;&apos;&#43;&#x2B; & &nbsp;'/>",)], "t string")
+    assert df.select(attribute(F.col("t"), "A")).first()[0] == "&lt;x>\"'++ & &nbsp;"
 
 
 def half_up(value: Decimal) -> Decimal:
@@ -74,7 +74,7 @@ def test_two_decimals_and_exact_mean(spark, thousandths):
     values = [Decimal(k) / 1000 for k in thousandths] + [Decimal("1.005"), Decimal("-1.005")]
     df = spark.createDataFrame([(float(v),) for v in values], "v double")
     rounded = [r[0] for r in df.select(two_decimals(F.col("v"))).collect()]
-    assert rounded == [half_up(v) for v in values]
+    assert rounded == [str(half_up(v) + 0) for v in values]
     total = df.agg(F.sum(F.col("v").cast("decimal(38,10)")).alias("t"),
                    F.count(F.lit(1)).alias("n"))
     mean = total.select(mean_two_decimals(F.col("t"), F.col("n"))).first()[0]

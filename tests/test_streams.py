@@ -1,8 +1,11 @@
 """Streaming jobs: a stop and restart from the checkpoint neither loses nor
 double counts input, and the final result equals the batch job."""
 
-import datetime as dt
 import tempfile
+from collections import Counter
+
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from quarry.functions.agents import load_rules
 from quarry.operators import browsers, devices, salaries, visits
@@ -127,34 +130,44 @@ def test_snapshots_keep_only_the_newest(spark):
     assert kept == ["batch_id=2", "batch_id=3"]
 
 
-def test_closed_windows_are_published_once(spark):
-    root = tempfile.mkdtemp(prefix="publish-")
-    source = tempfile.mkdtemp(prefix="publish-src-")
-    df = read_table(spark, data_dir("sf0.001"), "device_status_records")
-    rows, schema = split_into_files(df, 4, order=["timestamp", "partition", "offset"])
-    for part in range(4):
-        write_part(spark, rows, schema, part, source)
-    paths = device_streams.StreamPaths(root)
-    query = device_streams.start_publisher(
-        stream_folder(spark, source, TOPIC_RECORD_SCHEMA, max_files_per_trigger=1), paths,
-        servers=None, sink_folder=f"{root}/messages")
-    query.awaitTermination()
-    sent = spark.read.json(f"{root}/messages").collect()
-    expected = {r.window_start: r.payload for r in
-                devices.minute_stats(devices.decode_readings(df)).collect()}
-    assert len({r.window_start for r in sent}) == len(sent)  # each window once
-    latest = max(expected)
-    assert 0 < len(sent) <= len(expected)
-    for r in sent:
-        start = dt.datetime.fromisoformat(r.window_start.replace("Z", "+00:00")) \
-            .replace(tzinfo=None)
-        assert expected[start] == r.value and start < latest
+def test_messages_are_corrected_after_late_records(spark):
+    """Files ordered by partition bring each minute's records in several batches."""
+    def run(records, root):
+        paths = device_streams.StreamPaths(root)
+        device_streams.start_minute_stats(records, paths, messages=True).awaitTermination()
+        return device_streams.latest_messages(spark, paths)
+
+    df, result = run_in_two_halves(spark, "device_status_records", TOPIC_RECORD_SCHEMA, run)
+    expected = devices.minute_stats(devices.decode_readings(df))
+    assert_same_rows(result.collect(), [(r.window_start, "statistics", None, r.payload)
+                                        for r in expected.collect()])
+
+
+def test_a_failed_message_stops_the_job(spark, monkeypatch):
+    def fail(*_):
+        raise ConnectionError("no topic")
+
+    monkeypatch.setattr(device_streams.topic, "publish", fail)
+    root, source = tempfile.mkdtemp(prefix="send-"), tempfile.mkdtemp(prefix="send-src-")
+    read_table(spark, data_dir("sf0.001"), "device_status_records").write.mode("overwrite").parquet(source)
+    records = stream_folder(spark, source, TOPIC_RECORD_SCHEMA)
+    with pytest.raises(StreamingQueryException):
+        device_streams.run_minute_stats(spark, records, device_streams.StreamPaths(root), servers="nowhere")
+
+
+def test_file_listing_resumes(spark):
+    df, result = run_in_two_halves(
+        spark, "visit_log_lines", VISIT_LINES_SCHEMA,
+        lambda lines, root: reports.run_file_listing(spark, lines, f"{root}/counts", f"{root}/cp"))
+    counts = Counter(r.file_name for r in df.collect() if "$folder$" not in r.file_name)
+    assert [tuple(r) for r in result.orderBy("rank").collect()] == [
+        (name, i + 1, counts[name]) for i, name in enumerate(sorted(counts))]
 
 
 def test_single_read_stream_equals_batch_across_restart(spark):
     def run(records, root):
         paths = device_streams.StreamPaths(root)
-        device_streams.start_single_read(records, paths).awaitTermination()
+        device_streams.start_minute_stats(records, paths).awaitTermination()
         return device_streams.merged_stats_result(spark, paths)
 
     df, result = run_in_two_halves(spark, "device_status_records", TOPIC_RECORD_SCHEMA, run)
@@ -168,7 +181,7 @@ def test_replayed_partials_count_once(spark):
     df = read_table(spark, data_dir("sf0.001"), "device_status_records")
     df.write.mode("overwrite").parquet(source)
     paths = device_streams.StreamPaths(root)
-    device_streams.start_single_read(stream_folder(spark, source, TOPIC_RECORD_SCHEMA),
+    device_streams.start_minute_stats(stream_folder(spark, source, TOPIC_RECORD_SCHEMA),
                                      paths).awaitTermination()
     before = device_streams.merged_stats_result(spark, paths).collect()
     # A replay of batch 0 appends the same partials a second time.
