@@ -14,8 +14,8 @@ def _lines(spark: SparkSession, folder: str, numbered: bool = False) -> DataFram
 
 
 def salary_by_city_position(spark: SparkSession, folder: str) -> DataFrame:
-    """Integer mean USD salary and count per city and role."""
-    return salaries.salary_by_city_position(_lines(spark, folder))
+    """Integer mean USD salary and count per city and role, in that order."""
+    return salaries.sort_salary_report(salaries.salary_by_city_position(_lines(spark, folder)))
 
 
 def salary_by_city(spark: SparkSession, folder: str) -> DataFrame:

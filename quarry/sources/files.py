@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from quarry.functions.vacancies import CORRUPT, PARSE_SCHEMA
 
 FOLDER_MARKER = "$folder$"
-# Most file splits whose line offsets are broadcast (about 150 bytes each);
-# beyond it the offsets are joined by a shuffle.
-MAX_BROADCAST_SPLITS = 500_000
 
 
 def read_text_lines(spark: SparkSession, paths: str | list[str], numbered: bool = True
@@ -43,25 +40,12 @@ def read_text_lines(spark: SparkSession, paths: str | list[str], numbered: bool
         .rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))) \
         .select("file_name", "_block", "_first", "_before")
-    if split_bound(spark, paths) <= MAX_BROADCAST_SPLITS:
-        offsets = F.broadcast(offsets)
     joined = raw.join(offsets, ["file_name", "_block"])
     return joined.select("file_name",
                          (F.col("_before") + F.col("_mid") - F.col("_first") + 1)
                          .alias("line_no"), "line")
 
 
-_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
-          "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
-
-
-def byte_size(text: str) -> int:
-    """A Spark size setting such as '134217728b', '128m' or '1g' in bytes."""
-    value = text.strip().lower()
-    digits = value.rstrip("bkmgt")
-    return int(digits) * _UNITS[value[len(digits):]]
-
-
 def stream_text_lines(spark: SparkSession, folder: str,
                       max_files_per_trigger: int | None = 1000) -> DataFrame:
     """New text files of a folder as a stream of (file_name, line_no, line);
@@ -74,22 +58,6 @@ def stream_text_lines(spark: SparkSession, folder: str,
                                       F.col("value").alias("line"))
 
 
-def split_bound(spark: SparkSession, paths: str | list[str]) -> int:
-    """Upper bound on the number of file splits of a read: one per file plus
-    one per ``spark.sql.files.maxPartitionBytes`` of data (from the file
-    system's metadata, without reading the files)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    split = byte_size(spark.conf.get("spark.sql.files.maxPartitionBytes"))
-    files, size = 0, 0
-    for path in ([paths] if isinstance(paths, str) else paths):
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        summary = hpath.getFileSystem(conf).getContentSummary(hpath)
-        files += summary.getFileCount()
-        size += summary.getLength()
-    return files + size // max(split, 1)
-
-
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """File paths under a prefix (the listing is distributed; contents are
     not read because only the path column is selected)."""

@@ -1,6 +1,7 @@
 """Streaming jobs: a stop and restart from the checkpoint neither loses nor
 double counts input, and the final result equals the batch job."""
 
+import os
 import tempfile
 from collections import Counter
 
@@ -14,6 +15,7 @@ from quarry.sources.tables import (
     TOPIC_RECORD_SCHEMA, VACANCY_LINES_SCHEMA, VISIT_LINES_SCHEMA, read_table, stream_folder)
 from quarry.streaming import devices as device_streams
 from quarry.streaming import reports
+from quarry.streaming.upserts import snapshot_writer
 from quarry.streaming.usage import run_usage_upserts
 from tests.helpers import assert_same_rows, data_dir
 
@@ -114,20 +116,14 @@ def test_usage_table_stream_resume(spark):
     assert_same_rows(result.collect(), expected)
 
 
-def test_snapshots_keep_only_the_newest(spark):
-    import os
-    root = tempfile.mkdtemp(prefix="snap-")
-    source = tempfile.mkdtemp(prefix="snap-src-")
-    df = read_table(spark, data_dir("sf0.001"), "visit_log_lines")
-    rows, schema = split_into_files(df, 4)
-    for part in range(4):
-        write_part(spark, rows, schema, part, source)
-    result = reports.run_country_counts(
-        spark, stream_folder(spark, source, VISIT_LINES_SCHEMA, max_files_per_trigger=1),
-        f"{root}/counts", f"{root}/cp")
-    assert_same_rows(result.collect(), visits.visit_counts_by_country(df).collect())
-    kept = sorted(n for n in os.listdir(f"{root}/counts") if n.startswith("batch_id="))
-    assert kept == ["batch_id=2", "batch_id=3"]
+def test_old_snapshots_are_removed_in_time(spark, tmp_path):
+    kept = {}
+    for seconds in (0, 60):
+        write = snapshot_writer(str(tmp_path / str(seconds)), keep_seconds=seconds)
+        for batch_id in range(3):
+            write(spark.range(batch_id), batch_id)
+        kept[seconds] = sorted(os.listdir(tmp_path / str(seconds)))
+    assert kept == {0: ["batch_id=2"], 60: ["batch_id=0", "batch_id=1", "batch_id=2"]}
 
 
 def test_messages_are_corrected_after_late_records(spark):
@@ -190,3 +186,14 @@ def test_replayed_partials_count_once(spark):
     replay.write.mode("append").partitionBy("day").parquet(paths.windows)
     after = device_streams.merged_stats_result(spark, paths).collect()
     assert_same_rows(after, before, tol=1e-12)
+
+
+def test_usage_table_is_kept_until_new_lines_arrive(spark):
+    url = f"jdbc:derby:{tempfile.mkdtemp(prefix='usage-db-')}/db;create=true"
+    jdbc.create_usage_table(spark, url)
+    stored = spark.createDataFrame([(1, "stale", "row", 9)],
+                                   "month int, browser string, os string, usage long")
+    jdbc.merge_usage(spark, stored, url)
+    nothing = stream_folder(spark, tempfile.mkdtemp(prefix="stream-src-"), VISIT_LINES_SCHEMA)
+    result = run_usage_upserts(spark, nothing, [], url, tempfile.mkdtemp(prefix="usage-cp-"))
+    assert [tuple(r) for r in result.collect()] == [(1, "stale", "row", 9)]
