@@ -1,8 +1,9 @@
 """Replacement of personal data by surrogates of the same kind.
 
-E-mail addresses, phone and card numbers, IP addresses, secret tokens and
-names after a form of address are replaced by values of the same format, drawn
-from a keyed hash. The same value gets the same surrogate everywhere, and two
+E-mail addresses, phone, card, account and identity numbers, IP addresses,
+secret tokens and keys, and names after a form of address are replaced by
+values of the same format, drawn from a keyed hash. Where a text names such a
+person again without the form of address, that mention is replaced too. The same value gets the same surrogate everywhere, and two
 values never share one: surrogates that clash with each other or with a value
 that really occurs are drawn again. A name keeps its gender, as told by the
 form of address, and its script; a surname keeps its surrogate whether or not a
@@ -38,15 +39,29 @@ SYLLABLES = {"latin": ["ba", "den", "fo", "gar", "hol", "ka", "lin", "mer", "nor
                           "тур", "фе", "хол", "шу"]}
 
 _TITLE = "|".join(t.replace(".", r"\.") for titles in TITLES.values() for t in titles)
+_NAME = r"\p{Lu}(?:\p{L}|-\p{L}|['’]\p{Lu}){1,40}"
+_KEY_START = "(?:[prs]k[-_]|gh[a-z]_|github_pat_|glpat-|xox[a-z]-|hf_|AKIA|ASIA|AIza|eyJ)"
+_HEX = "[0-9A-Fa-f]{1,4}"
 # One pattern per kind, tried in this order where a word or number starts. Every
 # repetition is bounded, so long texts take linear time.
 PATTERNS = {
     "email": r"(?<![._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
     "token": r"(?=[A-Fa-f]{0,31}[0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![A-Za-z0-9])",
     "ip": r"(?<!\.)(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",
-    "phone": r"\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{2,4}\)?){2,5}(?![0-9])",
+    "ipv6": rf"(?=[A-Fa-f:]{{0,39}}[0-9])(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}}|"
+            rf"(?:{_HEX}:){{2,7}}:)(?![0-9A-Za-z]|:[0-9A-Fa-f])",
+    "iban": r"(?=[A-Z]{2}(?:[A-Z ]{0,8}[0-9]){10})[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+            r"(?![A-Za-z0-9])",
+    "key": rf"(?:{_KEY_START}[A-Za-z0-9_-]{{16,512}}(?:\.[A-Za-z0-9_-]{{10,2048}}){{0,2}}|"
+           r"(?=[0-9]{0,128}+(?:[A-Za-z]{1,128}+[0-9]{1,128}+){2})[A-Za-z0-9]{20,128})(?![A-Za-z0-9])",
+    "identity": r"(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{6}-(?:[0-9]{7}|[0-9]{4}))(?![0-9A-Za-z]|-[0-9])",
+    # With a country code; three, three and four digits; or from a zero on, but no date.
+    "phone": r"(?:\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{2,4}\)?){2,5}|"
+             r"(?:1[ .-])?\(?[0-9]{3}(?:\) ?|[ .-])[0-9]{3}[ .-][0-9]{4}|"
+             r"(?<![0-9][/-])(?![0-9]{2}[ /-][0-9]{2}[ /-][0-9]{4})(?=(?:[ ()/-]{0,2}[0-9]){9})"
+             r"\(?0[0-9]{1,4}\)?(?:[ /-]{1,2}[0-9]{2,8}){1,5}|0[1-9][0-9]{8,9})(?![0-9])",
     "card": r"(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9A-Za-z])",
-    "name": rf"(?<!\p{{L}})(?:{_TITLE}) \p{{Lu}}[\p{{L}}'-]{{1,40}}(?: \p{{Lu}}[\p{{L}}'-]{{1,40}})?",
+    "name": rf"(?<!\p{{L}})(?:{_TITLE}) {_NAME}(?: {_NAME})?",
 }
 PATTERN = "(?<![A-Za-z0-9])(?:" + "|".join(PATTERNS.values()) + ")"
 # What every text with a match holds; much faster to look for.
@@ -60,10 +75,9 @@ def _sql(text: str) -> str:
 
 def _kind(value: str) -> str:
     """SQL for the kind of a found value."""
-    whole = {"email": "@", "token": "^[0-9A-Fa-f]{32,}$", "ip": r"^([0-9]{1,3}\.){3}[0-9]{1,3}$",
-             "phone": r"^\+[0-9]", "card": "^[0-9]"}
-    return "CASE " + " ".join(f"WHEN {value} rlike {_sql(p)} THEN '{k}'" for k, p in whole.items()) \
-        + " ELSE 'surname' END"
+    return "CASE " + " ".join(f"WHEN {value} rlike {_sql(f'^(?:{p})$')} THEN '{k}'"
+                              for k, p in PATTERNS.items() if k != "name") \
+        + f" WHEN {value} rlike {_sql(f'^(?:{_TITLE}) ')} THEN 'surname' ELSE 'key' END"
 
 
 def _draw(seed: str, n: str) -> str:
@@ -87,6 +101,12 @@ def _luhn(digits: str) -> str:
             "(c, i) -> IF(i % 2 = 0, int(c), int(c) * 2 - IF(int(c) > 4, 9, 0))), 0, (a, x) -> a + x) % 10")
 
 
+def _mod_97(account: str) -> str:
+    """SQL for an account number modulo 97, where A counts as 10 and Z as 35."""
+    return (f"aggregate(split(replace({account}, ' ', ''), ''), 0, (a, c) -> "
+            "(a * IF(ascii(c) > 57, 100, 10) + ascii(c) - IF(ascii(c) > 57, 55, 48)) % 97)")
+
+
 def _pick(words: list[str], n: str) -> str:
     return f"element_at(array({', '.join(map(_sql, words))}), 1 + int({_draw('seed', n)} % {len(words)}))"
 
@@ -102,16 +122,25 @@ def _surrogate() -> Column:
                  for s, words in SYLLABLES.items()}
     digits = {"digits": _DIGITS}
     top_domain = "substring_index(value, '.', -1)"
-    country = f"regexp_extract(value, {_sql(r'^\+[0-9]([0-9]{0,2}(?![0-9]))?')}, 0)"
+    country = f"regexp_extract(value, {_sql(r'^(\+[0-9]([0-9]{0,2}(?![0-9]))?|\(?0+)')}, 0)"
+    key_start = f"regexp_extract(value, {_sql('^' + _KEY_START)}, 0)"
+    any_letter = {**digits, "lower": _LOWER, "upper": _UPPER}
+    # The check digits of an account number are set so that it is valid.
+    account = (f"transform(array({_letters('substr(value, 5)', {**digits, 'upper': _UPPER})}), s -> concat("
+               f"left(value, 2), lpad(98 - {_mod_97("concat(s, left(value, 2), '00')")}, 2, '0'), s))[0]")
     # The last digit of a valid card number is set so that the number stays valid.
     card = (f"transform(array({_letters('value', digits)}), s -> IF({_luhn('value')} <> 0, s, "
             f"concat(left(s, length(s) - 1), "
             f"(10 - {_luhn("concat(left(s, length(s) - 1), '0')")}) % 10)))[0]")
     return F.expr(f"""CASE kind
         WHEN 'email' THEN concat({_letters(f"left(value, length(value) - length({top_domain}))",
-                                           {**digits, 'lower': _LOWER, 'upper': _UPPER})}, {top_domain})
+                                           any_letter)}, {top_domain})
         WHEN 'token' THEN {_letters('value', {**digits, 'lower': _LOWER[:6], 'upper': _UPPER[:6]})}
         WHEN 'ip' THEN array_join(transform(sequence(0, 3), i -> string(1 + {_draw('seed', 'i')} % 254)), '.')
+        WHEN 'ipv6' THEN array_join(transform(sequence(1, 8), i -> lower(hex({_draw('seed', 'i')} % 65536))), ':')
+        WHEN 'iban' THEN {account}
+        WHEN 'key' THEN concat({key_start}, {_letters(f"substr(value, 1 + length({key_start}))", any_letter)})
+        WHEN 'identity' THEN {_letters('value', digits)}
         WHEN 'phone' THEN concat({country}, {_letters(f"substr(value, 1 + length({country}))", digits)})
         WHEN 'card' THEN {card}
         ELSE {_by_script('value', syllables['latin'], syllables['cyrillic'])} END""")
@@ -145,9 +174,11 @@ def surrogate_table(values: DataFrame, key: str) -> DataFrame:
 
 
 def _replacements(found: DataFrame, key: str) -> DataFrame:
-    """(match, replacement) of the distinct matches in column ``match``. Of a
-    name, the form of address stays, the given name is drawn by gender and script
-    (people may share one), and the surname has its own surrogate."""
+    """(match, entries) of the distinct matches in column ``match``; entries are
+    (part, value, replacement). Part 0 is the match itself. Of a name, the form
+    of address stays, the given name is drawn by gender and script (people may
+    share one), and the surname has its own surrogate; parts 1 and 2 are the
+    surname and the given name alone."""
     is_name = F.col("kind") == "surname"
     words = F.split("match", " ")
     male = words[0].isin(TITLES["m"])
@@ -157,13 +188,15 @@ def _replacements(found: DataFrame, key: str) -> DataFrame:
         .withColumn("value", F.when(is_name, F.element_at(words, -1)).otherwise(F.col("match"))) \
         .withColumn("given", F.when(is_name & (F.size(words) > 2), words[1])) \
         .withColumn("seed", _seed(key, "given")) \
-        .withColumn("before", F.when(is_name, F.concat(
-            words[0], F.lit(" "), F.when(F.col("given").isNull(), "").otherwise(F.concat(
-                F.when(male, F.expr(given["m"])).otherwise(F.expr(given["f"])), F.lit(" ")))))
-            .otherwise("")).select("match", "kind", "value", "before").checkpoint()
+        .withColumn("new_given", F.when(F.col("given").isNotNull(), F.when(male, F.expr(given["m"]))
+                                        .otherwise(F.expr(given["f"])))) \
+        .withColumn("title", F.when(is_name, words[0])) \
+        .select("match", "kind", "value", "title", "given", "new_given").checkpoint()
     surrogates = surrogate_table(parts.select("kind", "value").distinct(), key)
-    return parts.join(surrogates, ["kind", "value"]) \
-        .select("match", F.concat("before", "surrogate").alias("replacement"))
+    return parts.join(surrogates, ["kind", "value"]).select("match", F.expr("""filter(array(
+        struct(0 AS part, match AS value, concat_ws(' ', title, new_given, surrogate) AS replacement),
+        struct(1 AS part, IF(kind = 'surname', value, null) AS value, surrogate AS replacement),
+        struct(2 AS part, given AS value, new_given AS replacement)), x -> x.value is not null)""").alias("entries"))
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -181,11 +214,19 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     found = docs.where(holds).select(
         "doc_id", F.xxhash64("text").alias("text_key"),
         F.explode(F.array_distinct(matches)).alias("match")).distinct().checkpoint()
-    by_text = found.join(_replacements(found, key), "match").groupBy("doc_id", "text_key").agg(
-        F.map_from_entries(F.collect_list(F.struct("match", "replacement"))).alias("replacements"))
-
-    between = F.split("d.text", PATTERN)
-    new = F.transform(F.regexp_extract_all("d.text", F.lit(PATTERN), F.lit(0)),
+    # A word that is both a surname and a given name in a text counts as the surname.
+    by_text = found.join(_replacements(found, key), "match").select("doc_id", "text_key", F.inline("entries")) \
+        .groupBy("doc_id", "text_key", "value").agg(F.min(F.struct("part", "replacement")).alias("new")) \
+        .groupBy("doc_id", "text_key").agg(
+            F.map_from_entries(F.collect_list(F.struct("value", "new.replacement"))).alias("replacements"),
+            F.collect_list(F.when(F.col("new.part") > 0, F.col("value"))).alias("names"))
+
+    # Longer names come before those they start with.
+    names = F.array_join(F.sort_array("r.names", asc=False), "|")
+    pattern = F.when(F.size("r.names") > 0, F.concat(
+        F.lit(PATTERN + r"|(?<!\p{L})(?:"), names, F.lit(r")(?!\p{L})"))).otherwise(PATTERN)
+    between = F.split("d.text", pattern)
+    new = F.transform(F.regexp_extract_all("d.text", pattern, F.lit(0)),
                       lambda match: F.col("r.replacements")[match])
     text = F.array_join(F.zip_with(between, F.concat(new, F.array(F.lit(""))),
                                    lambda before, value: F.concat(before, value)), "")
