@@ -1,11 +1,15 @@
 """Removal of lines that repeat an earlier line, exactly or with one word
-changed, added or left out.
+changed, added or left out. In a line of few words a word is too much of it, so
+there it is one character.
 
 Near repeats are found by deletion neighbourhoods over words: a line emits a
 key for itself without each of its words, and for itself with a gap at each
 place. Lines that meet under a key are equal but for one word there, so each
 only has to be compared with the earliest of them, and no pairs are listed.
 
+Lines of few words are written with a space between their characters, so that
+each character counts as a word in all of this.
+
 Only lines that share their first or last half with another line can have such a
 partner; the others emit no neighbourhood. Every step is a DataFrame
 expression.
@@ -18,7 +22,18 @@ from pyspark.sql import functions as F
 
 from quarry.session import shared_dir
 
-MIN_WORDS = 10  # shorter lines must repeat exactly: one word is too much of them
+MIN_WORDS = 10  # lines of fewer words are compared by characters, of fewer characters exactly
+
+
+def _as_words(line: str) -> Column:
+    """A line, or the characters of one of few words as words. Marks keep these
+    apart from real words, and spaces from the new ones."""
+    characters = f"rtrim(regexp_replace(replace({line}, ' ', '\\u0001'), '(?s)(.)', '\\u0002$1 '))"
+    return F.expr(f"IF({_count(line)} >= {MIN_WORDS}, {line}, {characters})")
+
+
+def _count(line: str) -> str:
+    return f"length({line}) - length(replace({line}, ' ', '')) + 1"
 
 
 def _half_keys(line: str, words: str) -> Column:
@@ -56,10 +71,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     lines = texts.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line")) \
         .where("trim(line) <> ''") \
-        .withColumn("words", F.expr("length(line) - length(replace(line, ' ', '')) + 1")) \
+        .withColumn("spaced", _as_words("line")).withColumn("words", F.expr(_count("spaced"))) \
         .select("doc_id", "text_key", "line_no", F.xxhash64("line").alias("line_a"),
                 F.xxhash64(F.lit("again"), "line").alias("line_b"),
-                _half_keys("line", "words").alias("halves")).checkpoint()
+                _half_keys("spaced", "words").alias("halves")).checkpoint()
 
     place = F.struct("doc_id", "text_key", "line_no")
     distinct = lines.groupBy("line_a", "line_b").agg(
@@ -77,8 +92,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .select("w.doc_id", "w.text_key", F.inline(F.expr(
             "filter(transform(split(text, '\\n'), (line, line_no) -> struct(line, line_no)), "
             "x -> array_contains(line_nos, x.line_no))"))) \
-        .select(place.alias("first"), "line").distinct() \
-        .withColumn("words", F.expr("length(line) - length(replace(line, ' ', '')) + 1")).checkpoint()
+        .select(place.alias("first"), _as_words("line").alias("line")).distinct() \
+        .withColumn("words", F.expr(_count("line"))).checkpoint()
     variants = found.select("first", "words", F.inline(_neighbourhood()))
     earliest = variants.groupBy("key").agg(
         F.min(F.struct("first", "taken")).alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")

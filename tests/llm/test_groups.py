@@ -89,6 +89,14 @@ def test_repeated_lines(spark):
     assert repeated_lines.drop_repeated_lines(df.limit(0)).count() == 0
 
 
+def test_short_lines_repeat_with_one_character_changed(spark):
+    rows = ["Rivers, run down to the sea.", "Rivers run down to the sea.", "Rivers run down to the tea.", "Rivers run up to the sea.",
+            "ivers, run down to the sea.", "Riversrun down to the sea", "Of it.", "Of is.", "a b c d e f g h i j", "abcdefghij", "abcdefghi"]
+    df = spark.createDataFrame([(i, t, None) for i, t in enumerate(rows)], SCHEMA)
+    removed = {r["doc_id"] for r in repeated_lines.drop_repeated_lines(df).collect() if r["lines_removed"]}
+    assert removed == {1, 2, 4}
+
+
 def test_search_equals_scoring_all(spark):
     rng = np.random.default_rng(2)
     vectors = [list(map(float, v)) for v in rng.normal(0, 0.3, (300, 8))]
