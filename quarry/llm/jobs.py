@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (byte_pairs, exact_duplicates, languages, near_duplicates, nearest, packing, page_text,
-                        repeated_lines, surrogates, toxicity)
+                        repeated_lines, surrogates, toxicity, web_archives)
+from quarry.session import new_work_dir
 from quarry.sources.tables import read_table
 
 PACKED_END = 1  # id that ends each document in packed sequences
@@ -108,6 +109,19 @@ def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Web archives of all pages, read back: length, digest and kind of each
+    page's record."""
+    path = new_work_dir(spark, "web-archives")
+    web_archives.write_archives(read_table(spark, folder, "pages").select(
+        "page_id", "url", F.encode("html", "UTF-8").alias("payload")), path)
+    page_id = lambda name: F.replace(name, F.lit(web_archives.PAGE_ID), F.lit("")).try_cast("long")
+    return web_archives.read_archives(spark, path, payloads=False).select(
+        page_id(F.col("record_id")).alias("page_id"), "payload_bytes",
+        F.replace("payload_digest", F.lit("sha256:"), F.lit("")).alias("payload_digest"), "record_type",
+        page_id(F.col("refers_to")).alias("refers_to"))
+
+
 # Stages that turn raw documents into training sequences. Each takes the
 # documents that the stage before it kept.
 
