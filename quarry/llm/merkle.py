@@ -67,8 +67,8 @@ def missing_nodes(known: set[int], level: int, leaves: int) -> list[tuple[int, i
 
 def _placed(rows: DataFrame) -> DataFrame:
     """``rows`` (tree, place, leaf, ...) with their index in their tree, in
-    ascending place, and the number of leaves of the tree. They are sorted by range, so
-    a tree of any size spreads over the cluster."""
+    ascending place, and the number of leaves of the tree. They are sorted by
+    range, so a tree of any size spreads over the cluster."""
     spark = rows.sparkSession
     path = new_work_dir(spark, "merkle-leaves")
     rows.repartitionByRange("tree", "place", "leaf").sortWithinPartitions("tree", "place", "leaf") \
@@ -116,39 +116,43 @@ def _nodes(placed: DataFrame) -> DataFrame:
             .where((F.col("level") == level) & (F.col("leaves") > 1 << level)).drop("level")
 
 
+def _height(leaves: Column) -> Column:
+    return F.when(leaves == 1, 0).otherwise(F.length(F.bin(leaves - 1)))
+
+
 def _roots(nodes: DataFrame) -> DataFrame:
-    height = F.when(F.col("leaves") == 1, 0).otherwise(F.length(F.bin(F.col("leaves") - 1)))
-    return nodes.where(F.col("level") == height).select("tree", F.col("digest").alias("subroot"))
+    return nodes.where(F.col("level") == _height(F.col("leaves"))).select("tree", F.col("digest").alias("subroot"))
 
 
-def _fetched(nodes: DataFrame) -> DataFrame:
-    """For each block of a tree with several: the nodes that it lacks, as
-    (tree, block, outer)."""
+def _blocks(nodes: DataFrame, above: DataFrame) -> DataFrame:
+    """What each block (tree, block) lacks for its leaves' proofs: ``outer``, the
+    nodes of its tree, and the columns of ``above`` (tree, subroot, root, steps)."""
     @F.arrow_udf("array<struct<level:int,index:bigint>>")
     def lacking(block: pa.Array, leaves: pa.Array) -> pa.Array:
         places = [[{"level": at, "index": i} for at, i in missing_nodes({b}, BLOCK_LEVELS, n)]
                   for b, n in zip(block.to_pylist(), leaves.to_pylist())]
         return pa.array(places, pa.list_(pa.struct([("level", pa.int32()), ("index", pa.int64())])))
 
-    blocks = nodes.where((F.col("level") == BLOCK_LEVELS) & (F.col("leaves") > BLOCK))
-    asked = blocks.select("tree", F.col("index").alias("block"), F.inline(lacking("index", "leaves")))
-    return asked.join(nodes, ["tree", "level", "index"]).groupBy("tree", "block") \
+    blocks = nodes.where(F.col("level") == F.least(F.lit(BLOCK_LEVELS), _height(F.col("leaves")))) \
+        .select("tree", "leaves", F.col("index").alias("block"))
+    fetched = blocks.select("tree", "block", F.inline(lacking("block", "leaves"))) \
+        .join(nodes, ["tree", "level", "index"]).groupBy("tree", "block") \
         .agg(F.collect_list(F.struct("level", "digest")).alias("outer"))
+    return blocks.drop("leaves").join(fetched, ["tree", "block"], "left").join(above, "tree")
 
 
-def _proofs(placed: DataFrame, outer: DataFrame) -> DataFrame:
-    """``placed`` with ``steps``, the siblings up to the root of the tree: at each
-    level the one on the left or on the right, or neither."""
+def _proofs(placed: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``placed`` with subroot, root and ``steps``, the siblings up to the root: at
+    each level the one on the left or on the right, or neither."""
     kept = [name for name in placed.columns if name not in ("leaves", "index")]
 
-    def expand(leaves: pa.Table, fetched: pa.Table) -> pa.Table:
+    def expand(leaves: pa.Table, lacked: pa.Table) -> pa.Table:
         index = leaves["index"].to_numpy()
-        order = np.argsort(index)
-        height = tree_height(leaves["leaves"][0].as_py())
-        run = leaves["leaf"].take(pa.array(order)).to_pylist()
+        height, block = tree_height(leaves["leaves"][0].as_py()), lacked.to_pylist()[0]
+        run = leaves["leaf"].take(pa.array(np.argsort(index))).to_pylist()
         levels = levels_above(run, min(BLOCK_LEVELS, height))
-        outer = {n["level"]: n["digest"] for n in fetched["outer"][0].as_py()} if fetched.num_rows else {}
-        sides = np.full((2, len(index), height), "", object)
+        outer = {n["level"]: n["digest"] for n in block["outer"] or []}
+        sides = np.full((2, len(index), height + len(block["steps"])), "", object)
         for level in range(height):
             place = index >> level
             if level < BLOCK_LEVELS:
@@ -158,14 +162,19 @@ def _proofs(placed: DataFrame, outer: DataFrame) -> DataFrame:
                 sibling = np.full(len(index), outer.get(level, ""), object)
             right = place & 1 == 0
             sides[1, right, level], sides[0, ~right, level] = sibling[right], sibling[~right]
+        for level, step in enumerate(block["steps"], height):
+            sides[0, :, level], sides[1, :, level] = step["left"], step["right"]
         steps = pa.StructArray.from_arrays([pa.array(side.ravel(), pa.string()) for side in sides], ["left", "right"])
-        ends = pa.array(np.arange(len(index) + 1) * height, pa.int32())
-        return leaves.select(kept).append_column("steps", pa.ListArray.from_arrays(ends, steps))
+        ends = pa.array(np.arange(len(index) + 1) * sides.shape[2], pa.int32())
+        out = leaves.select(kept)
+        for name in ("subroot", "root"):
+            out = out.append_column(name, pa.array([block[name]] * len(index), pa.string()))
+        return out.append_column("steps", pa.ListArray.from_arrays(ends, steps))
 
     kinds = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in placed.schema if field.name in kept)
     block = F.shiftright("index", BLOCK_LEVELS).alias("block")
-    return placed.groupBy("tree", block).cogroup(outer.groupBy("tree", "block")) \
-        .applyInArrow(expand, f"{kinds}, steps {STEPS}")
+    return placed.groupBy("tree", block).cogroup(blocks.groupBy("tree", "block")) \
+        .applyInArrow(expand, f"{kinds}, subroot string, root string, steps {STEPS}")
 
 
 def prove(rows: DataFrame, group: str, order: str) -> DataFrame:
@@ -176,8 +185,8 @@ def prove(rows: DataFrame, group: str, order: str) -> DataFrame:
     is a group of its own, and groups are ordered by their UTF-8 bytes, null
     first. Rows with equal ``order`` (null before all others) follow each other by
     leaf. A level's nodes are joined in pairs, and a last odd one becomes the
-    digest of itself alone; a single leaf is its own root. The result has the same rows, and none for an
-    empty table. ``rows`` needs no unique key, but its columns can't be named
+    digest of itself alone; a single leaf is its own root. The result has the
+    same rows, and none for an empty table. ``rows`` needs no unique key, but its columns can't be named
     tree, place, index, leaves, subroot, root or steps.
     """
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
@@ -189,10 +198,10 @@ def prove(rows: DataFrame, group: str, order: str) -> DataFrame:
     top = _placed(_roots(nodes).select(F.lit("").alias("tree"), F.col("tree").alias("place"),
                                        F.col("subroot").alias("leaf")))
     top_nodes = _nodes(top)
-    groups = _proofs(top, _fetched(top_nodes)).join(_roots(top_nodes).withColumnRenamed("subroot", "root"), "tree") \
-        .select(F.col("place").alias("tree"), F.col("leaf").alias("subroot"), "root", F.col("steps").alias("_above"))
-    return _proofs(placed, _fetched(nodes)).join(groups, "tree") \
-        .withColumn("steps", F.concat("steps", "_above")).drop("tree", "place", "_above")
+    root = _roots(top_nodes).select("tree", "subroot", F.col("subroot").alias("root"), F.array().cast(STEPS).alias("steps"))
+    groups = _proofs(top, _blocks(top_nodes, root)).select(
+        F.col("place").alias("tree"), F.col("leaf").alias("subroot"), "root", "steps")
+    return _proofs(placed, _blocks(nodes, groups)).drop("tree", "place")
 
 
 def folded_root(leaf: Column, steps: Column) -> Column:
