@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import functools
 import math
+import sys
 from array import array
 from collections.abc import Iterable
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -23,10 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from quarry.llm.byte_pairs import byte_table
+
 SEQUENCE_TOKENS = 4096
 GROUP_PIECES = 4096
-CACHED_WORDS = 800_000
+CACHE_BYTES = 64 << 20  # memory for the ids of known words, per Python worker
 CACHED_LENGTH = 32
+ENTRY_BYTES = 80  # what a dictionary needs for an entry besides its two values
 
 
 def _packed(ids: Iterable[int]) -> bytes:
@@ -36,25 +41,31 @@ def _packed(ids: Iterable[int]) -> bytes:
 class WordIds(dict):
     """Packed ids of words without white space; a missing word is encoded on
     first use. Capitals and a closing full stop or comma never change the other
-    tokens of a lower-casing vocabulary, so such words share their entries."""
+    tokens of a lower-casing vocabulary, so only the plain word is kept. Words that
+    come after ``CACHE_BYTES`` are full are encoded each time; most of them are rare."""
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
+        self.characters = {byte: character for character, byte in byte_table().items()}
+        self.used = 0
 
     def __missing__(self, word: str) -> bytes:
         if word[-1:] in (".", ",") and word[-2:-1].isalnum() and word[-2] != "İ":
-            ids = self[word[:-1]] + self[word[-1]]
-        elif word.isascii() and word.isalpha():
-            lower = word.lower()
-            ids = self[lower] if lower != word else _packed(t.id for t in self.model.tokenize(word))
+            return self[word[:-1]] + self[word[-1]]
+        lower = word.lower()
+        if word.isascii() and lower != word and word.isalpha():
+            return self[lower]
+        if word.isalpha() and lower == word and is_normalized("NFC", word):
+            # Such a word is one piece, so the model can take its bytes as they are.
+            piece = word if word.isascii() else word.encode().decode("latin-1").translate(self.characters)
+            ids = _packed([t.id for t in self.model.tokenize(piece)])
         else:
             ids = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        if len(word) <= CACHED_LENGTH:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
+        if len(word) <= CACHED_LENGTH and self.used < CACHE_BYTES:
             self[word] = ids
+            self.used += sys.getsizeof(word) + sys.getsizeof(ids) + ENTRY_BYTES
         return ids
 
 
@@ -73,6 +84,8 @@ def token_pieces(text: Column, vocabulary: str, end_id: int,
     """
     @F.arrow_udf("array<binary>")
     def pieces(texts: pa.Array) -> pa.Array:
+        # Workers are shared; Arrow would hold on to what earlier steps freed.
+        pa.default_memory_pool().release_unused()
         ids_of, end = _words(vocabulary).__getitem__, np.array([end_id], "<u4").tobytes()
         step, out = 4 * sequence_tokens, []
         for text in texts:
