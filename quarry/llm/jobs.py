@@ -3,7 +3,9 @@
 
 from __future__ import annotations
 
+import functools
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,17 @@ CATEGORIES = ["toxic", "low_quality"]
 SURROGATE_KEY = "SURROGATE_KEY"  # environment variable with the secret of surrogates
 
 
+@functools.cache
+def _random_key() -> str:
+    return secrets.token_hex(16)
+
+
+def surrogate_key() -> str:
+    """The secret that surrogates are drawn by. Unless one is set, it is random, so
+    that nobody can work them out, and those of different sessions differ."""
+    return os.environ.get(SURROGATE_KEY) or _random_key()
+
+
 def _vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -79,7 +92,7 @@ def rate_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def replace_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with personal data replaced by surrogates."""
     return surrogates.replace_personal_data(read_table(spark, folder, "documents"),
-                                            os.environ.get(SURROGATE_KEY, ""))
+                                            surrogate_key())
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,9 +151,17 @@ def _keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of equal texts: the one with the largest
-    doc_id."""
-    return _keep_rows(docs, exact_duplicates.duplicate_texts(docs).where("kept"))
+    """One row for each group of equal texts: that with the largest doc_id. Of rows
+    that repeat both doc_id and text, one stays."""
+    chosen = exact_duplicates.duplicate_texts(docs).where("kept") \
+        .groupBy(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_text")) \
+        .agg(F.count("*").alias("rows")).checkpoint()
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & \
+        (F.sha2(F.coalesce("text", F.lit("")), 256) == F.col("kept_text"))
+    once = docs.join(chosen.where("rows = 1"), same, "left_semi")
+    repeated = chosen.where("rows > 1")
+    return once if repeated.isEmpty() else once.unionByName(
+        docs.join(repeated, same, "left_semi").fillna("", ["text"]).dropDuplicates(["doc_id", "text"]))
 
 
 def keep_dissimilar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -151,7 +172,7 @@ def keep_dissimilar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents with personal data replaced, and their new lengths."""
-    replaced = surrogates.replace_personal_data(docs, os.environ.get(SURROGATE_KEY, ""))
+    replaced = surrogates.replace_personal_data(docs, surrogate_key())
     return replaced.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else replaced
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quarry.llm.text_arrays import byte_slices, word_hashes
 
 SAMPLE_TEXTS = 5_000  # labelled texts that a chain is fitted on
-WORDS_PER_CATEGORY = 128
+SIGNIFICANT = 15.14  # chi-squared that a word without influence exceeds once in ten thousand times
 FOLDS = 3
 RIDGE = 1.0
 STEPS = 12
@@ -68,15 +68,14 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return weights
 
 
-def telling_words(rows: np.ndarray, hashes: np.ndarray, labels: np.ndarray, n: int) -> np.ndarray:
-    """The ``n`` words whose presence depends most on a 0/1 label (chi-squared)
-    among those in three texts or more."""
+def telling_words(rows: np.ndarray, hashes: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """All words, among those in three texts or more, whose presence depends on a
+    0/1 label beyond chance (chi-squared)."""
     unique, inverse, counts = np.unique(hashes, return_inverse=True, return_counts=True)
     positive = np.bincount(inverse, labels[rows], len(unique))
     rate = labels.mean()
     score = (positive - counts * rate) ** 2 / (counts * rate * (1 - rate) + 1e-9)
-    score[counts < 3] = -1
-    return unique[np.argsort(-score, kind="stable")[:n]]
+    return unique[(score >= SIGNIFICANT) & (counts >= 3)]
 
 
 def fit(docs: DataFrame, labels: DataFrame, categories: list[str], sample_texts: int = SAMPLE_TEXTS) -> Chain:
@@ -84,8 +83,8 @@ def fit(docs: DataFrame, labels: DataFrame, categories: list[str], sample_texts:
 
     Rows with a null label or text take no part. At most about ``sample_texts``
     labelled texts are used, chosen by a hash of doc_id. Categories with one
-    value only get a constant model; without any labelled text all
-    probabilities are one half.
+    value only get a constant model. Without any labelled text there is no evidence
+    against a text, and all probabilities are (next to) zero.
     """
     known = labels.select("doc_id", *categories).dropna()
     share = min(1.0, sample_texts / max(1, known.count()))
@@ -103,11 +102,11 @@ def fit(docs: DataFrame, labels: DataFrame, categories: list[str], sample_texts:
     n = len(found)
     if not n:
         return Chain(categories, np.zeros(0, np.uint64),
-                     [np.zeros(1 + i) for i in range(len(categories))])
+                     [np.array([-30.0] + [0.0] * i) for i in range(len(categories))])
     rows = np.repeat(np.arange(n), [len(w) for w in found])
     hashes = np.concatenate(found)
     targets = [sample[c].to_numpy().astype(float) for c in categories]
-    words = np.unique(np.concatenate([telling_words(rows, hashes, y, WORDS_PER_CATEGORY) for y in targets]))
+    words = np.unique(np.concatenate([telling_words(rows, hashes, y) for y in targets]))
     x = np.zeros((n, 1 + len(words)))
     x[:, 0] = 1
     at = held_words(rows, hashes, words)
