@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quarry.llm.text_arrays import byte_slices, word_hashes
 
 SAMPLE_TEXTS = 5_000  # labelled texts that a chain is fitted on
-SIGNIFICANT = 15.14  # chi-squared that a word without influence exceeds once in ten thousand times
+SIGNIFICANT = 29.7  # chi-squared that a word without influence exceeds once in twenty million times
 FOLDS = 3
 RIDGE = 1.0
 STEPS = 12
@@ -52,16 +52,19 @@ def held_words(rows: np.ndarray, hashes: np.ndarray, words: np.ndarray) -> tuple
     return pairs // len(words), pairs % len(words)
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Ridge-penalised logistic regression by Newton steps; the bias, in the
-    first column, is free."""
+def _logistic(x: np.ndarray, y: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """Ridge-penalised logistic regression on the ``used`` rows by Newton steps; the
+    bias, in the first column, is free."""
     weights = np.zeros(x.shape[1])
     penalty = np.full(x.shape[1], RIDGE)
     penalty[0] = 1e-3
     for _ in range(STEPS):
         p = _sigmoid(x @ weights)
-        curvature = (x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty)
-        step = np.linalg.solve(curvature, x.T @ (y - p) - penalty * weights)
+        bend, curvature = p * (1 - p) * used, np.diag(penalty)
+        for first in range(0, len(x), 256):  # a few rows at a time need no second copy of x
+            rows = slice(first, first + 256)
+            curvature += (x[rows] * bend[rows, None]).T @ x[rows]
+        step = np.linalg.solve(curvature, x.T @ ((y - p) * used) - penalty * weights)
         weights += step
         if np.abs(step).max() < 1e-4:
             break
@@ -107,19 +110,18 @@ def fit(docs: DataFrame, labels: DataFrame, categories: list[str], sample_texts:
     hashes = np.concatenate(found)
     targets = [sample[c].to_numpy().astype(float) for c in categories]
     words = np.unique(np.concatenate([telling_words(rows, hashes, y) for y in targets]))
-    x = np.zeros((n, 1 + len(words)))
+    x = np.zeros((n, 1 + len(words) + len(categories)))
     x[:, 0] = 1
     at = held_words(rows, hashes, words)
     x[at[0], 1 + at[1]] = 1
 
     weights, fold = [], np.random.default_rng(1).permutation(n) % FOLDS
-    for y in targets:
-        weights.append(_logistic(x, y))
-        unseen = np.zeros(n)
-        for f in range(FOLDS):
+    for column, y in enumerate(targets, 1 + len(words)):
+        known = x[:, :column]  # the words, and the categories before this one
+        weights.append(_logistic(known, y, np.ones(n)))
+        for f in range(FOLDS if len(weights) < len(targets) else 0):  # no model follows the last
             if (fold != f).any():
-                unseen[fold == f] = _sigmoid(x[fold == f] @ _logistic(x[fold != f], y[fold != f]))
-        x = np.column_stack((x, unseen))
+                x[fold == f, column] = _sigmoid(known[fold == f] @ _logistic(known, y, fold != f))
     return Chain(categories, words, weights)
 
 
