@@ -9,7 +9,8 @@ _NAME = r"[^\s=<>/\"']+"
 _VALUE = r"(?:\"[^\"]*\"|'[^']*')"
 
 # One complete post element; what looks like an attribute inside a value is none.
-ROW_ELEMENT = rf"<row(?:\s+{_NAME}\s*=\s*{_VALUE})*+\s*/>"
+ROW_START = "<row"
+ROW_ELEMENT = rf"{ROW_START}(?:\s+{_NAME}\s*=\s*{_VALUE})*+\s*/>"
 
 # An ampersand that begins no character reference is plain text.
 BARE_AMPERSAND = r"&(?!(?:lt|gt|quot|apos|amp|#[0-9]+|#x[0-9a-fA-F]+);)"

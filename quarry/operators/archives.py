@@ -35,7 +35,12 @@ def _identity() -> dict[str, Column]:
 def archive_posts(archives: DataFrame) -> DataFrame:
     """Id and tags of every complete post of each document, by its place there. A
     post without a numeric id fails the job."""
-    return evaluate_once(_elements(archives), ["archive_id", "position"], **_identity())
+    return element_posts(_elements(archives))
+
+
+def element_posts(elements: DataFrame) -> DataFrame:
+    """The same for post elements (archive_id, position, element)."""
+    return evaluate_once(elements, ["archive_id", "position"], **_identity())
 
 
 def archive_questions(archives: DataFrame) -> DataFrame:

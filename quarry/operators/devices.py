@@ -139,6 +139,15 @@ def outages(readings: DataFrame) -> DataFrame:
         "minutes", F.expr("timestampdiff(MINUTE, outage_start, outage_end)").cast("long"))
 
 
+def latest_status(readings: DataFrame) -> DataFrame:
+    """The latest reading of each device by measurement time; of equal ones, the
+    later arrival and then the larger value. Readings without a payload timestamp or
+    a device take no part."""
+    newest = readings.where(F.col("has_timestamp") & F.col("device").isNotNull()).groupBy("device") \
+        .agg(F.max(F.struct("event_time", "arrival", "value")).alias("newest"))
+    return newest.select("device", "newest.*")
+
+
 def stats_overall(readings: DataFrame) -> DataFrame:
     return finish_stats(_stats(readings.groupBy()))
 
@@ -174,17 +183,21 @@ def approx_minute_median(readings: DataFrame, accuracy: int = 10_000) -> DataFra
         .select(F.col("w.start").alias("window_start"), "readings", "median_value")
 
 
-def merge_partial_stats(parts: DataFrame, *keys: str) -> DataFrame:
-    """Combine partial statistics rows of the same key (e.g. from several
-    micro-batches) into final statistics."""
-    merged = parts.groupBy(*keys).agg(
+def merged_partials(parts: DataFrame, *keys: str) -> DataFrame:
+    """One row of partial statistics for each key, from any number of them."""
+    return parts.groupBy(*keys).agg(
         F.sum("readings").alias("readings"), F.min("min_value").alias("min_value"),
         F.max("max_value").alias("max_value"), F.sum("total").cast(SUM_TYPE).alias("total"),
         F.sum("large_total").alias("large_total"))
-    return finish_stats(merged, *keys)
+
+
+def merge_partial_stats(parts: DataFrame, *keys: str) -> DataFrame:
+    """Combine partial statistics rows of the same key (e.g. from several
+    micro-batches) into final statistics."""
+    return finish_stats(merged_partials(parts, *keys), *keys)
 
 
 __all__ = ["classify_records", "decode_readings", "quarantine", "validation_summary",
            "window_stats", "minute_stats", "stats_overall", "minute_stats_by_device",
-           "encode_messages", "late_readings_by_minute", "approx_minute_median",
-           "merge_partial_stats", "finish_stats", "readings_of", "quarantine_of"]
+           "encode_messages", "late_readings_by_minute", "approx_minute_median", "latest_status",
+           "merged_partials", "merge_partial_stats", "finish_stats", "readings_of", "quarantine_of"]

@@ -4,18 +4,21 @@ Posts come from a one-element-per-line XML dump. Posts with two or more tag
 entries give the training pairs; tags get dense ids in code-point order; an
 alternating-least-squares factorization of the all-ones post x tag matrix
 scores every (post, tag) cell, and the best tags per requested post are the
-suggestions.
+suggestions. Posts that the model doesn't know get factors from the tags they have.
 
 Scale notes: parsing is narrow; the vocabulary is one aggregation; the
 ratings join the vocabulary on the tag (a dimension-sized side that adaptive
 execution broadcasts when its measured size allows); ALS shuffles factor
-blocks per iteration and keeps its ratings persisted; top-k suggestions use
-the model's blocked matrix products, so (post, tag) candidate rows are only
-materialised where a job's output is that table.
+blocks per iteration and keeps its ratings persisted; suggestions come from
+products of blocks of factors, of which only the best tags of each post leave a
+task, so (post, tag) candidate rows are only materialised where a job's output
+is that table.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame, Window
@@ -184,6 +187,57 @@ def format_score(score: Column) -> Column:
     return F.round(exact, 3).cast("decimal(38,3)").cast("string")
 
 
+# Factors that meet in one task: a product has at most this many scores.
+POSTS_PER_BLOCK, TAGS_PER_PRODUCT = 1024, 8192
+
+
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    return np.array(lists.to_pylist(), np.float64)
+
+
+def _best_of_block(posts: pa.Table, tags: pa.Table) -> pa.Table:
+    """The ``most`` highest scores of each post among a block of tags, without the
+    tags it ``has``. Equal scores go to the lower tag id."""
+    found = {"number": [], "tag_id": [], "score": []}
+    if posts.num_rows and tags.num_rows:
+        ids = tags["tag_id"].to_numpy()
+        order = np.argsort(ids)
+        ids = ids[order]
+        scores = (_matrix(posts["features"]) @ _matrix(tags["features"])[order].T).astype(np.float32)
+        for number, most, has, row in zip(posts["number"].to_pylist(), posts["most"].to_pylist(),
+                                          posts["has"].to_pylist(), scores):
+            left = np.flatnonzero(~np.isin(ids, has)) if has else np.arange(len(ids))
+            if most < len(left):  # all that reach the last place's score, ties included
+                left = left[row[left] >= np.partition(row[left], -most)[-most]]
+            best = left[np.argsort(-row[left], kind="stable")[:most]]
+            found["number"] += [number] * len(best)
+            found["tag_id"] += ids[best].tolist()
+            found["score"] += row[best].tolist()
+    return pa.table(found, pa.schema([("number", pa.int64()), ("tag_id", pa.int32()), ("score", pa.float32())]))
+
+
+def best_tags(posts: DataFrame, tag_factors: DataFrame) -> DataFrame:
+    """The tags with the highest scores for each post: number, tag_id, score, rank.
+
+    ``posts`` has number (a unique long), features, most (how many tags) and has
+    (array of tag ids to leave out, or null); ``tag_factors`` are a model's
+    (id, features). Scores stay in the task that computes them, except the best of each block.
+    """
+    known, tags = (df.agg(F.count("*")).first()[0] for df in (posts, tag_factors))
+    post_blocks, tag_blocks = known // POSTS_PER_BLOCK + 1, tags // TAGS_PER_PRODUCT + 1
+    deal = lambda column, blocks: F.pmod(F.xxhash64(column), F.lit(blocks)).cast("int")
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    left = posts.select("number", "features", F.col("most").cast("long").alias("most"), "has",
+                        deal("number", post_blocks).alias("post_block"), every(tag_blocks).alias("tag_block"))
+    right = tag_factors.select(F.col("id").alias("tag_id"), "features", every(post_blocks).alias("post_block"),
+                               deal("id", tag_blocks).alias("tag_block"))
+    found = left.groupBy("post_block", "tag_block").cogroup(right.groupBy("post_block", "tag_block")) \
+        .applyInArrow(_best_of_block, "number long, tag_id int, score float")
+    w = Window.partitionBy("number").orderBy(F.col("score").desc(), F.col("tag_id").asc())
+    return found.withColumn("rank", F.row_number().over(w).cast("int")) \
+        .join(posts.select("number", "most"), "number").where("rank <= most").drop("most")
+
+
 def rank_scores(scores: DataFrame, vocabulary: DataFrame, n: int,
                 min_score: float | None = None) -> DataFrame:
     """Per post: keep scores strictly above ``min_score`` (if given), rank by
@@ -211,14 +265,26 @@ def recommend(model: ALSModel, posts: DataFrame, vocabulary: DataFrame, n: int =
               min_score: float | None = None, exclude: DataFrame | None = None) -> DataFrame:
     """Best n tags per requested post known to the model.
 
-    Every tag is scored, so equal scores are ordered by tag id however many
-    there are. ``exclude`` (post_id, tag_id) removes tags a post already has,
-    before the ranking.
+    Equal scores are ordered by tag id however many there are. ``exclude``
+    (post_id, tag_id) removes tags a post already has, before the ranking.
     """
-    scores = score_candidates(model, candidate_pairs(posts.select("post_id").distinct(), vocabulary))
-    if exclude is not None:
-        scores = scores.join(exclude.select("post_id", "tag_id").distinct(), ["post_id", "tag_id"], "left_anti")
-    return rank_scores(scores, vocabulary, n, min_score)
+    found = _best_for_posts(model, posts.select("post_id", F.lit(n).alias("most")).distinct(), exclude)
+    kept = found if min_score is None else found.where(F.col("score") > F.lit(min_score))
+    return kept.join(vocabulary.select("tag_id", "tag"), "tag_id") \
+        .select("post_id", "rank", "tag", format_score(F.col("score")).alias("score"))
+
+
+def _best_for_posts(model: ALSModel, wanted: DataFrame, exclude: DataFrame | None = None) -> DataFrame:
+    """``best_tags`` for the posts of ``wanted`` (post_id, most) that the model knows."""
+    factors = model.userFactors.select(F.col("id").alias("post_id"), "features")
+    known = wanted.join(factors, "post_id")
+    if exclude is None:
+        known = known.withColumn("has", F.lit(None).cast("array<int>"))
+    else:
+        own = exclude.join(wanted, "post_id", "left_semi").groupBy("post_id").agg(F.collect_set("tag_id").alias("has"))
+        known = known.join(own, "post_id", "left")
+    return best_tags(known.withColumn("number", F.col("post_id").cast("long")), model.itemFactors) \
+        .withColumn("post_id", F.col("number").cast("int"))
 
 
 def serve_orders(model: ALSModel, orders: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -227,10 +293,54 @@ def serve_orders(model: ALSModel, orders: DataFrame, vocabulary: DataFrame) -> D
     asked = orders.where("max_tags > 0").select("order_id", F.col("post_id").try_cast("int").alias("post_id"),
                                                 "max_tags")
     most = asked.groupBy("post_id").agg(F.max("max_tags").alias("most"))
-    scores = score_candidates(model, candidate_pairs(most.where("post_id is not null"), vocabulary))
-    ranked = rank_scores(scores, vocabulary, n=2 ** 31 - 1)
+    ranked = _best_for_posts(model, most).join(vocabulary.select("tag_id", "tag"), "tag_id")
     return ranked.join(asked, "post_id").where("rank <= max_tags") \
-        .select("order_id", F.col("post_id").cast("long"), "rank", "tag", "score")
+        .select("order_id", F.col("post_id").cast("long"), "rank", "tag", format_score(F.col("score")).alias("score"))
+
+
+def folded_factors(tag_sets: DataFrame, tag_factors: DataFrame, reg: float = REG_PARAM) -> DataFrame:
+    """Factors of posts that the implicit model wasn't trained on: number, features.
+
+    ``tag_sets`` has number and has (array of distinct tag ids). With the tag
+    factors unchanged, a post's factors solve the small least-squares system that
+    training solves for a post with these tags, each rated one.
+    """
+    rank = F.size("features")
+    products = tag_factors.select(F.posexplode("features").alias("row", "x"), "features") \
+        .select("row", "x", F.posexplode("features").alias("column", "y"))
+    cells = products.groupBy("row", "column").agg(F.sum(F.col("x").cast("double") * F.col("y"))).collect()
+    width = tag_factors.select(rank).first()[0]  # a few dozen
+    gram = np.zeros((width, width))
+    for row, column, total in cells:
+        gram[row, column] = total
+
+    @F.arrow_udf("array<float>")
+    def solved(sets: pa.Array) -> pa.Array:
+        out = []
+        for features in sets.to_pylist():
+            own = np.array(features, np.float64)
+            system = gram + own.T @ own + reg * len(own) * np.eye(width)
+            out.append(np.linalg.solve(system, 2 * own.sum(0)).astype(np.float32))
+        return pa.array(out, pa.list_(pa.float32()))
+
+    return tag_sets.select("number", F.explode("has").alias("id")).join(tag_factors, "id") \
+        .groupBy("number").agg(F.sort_array(F.collect_list("features")).alias("own")) \
+        .select("number", solved("own").alias("features"))
+
+
+def suggest_for_tagged(posts: DataFrame, model: ALSModel, vocabulary: DataFrame, n: int = 10) -> DataFrame:
+    """Further tags for posts (archive_id, position, post_id, tags) that came after
+    the implicit model was trained, ranked from 1. Posts with the same known tags
+    are served once; posts without any get nothing."""
+    known = posts.select("archive_id", "position", "post_id", F.explode(F.array_distinct("tags")).alias("tag")) \
+        .join(vocabulary.select("tag", "tag_id"), "tag").groupBy("archive_id", "position", "post_id") \
+        .agg(F.sort_array(F.collect_list("tag_id")).alias("has")).persist(StorageLevel.MEMORY_AND_DISK)
+    sets = dense_index(known.select("has").distinct(), "has", "number") \
+        .select(F.col("number").cast("long"), "has", F.lit(n).alias("most")).persist(StorageLevel.MEMORY_AND_DISK)
+    best = best_tags(sets.join(folded_factors(sets, model.itemFactors), "number"), model.itemFactors)
+    return known.join(sets.select("has", "number"), "has").join(best, "number") \
+        .join(vocabulary.select("tag_id", "tag"), "tag_id") \
+        .select("archive_id", "position", "post_id", "rank", "tag", format_score(F.col("score")).alias("score"))
 
 
 def companion_tags(posts: DataFrame, pairs: DataFrame, n: int = 10) -> DataFrame:

@@ -4,20 +4,30 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quarry.functions.ids import dense_index
 from quarry.operators import archives
 from quarry.session import new_work_dir
-from quarry.sources.tables import is_folder, read_table
+from quarry.sources.files import read_post_elements
+from quarry.sources.tables import LOCATION_CONF, is_folder, read_table
 
 SUGGESTIONS = "archive_id long, position int, post_id int, rank int, tag string"
 
 
 def load_post_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Posts and tags of XML documents whose elements may span lines or share one, written
-    as a table and read back."""
+    as a table and read back. XML files are read in splits and numbered by name."""
     out = new_work_dir(spark, "archive-posts")
-    archives.archive_posts(read_table(spark, folder, "post_archives")).write \
-        .mode("errorifexists").parquet(out)
+    location = spark.conf.get(f"{LOCATION_CONF}post_archives", None) or ""
+    if location.startswith("xml:"):
+        elements = read_post_elements(spark, location.removeprefix("xml:"))
+        files = dense_index(elements.select("file_name").distinct(), "file_name", "number")
+        posts = archives.element_posts(elements.join(files, "file_name").withColumn(
+            "archive_id", F.col("number").cast("long")))
+    else:
+        posts = archives.archive_posts(read_table(spark, folder, "post_archives"))
+    posts.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -8,14 +8,17 @@ passing the same checkpoint again resumes where the last run stopped.
 
 from __future__ import annotations
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.plans.tag_jobs import TagModel, vocabulary_path
 from quarry.session import new_work_dir
 from quarry.sources import topic
 from quarry.sources.tables import (
-    TOPIC_RECORD_SCHEMA, VACANCY_LINES_SCHEMA, VISIT_LINES_SCHEMA, stream_table)
+    ARCHIVES_SCHEMA, TOPIC_RECORD_SCHEMA, VACANCY_LINES_SCHEMA, VISIT_LINES_SCHEMA, is_folder, stream_table)
 from quarry.streaming import devices as device_streams
 from quarry.streaming import reports
+from quarry.streaming import tags as tag_streams
 
 
 def country_counts_stream(spark: SparkSession, folder: str, root: str | None = None,
@@ -78,6 +81,30 @@ def device_minute_stats_publish(spark: SparkSession, folder: str, root: str | No
     return device_streams.latest_messages(spark, paths)
 
 
+def device_latest_status(spark: SparkSession, folder: str, root: str | None = None,
+                         servers: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """The latest reading of every device by measurement time, kept current while messages
+    arrive; resumable."""
+    root = root or new_work_dir(spark, "device-status")
+    return reports.run_latest_status(spark, _records(spark, folder, servers, trigger), f"{root}/status",
+                                     f"{root}/checkpoint", trigger)
+
+
+def suggest_tags_for_new_posts(spark: SparkSession, folder: str, root: str | None = None,
+                               model_path: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Up to ten further tags for tagged posts that arrive after the tag model was trained;
+    resumable. Without ``model_path`` an implicit model is trained and saved under the root
+    first, unless an earlier run did so."""
+    root = root or new_work_dir(spark, "new-post-tags")
+    if not model_path:
+        model_path = f"{root}/model"
+        if not is_folder(spark, vocabulary_path(model_path)):
+            TagModel(spark, folder, implicit=True).saved(model_path)
+    posts = stream_table(spark, folder, "post_archives", ARCHIVES_SCHEMA)
+    return tag_streams.run_new_post_tags(spark, posts, ALSModel.load(model_path),
+                                         spark.read.parquet(vocabulary_path(model_path)), root, trigger)
+
+
 def device_minute_stats_event_time(spark: SparkSession, folder: str, root: str | None = None
                                    ) -> DataFrame:
     """Per-minute statistics by measurement time; no watermark, so a reading

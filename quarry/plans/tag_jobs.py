@@ -8,9 +8,9 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import tags
+from quarry.operators import archives, tag_dictionary, tags
 from quarry.session import new_work_dir, shared_dir
-from quarry.sources.tables import read_table
+from quarry.sources.tables import is_folder, read_table
 
 
 def _lines(spark: SparkSession, folder: str, numbered: bool = False) -> DataFrame:
@@ -75,10 +75,16 @@ def tag_candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
                                 tags.tag_vocabulary(pairs))
 
 
-def _vocabulary_path(model_path: str) -> str:
+def vocabulary_path(model_path: str) -> str:
     return f"{model_path.rstrip('/')}/vocabulary"
 
 
+def save_model(model: ALSModel, vocabulary: DataFrame, path: str) -> None:
+    """Save a model with the names of its tags."""
+    model.write().save(path)
+    vocabulary.write.parquet(vocabulary_path(path))
+
+
 class TagModel:
     """Training inputs and a model, fitted once per job and reused for every
     request; with ``model_path`` a model saved by an earlier training job is
@@ -90,7 +96,7 @@ class TagModel:
         shared_dir(spark)  # ALS checkpoints its iterations there
         self.pairs = _pairs(spark, folder)
         # A saved model's factors belong to the tag ids of its own vocabulary.
-        self.vocabulary = spark.read.parquet(_vocabulary_path(model_path)) if model_path else \
+        self.vocabulary = spark.read.parquet(vocabulary_path(model_path)) if model_path else \
             tags.tag_vocabulary(self.pairs).persist(StorageLevel.MEMORY_AND_DISK)
         self.ratings = tags.tag_ratings(self.pairs, self.vocabulary)
         self.model = ALSModel.load(model_path) if model_path else \
@@ -99,8 +105,7 @@ class TagModel:
     def saved(self, path: str) -> ALSModel:
         """Save the model with its tag vocabulary and load it back, so scoring
         reads durable factors instead of recomputing the training lineage."""
-        self.model.write().save(path)
-        self.vocabulary.write.parquet(_vocabulary_path(path))
+        save_model(self.model, self.vocabulary, path)
         return ALSModel.load(path)
 
 
@@ -163,7 +168,7 @@ def serve_tag_orders(spark: SparkSession, folder: str, model_path: str | None =
         model_path = new_work_dir(spark, "tag-model-orders")
         TagModel(spark, folder).saved(model_path)
     return tags.serve_orders(ALSModel.load(model_path), read_table(spark, folder, "tag_orders"),
-                             spark.read.parquet(_vocabulary_path(model_path)))
+                             spark.read.parquet(vocabulary_path(model_path)))
 
 
 def suggest_tags_for_single_tag_posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,3 +199,41 @@ def tag_model_holdout_eval(spark: SparkSession, folder: str) -> DataFrame:
         results.append(tags.holdout_hits(model, train, hidden, vocabulary, n=10)
                        .select(F.lit(mode).alias("model"), "*"))
     return results[0].unionByName(results[1])
+
+
+# Settings that are compared: (feedback, factors, regularization). The first two
+# are those of the training jobs.
+SETTINGS = [("explicit", tags.RANK, tags.REG_PARAM), ("implicit", tags.RANK, tags.REG_PARAM),
+            ("implicit", 2, 0.1), ("implicit", 1, 0.1)]
+TUNED = "place int, feedback string, factors int, regularization double, posts long, hits long, hit_rate double"
+
+
+def tune_tag_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Compare settings of the tag model by how often a hidden tag is found again, then train
+    the best on all ratings and save it (to ``model_path`` or the shared folder)."""
+    shared_dir(spark)
+    pairs = _pairs(spark, folder)
+    vocabulary = tags.tag_vocabulary(pairs).persist(StorageLevel.MEMORY_AND_DISK)
+    train, hidden = (df.persist(StorageLevel.MEMORY_AND_DISK) for df in tags.holdout_split(pairs, vocabulary))
+    if hidden.isEmpty():
+        return spark.createDataFrame([], TUNED)
+    measured = []
+    for feedback, factors, reg in SETTINGS:
+        model = tags.train_tag_model(train, implicit=feedback == "implicit", rank=factors, reg=reg)
+        posts, hits, rate = tags.holdout_hits(model, train, hidden, vocabulary).first()
+        measured.append((feedback, factors, reg, posts, hits, rate))
+    measured.sort(key=lambda row: (-row[4], row[1], row[0], row[2]))
+    feedback, factors, reg, *_ = measured[0]
+    best = tags.train_tag_model(tags.tag_ratings(pairs, vocabulary), implicit=feedback == "implicit", rank=factors, reg=reg)
+    save_model(best, vocabulary, model_path or new_work_dir(spark, "tag-model-tuned"))
+    return spark.createDataFrame([(place, *row) for place, row in enumerate(measured, 1)], TUNED)
+
+
+def extend_tag_dictionary(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Tag ids that stay: the dictionary at ``path`` (or a new one, begun with the tag
+    vocabulary) with the tags of further XML documents appended."""
+    path = path or new_work_dir(spark, "tag-dictionary")
+    if not is_folder(spark, path):
+        tag_dictionary.start(tag_vocabulary(spark, folder), path)
+    tag_dictionary.extend(spark, path, archives.archive_posts(read_table(spark, folder, "post_archives")))
+    return tag_dictionary.read(spark, path)

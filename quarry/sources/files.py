@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.posts import ROW_ELEMENT, ROW_START
 from quarry.functions.vacancies import CORRUPT, PARSE_SCHEMA
 
 FOLDER_MARKER = "$folder$"
@@ -29,8 +30,14 @@ def read_text_lines(spark: SparkSession, paths: str | list[str], numbered: bool
         return spark.read.text(paths).select(
             F.col("_metadata.file_path").alias("file_name"),
             F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line"))
-    raw = spark.read.text(paths).select(
-        F.col("value").alias("line"),
+    raw = spark.read.text(paths).select(F.col("value").alias("line"), "_metadata")
+    return _numbered(raw, "line_no").select("file_name", "line_no", "line")
+
+
+def _numbered(rows: DataFrame, number: str) -> DataFrame:
+    """Rows read from files, with ``file_name`` and their 1-based place in it."""
+    raw = rows.select(
+        *[name for name in rows.columns if name != "_metadata"],
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mid"))
@@ -40,10 +47,23 @@ def read_text_lines(spark: SparkSession, paths: str | list[str], numbered: bool
         .rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))) \
         .select("file_name", "_block", "_first", "_before")
-    joined = raw.join(offsets, ["file_name", "_block"])
-    return joined.select("file_name",
-                         (F.col("_before") + F.col("_mid") - F.col("_first") + 1)
-                         .alias("line_no"), "line")
+    return raw.join(offsets, ["file_name", "_block"]) \
+        .withColumn(number, F.col("_before") + F.col("_mid") - F.col("_first") + 1) \
+        .drop("_before", "_mid", "_first", "_block")
+
+
+def read_post_elements(spark: SparkSession, path: str) -> DataFrame:
+    """Every complete post element of XML files, wherever lines break: ``file_name``,
+    ``position`` among the file's posts, and ``element``.
+
+    A file is read in parallel splits, cut where a post begins; that text can't
+    stand inside a value, so no element is ever cut. A post that the file's end
+    cuts off is none.
+    """
+    pieces = spark.read.option("lineSep", ROW_START).text(path)
+    element = F.regexp_extract(F.concat(F.lit(ROW_START), "value"), "^" + ROW_ELEMENT, 0)
+    found = pieces.select(element.alias("element"), "_metadata").where("element <> ''")
+    return _numbered(found, "position").withColumn("position", F.col("position").cast("int"))
 
 
 def stream_text_lines(spark: SparkSession, folder: str,

@@ -20,6 +20,12 @@ POST_LINES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+ARCHIVES_SCHEMA = T.StructType([
+    T.StructField("archive_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("content", T.StringType()),
+])
+
 # The record layout a message-queue source hands over (the Kafka source's
 # columns, with the names used by the stored topic table).
 TOPIC_RECORD_SCHEMA = T.StructType([
@@ -72,6 +78,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(target) and system.getFileStatus(target).isDirectory()
 
 
+def finished_parts(spark: SparkSession, path: str, name: str) -> list[int]:
+    """Numbers of the sub-folders ``<name>=<number>`` whose write finished (they
+    have a _SUCCESS marker), ascending."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    system = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [status.getPath() for status in system.listStatus(root)] if system.exists(root) else []
+    return sorted(int(folder.getName().split("=", 1)[1]) for folder in folders
+                  if folder.getName().startswith(f"{name}=")
+                  and system.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")))
+
+
 def stream_table(spark: SparkSession, folder: str, name: str,
                  schema: T.StructType, max_files_per_trigger: int | None = 1000
                  ) -> DataFrame:

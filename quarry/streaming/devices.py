@@ -5,7 +5,9 @@ records are set aside in a quarantine folder instead of failing the stream, and
 its partial statistics per window (one-minute tumbling windows of arrival or
 measurement time) are appended. Windows are merged from the partials of all
 batches when read, so a record counts in its minute however late it is
-consumed, and no state store is kept. The messages for the statistics topic
+consumed, and no state store is kept. Each batch has a folder of its own, which a
+replay replaces; now and then the partials so far are merged into one table, so
+that reading doesn't slow down as batches pile up. The messages for the statistics topic
 come from the same partials: a batch sends a complete message for each window
 that it changed, which replaces the window's earlier one.
 """
@@ -20,11 +22,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators import devices
 from quarry.sources import topic
-from quarry.sources.tables import is_folder
+from quarry.sources.tables import finished_parts, is_folder
 
 ARRIVAL = "arrival"
 EVENT_TIME = "event_time"
 
+THROUGH = "through"  # a merged table is named for the last batch that it covers
+COMPACT_EVERY = 100  # batches
+
 
 @dataclass
 class StreamPaths:
@@ -36,6 +41,10 @@ class StreamPaths:
     def windows(self) -> str:
         return f"{self.root}/windows"
 
+    @property
+    def compacted(self) -> str:
+        return f"{self.root}/compacted"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
@@ -61,17 +70,33 @@ def _written(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 
 def _partials(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Partials of all batches; those that a replayed batch repeats count once."""
-    return _written(spark, paths.windows, PARTIALS).dropDuplicates(["batch_id", "window_start"])
+    """Partials of all batches: the newest merged table, and what came after it."""
+    since, done = _written(spark, paths.windows, PARTIALS), finished_parts(spark, paths.compacted, THROUGH)
+    if not done:
+        return since
+    merged = spark.read.schema(PARTIALS).parquet(f"{paths.compacted}/{THROUGH}={done[-1]}")
+    return merged.unionByName(since.where(F.col("batch_id") > done[-1]))
+
+
+def compact(spark: SparkSession, paths: StreamPaths) -> None:
+    """Merge the partials of all finished batches into a new table. It counts only
+    once it is completely written, so a stop loses and repeats nothing."""
+    batches = finished_parts(spark, paths.windows, "batch_id")
+    if batches and batches[-1] not in finished_parts(spark, paths.compacted, THROUGH):
+        merged = devices.merged_partials(_partials(spark, paths).where(F.col("batch_id") <= batches[-1]),
+                                         "day", "window_start", "window_end")
+        merged.withColumn("batch_id", F.lit(batches[-1]).cast("long")).repartition("day") \
+            .write.mode("overwrite").partitionBy("day").parquet(f"{paths.compacted}/{THROUGH}={batches[-1]}")
 
 
 def _changed_messages(spark: SparkSession, paths: StreamPaths, batch_id: int) -> DataFrame:
     """A message over all readings so far for each window that a batch changed.
     Only the partials of the changed days are read."""
-    partials = _partials(spark, paths)
-    changed = partials.where(F.col("batch_id") == batch_id).select("day", "window_start")
+    changed = _written(spark, paths.windows, PARTIALS).where(F.col("batch_id") == batch_id)
+    days = [row.day for row in changed.select("day").distinct().collect()]  # those of one batch
+    partials = _partials(spark, paths).where(F.col("day").isin(days))
     stats = devices.merge_partial_stats(
-        partials.join(changed, ["day", "window_start"], "left_semi"), "window_start", "window_end")
+        partials.join(changed.select("window_start"), "window_start", "left_semi"), "window_start", "window_end")
     return stats.select("window_start", F.lit(topic.OUTPUT_TOPIC).alias("topic"),
                         F.lit(None).cast("string").alias("key"), F.col("payload").alias("value"))
 
@@ -93,11 +118,12 @@ def start_minute_stats(records: DataFrame, paths: StreamPaths, time_col: str = A
             if time_col == EVENT_TIME:
                 readings = readings.where(F.col("has_timestamp"))
             devices.window_stats(readings, time_col) \
-                .withColumn("batch_id", F.lit(batch_id).cast("long")) \
                 .withColumn("day", F.to_date("window_start")) \
-                .write.mode("append").partitionBy("day").parquet(paths.windows)
+                .write.mode("overwrite").partitionBy("day").parquet(f"{paths.windows}/batch_id={batch_id}")
         finally:
             batch.unpersist()
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            compact(batch.sparkSession, paths)
         if messages or servers:
             folder = f"{paths.messages}/batch_id={batch_id}"
             _changed_messages(batch.sparkSession, paths, batch_id) \

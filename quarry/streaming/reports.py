@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.ids import dense_index
 from quarry.functions.vacancies import int_div
-from quarry.operators import salaries, visits
+from quarry.operators import devices, salaries, visits
 from quarry.sources.tables import is_folder
 from quarry.streaming.upserts import latest_snapshot, start_snapshots
 
@@ -50,6 +50,15 @@ def run_salary_report(spark: SparkSession, lines: DataFrame, folder: str, checkp
                          .alias("avg_salary_usd"), "vacancies")
 
 
+def run_latest_status(spark: SparkSession, records: DataFrame, folder: str, checkpoint: str,
+                      trigger: dict | None = None) -> DataFrame:
+    """The latest reading of each device. The state holds one reading per device, so
+    a late one never replaces a newer one, however the records are batched."""
+    start_snapshots(devices.latest_status(devices.decode_readings(records)), folder, checkpoint, trigger) \
+        .awaitTermination()
+    return latest_snapshot(spark, folder)
+
+
 def run_file_listing(spark: SparkSession, lines: DataFrame, folder: str, checkpoint: str,
                      trigger: dict | None = None) -> DataFrame:
     """Every log file with its place in key order and its number of lines. Each

@@ -1,9 +1,11 @@
 """Posts of whole XML documents, and tags suggested from text."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import archives, tags
 from quarry.plans import archive_jobs
+from quarry.sources import files
 from tests.helpers import data_dir
 
 
@@ -21,6 +23,32 @@ def test_posts_of_documents(spark):
         (1, 1, 1, ["c++", "b"]), (1, 2, 2, []), (4, 1, 7, []), (4, 2, 7, [])]
 
 
+def test_files_are_read_in_splits(spark, tmp_path):
+    documents = [
+        '<?xml version="1.0"?>\n<posts>' + "".join(
+            f"<row\n Id='{i}' Body='a /> b{' long' * (i % 7)}'\r\n Tags=\"&lt;t{i % 5}&gt;\"{' ' * (i % 3)}/>" for i in range(900))
+        + "</posts>",
+        "<row Id='1'/><row Id='2' Tags='&lt;cut", "<posts/>", "\n".join(f'<row Id="{i}" />' for i in range(300))]
+    (tmp_path / "xml").mkdir()
+    for number, text in enumerate(documents):
+        (tmp_path / "xml" / f"site-{number}.xml").write_bytes(text.encode())
+    df = spark.createDataFrame(list(enumerate(documents)), "archive_id long, content string")
+    whole = [(r.archive_id, r.position, r.post_id, r.tags) for r in archives.archive_posts(df).collect()]
+    assert len(whole) == 1201
+    settings = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0",
+                "quarry.table.post_archives": f"xml:{tmp_path}/xml"}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        assert files.read_post_elements(spark, f"{tmp_path}/xml").select(F.spark_partition_id()).distinct().count() > 5
+        found = archive_jobs.load_post_archives(spark, "").collect()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    names = dict(enumerate(sorted({a for a, *_ in whole}), 1))  # files without posts have no number
+    assert sorted((names[r.archive_id], r.position, r.post_id, r.tags) for r in found) == sorted(whole)
+
+
 def test_post_without_id_fails(spark):
     df = spark.createDataFrame([(1, "<row Tags='&lt;a&gt;'/>")], "archive_id long, content string")
     with pytest.raises(Exception, match="archive 1, post 1"):

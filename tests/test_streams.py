@@ -171,21 +171,55 @@ def test_single_read_stream_equals_batch_across_restart(spark):
                      .collect(), tol=1e-9)
 
 
-def test_replayed_partials_count_once(spark):
-    root = tempfile.mkdtemp(prefix="replay-")
-    source = tempfile.mkdtemp(prefix="replay-src-")
+def minute_stats_of_parts(spark, parts):
+    """Run the statistics query once after each part of the records arrives."""
+    root, source = tempfile.mkdtemp(prefix="replay-"), tempfile.mkdtemp(prefix="replay-src-")
     df = read_table(spark, data_dir("sf0.001"), "device_status_records")
-    df.write.mode("overwrite").parquet(source)
+    rows, schema = split_into_files(df, parts)
     paths = device_streams.StreamPaths(root)
-    device_streams.start_minute_stats(stream_folder(spark, source, TOPIC_RECORD_SCHEMA),
-                                     paths).awaitTermination()
+    for part in range(parts):
+        write_part(spark, rows, schema, part, source)
+        yield df, paths, lambda: device_streams.start_minute_stats(
+            stream_folder(spark, source, TOPIC_RECORD_SCHEMA), paths, messages=True).awaitTermination()
+
+
+def test_replayed_partials_count_once(spark):
+    df, paths, run = next(minute_stats_of_parts(spark, 1))
+    run()
     before = device_streams.merged_stats_result(spark, paths).collect()
-    # A replay of batch 0 appends the same partials a second time.
-    replay = spark.read.parquet(paths.windows).where("batch_id = 0").cache()
-    assert replay.count() > 0
-    replay.write.mode("append").partitionBy("day").parquet(paths.windows)
-    after = device_streams.merged_stats_result(spark, paths).collect()
-    assert_same_rows(after, before, tol=1e-12)
+    # Without its commit, the last batch runs again after a restart.
+    commits = os.path.join(paths.checkpoint("decoded"), "commits")
+    for name in os.listdir(commits):
+        os.remove(os.path.join(commits, name))
+    run()
+    assert before and assert_same_rows(device_streams.merged_stats_result(spark, paths).collect(), before, tol=1e-12) is None
+
+
+def test_compaction_keeps_all_partials(spark):
+    for number, (df, paths, run) in enumerate(minute_stats_of_parts(spark, 3)):
+        run()
+        if number == 0:
+            device_streams.compact(spark, paths)
+            device_streams.compact(spark, paths)  # nothing new
+        if number == 1:  # a stop during compaction leaves a table without its mark
+            device_streams.compact(spark, paths)
+            os.remove(f"{paths.compacted}/{device_streams.THROUGH}=1/_SUCCESS")
+    expected = devices.minute_stats(devices.decode_readings(df)).collect()
+    assert_same_rows(device_streams.merged_stats_result(spark, paths).collect(), expected, tol=1e-9)
+    device_streams.compact(spark, paths)
+    assert_same_rows(device_streams.merged_stats_result(spark, paths).collect(), expected, tol=1e-9)
+    messages = {r.window_start: r.value for r in device_streams.latest_messages(spark, paths).collect()}
+    assert messages == {r.window_start: r.payload for r in expected}
+
+
+def test_latest_status_resumes(spark):
+    df, result = run_in_two_halves(
+        spark, "device_status_records", TOPIC_RECORD_SCHEMA,
+        lambda records, root: reports.run_latest_status(spark, records, f"{root}/status", f"{root}/cp"))
+    newest = {}
+    for r in devices.decode_readings(df).where("has_timestamp and device is not null").collect():
+        newest[r.device] = max(newest.get(r.device, ()), (r.event_time, r.arrival, r.value))
+    assert newest and sorted(map(tuple, result.collect())) == sorted((name, *best) for name, best in newest.items())
 
 
 def test_usage_table_is_kept_until_new_lines_arrive(spark):
