@@ -80,12 +80,13 @@ def fit(examples: DataFrame, sample_texts: int = SAMPLE_TEXTS, clusters: int = C
 
     About ``sample_texts`` examples are used, the same share of that number for
     every language, chosen by a hash of doc_id and text. That bounds what reaches
-    the driver. Raises ValueError if there is no example.
+    the driver. Without any example the model knows no language.
     """
     usable = examples.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no text with a known language to learn from")
+        return LanguageModel([], np.zeros((0, 1 << NGRAM_BITS), np.float32), np.zeros(0),
+                             np.ones(1 << NGRAM_BITS, np.float32))
     share = sample_texts / len(counts)
     limits = F.create_map(*[F.lit(x) for lang, n in counts.items()
                             for x in (lang, min(1.0, share / n) * 1e6)])
@@ -111,8 +112,8 @@ def fit(examples: DataFrame, sample_texts: int = SAMPLE_TEXTS, clusters: int = C
 
 def predict(text: Column, model: LanguageModel) -> Column:
     """struct(lang, score, rejected) of each text. ``lang`` is ``und``, with
-    score 0, if the text is null or has no letter; score is the cosine to the
-    nearest centroid."""
+    score 0, if the text is null or has no letter, or if the model knows no language;
+    score is the cosine to the nearest centroid."""
     @F.arrow_udf("struct<lang:string,score:double,rejected:boolean>")
     def nearest(texts: pa.Array) -> pa.Array:
         best, scores = np.zeros(len(texts), int), np.zeros(len(texts))
@@ -125,7 +126,8 @@ def predict(text: Column, model: LanguageModel) -> Column:
             [languages, pa.array(scores), pa.array(scores < model.least[best])],
             ["lang", "score", "rejected"])
 
+    unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
+    if not model.languages:
+        return unknown
     has_letter = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
-    found = nearest(text)
-    return F.when(has_letter, found).otherwise(F.struct(
-        F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected")))
+    return F.when(has_letter, nearest(text)).otherwise(unknown)

@@ -29,6 +29,7 @@ from quarry.llm.byte_pairs import byte_table
 
 SEQUENCE_TOKENS = 4096
 GROUP_PIECES = 4096
+FULL_PIECES = 16  # full pieces of a document that may share a group
 CACHE_BYTES = 64 << 20  # memory for the ids of known words, per Python worker
 CACHED_LENGTH = 32
 ENTRY_BYTES = 80  # what a dictionary needs for an entry besides its two values
@@ -170,7 +171,9 @@ def pack(pieces: DataFrame, n_documents: int, sequence_tokens: int = SEQUENCE_TO
     ``n_documents`` sets the number of groups. An empty table stays empty.
     """
     groups = max(1, math.ceil(n_documents / group_pieces))
-    dealt = pieces.withColumn("packing_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    # Full pieces of long documents go to groups of their own, so that no group grows with them.
+    block = F.when(F.col("length") == sequence_tokens, F.floor(F.col("piece") / FULL_PIECES)).otherwise(0)
+    dealt = pieces.withColumn("packing_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)) + block * groups)
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()),
                            T.StructField("offset", T.LongType())])
     columns = pieces.columns
