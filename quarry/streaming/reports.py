@@ -29,7 +29,7 @@ def salary_sum_updates(lines: DataFrame) -> DataFrame:
     them when read, never by averaging earlier means."""
     per_vacancy = salaries.vacancy_salaries_usd(lines)
     return per_vacancy.groupBy("city", "position").agg(
-        F.sum("salary_usd").alias("salary_sum"), F.count(F.lit(1)).alias("vacancies"))
+        F.sum(F.col("salary_usd").cast("decimal(20,0)")).alias("salary_sum"), F.count(F.lit(1)).alias("vacancies"))
 
 
 def run_country_counts(spark: SparkSession, lines: DataFrame, folder: str, checkpoint: str,
