@@ -1,5 +1,5 @@
-"""Column logic for device-reading messages: decoding, validation reasons,
-exact decimal statistics and two-decimal JSON encoding."""
+"""Column logic for device-reading messages: decoding, validation reasons
+and two-decimal JSON encoding."""
 
 from __future__ import annotations
 
@@ -17,14 +17,6 @@ OK = "ok"
 # bare fraction, optional exponent).
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Exact decimal arithmetic: readings are summed at ten decimal places, which
-# holds any reading written with up to ten decimals exactly. Readings from
-# EXACT_BELOW on are summed apart as doubles, in units that can't overflow.
-SUM_TYPE = "decimal(38,10)"
-SCALE = 10
-EXACT_BELOW = 1e15
-LARGE_UNIT = 2.0 ** 64
-
 
 def payload_map(value: Column) -> Column:
     """Parse the message bytes once into a key -> raw text map; null when the
@@ -59,44 +51,15 @@ def decoded_columns(value: Column, m: Column | None = None) -> dict[str, Column]
     }
 
 
-def exact_total(value: Column) -> Column:
-    """Sum of the readings that decimals hold exactly, by their shortest text."""
-    return F.coalesce(F.sum(F.when(F.abs(value) < EXACT_BELOW, value).cast(SUM_TYPE)),
-                      F.lit(0)).cast(SUM_TYPE)
-
-
-def large_total(value: Column) -> Column:
-    """Sum of the other readings in units of ``LARGE_UNIT``; null if there are none."""
-    return F.sum(F.when(F.abs(value) >= EXACT_BELOW, value / LARGE_UNIT))
-
-
-def mean(total: Column, large: Column, count: Column) -> Column:
-    return total.cast("double") / count + F.coalesce(large / count * LARGE_UNIT, F.lit(0.0))
-
-
 def two_decimals(value: Column) -> Column:
     """Text with two decimals, rounded half-up (away from zero) from the
     shortest text; no exponent and no negative zero."""
     return F.regexp_replace(F.format_string("%.2f", value), r"^-0\.00$", "0.00")
 
 
-def mean_two_decimals(total: Column, count: Column) -> Column:
-    """Exact mean total / count rounded half-up (away from zero) to two
-    decimals, computed in integers so no intermediate rounding occurs."""
-    scaled = (total * F.lit(10 ** SCALE)).cast("decimal(38,0)")
-    denom = (count.cast("decimal(38,0)") * F.lit(10 ** (SCALE - 2)).cast("decimal(38,0)"))
-    numer = F.abs(scaled) * 2 + denom
-    cents = (numer - F.pmod(numer, denom * 2)) / (denom * 2)
-    signed = F.when(scaled < 0, -cents).otherwise(cents)
-    return (signed / 100).cast("decimal(38,2)")
-
-
-def stats_payload(min_value: Column, max_value: Column, total: Column, large: Column,
-                  count: Column) -> Column:
-    average = F.when(large.isNull(), mean_two_decimals(total, count).cast("string")) \
-        .otherwise(two_decimals(mean(total, large, count)))
+def stats_payload(min_value: Column, max_value: Column, mean_text: Column) -> Column:
     return F.concat(F.lit('{"min":'), two_decimals(min_value), F.lit(',"max":'),
-                    two_decimals(max_value), F.lit(',"avg":'), average, F.lit("}"))
+                    two_decimals(max_value), F.lit(',"avg":'), mean_text, F.lit("}"))
 
 
 def reading_message(ts: Column, device: Column, value: Column) -> Column:

@@ -4,8 +4,8 @@ statistics.
 Input records have the message-queue layout (``partition``, ``offset``,
 ``timestamp`` = arrival time, ``key``, ``value`` = JSON bytes). The same
 functions serve batch DataFrames and streaming ones. Statistics aggregate
-(count, min, max, exact decimal sum) per key, which merge map-side, so a busy
-minute or device never gathers its raw readings in one task.
+(count, min, max, exact decimal sum) per key and power of ten, which merge map-side,
+so a busy minute or device never gathers its raw readings in one task.
 """
 
 from __future__ import annotations
@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.exact_means import SUM_TYPE, in_power, power_of, with_means
 from quarry.functions.once import evaluate_once
 from quarry.functions.readings import (
-    OK, SUM_TYPE, decoded_columns, exact_total, large_total, mean, payload_map,
-    reading_message, stats_payload)
+    OK, decoded_columns, payload_map, reading_message, stats_payload)
 
 WINDOW = "1 minute"
 
@@ -91,32 +91,33 @@ def validation_summary(records: DataFrame, strict: bool = False) -> DataFrame:
     return out
 
 
-def _stats(grouped) -> DataFrame:
-    return grouped.agg(F.count(F.lit(1)).alias("readings"),
-                       F.min("value").alias("min_value"), F.max("value").alias("max_value"),
-                       exact_total(F.col("value")).alias("total"),
-                       large_total(F.col("value")).alias("large_total"))
+def _partial_stats(readings: DataFrame, *keys: str | Column) -> DataFrame:
+    """Partial statistics: a row for each key and power of ten of its readings."""
+    return readings.withColumn("power", power_of(F.col("value"))).groupBy(*keys, "power").agg(
+        F.count(F.lit(1)).alias("readings"), F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.sum(in_power(F.col("value"), F.col("power"))).cast(SUM_TYPE).alias("total"))
 
 
-def finish_stats(stats: DataFrame, *keys: str) -> DataFrame:
-    """Mean and the JSON payload from partial statistics."""
-    some = F.nullif("readings", F.lit(0))
+def finish_stats(parts: DataFrame, *keys: str) -> DataFrame:
+    """Statistics with mean and JSON payload, from one partial row for each key and power."""
+    stats = with_means(parts.groupBy(*keys).agg(
+        F.coalesce(F.sum("readings"), F.lit(0)).alias("readings"),
+        F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"),
+        F.map_from_entries(F.collect_list(F.struct("power", "total"))).alias("totals")))
     return stats.select(
-        *keys, "readings", "min_value", "max_value",
-        mean(F.col("total"), F.col("large_total"), some).alias("avg_value"),
-        stats_payload(F.col("min_value"), F.col("max_value"), F.col("total"),
-                      F.col("large_total"), some).alias("payload"))
+        *keys, "readings", "min_value", "max_value", F.col("mean").alias("avg_value"),
+        stats_payload(F.col("min_value"), F.col("max_value"), F.col("mean_text")).alias("payload"))
 
 
 def window_stats(readings: DataFrame, time_col: str, *keys: str, width: str = WINDOW
                  ) -> DataFrame:
     """Partial statistics per tumbling window (and keys): window bounds,
-    readings, min, max and totals."""
-    grouped = readings.groupBy(*keys, F.window(time_col, width).alias("w"))
-    return _stats(grouped).select(*keys, F.col("w.start").alias("window_start"),
-                                  F.col("w.end").alias("window_end"),
-                                  "readings", "min_value", "max_value", "total",
-                                  "large_total")
+    readings, min, max, and the total of each power of ten."""
+    stats = _partial_stats(readings, *keys, F.window(time_col, width).alias("w"))
+    return stats.select(*keys, F.col("w.start").alias("window_start"),
+                        F.col("w.end").alias("window_end"),
+                        "readings", "min_value", "max_value", "power", "total")
 
 
 def minute_stats(readings: DataFrame, time_col: str = "arrival") -> DataFrame:
@@ -149,7 +150,7 @@ def latest_status(readings: DataFrame) -> DataFrame:
 
 
 def stats_overall(readings: DataFrame) -> DataFrame:
-    return finish_stats(_stats(readings.groupBy()))
+    return finish_stats(_partial_stats(readings))
 
 
 def minute_stats_by_device(readings: DataFrame) -> DataFrame:
@@ -184,11 +185,10 @@ def approx_minute_median(readings: DataFrame, accuracy: int = 10_000) -> DataFra
 
 
 def merged_partials(parts: DataFrame, *keys: str) -> DataFrame:
-    """One row of partial statistics for each key, from any number of them."""
-    return parts.groupBy(*keys).agg(
+    """One row of partial statistics for each key and power, from any number of them."""
+    return parts.groupBy(*keys, "power").agg(
         F.sum("readings").alias("readings"), F.min("min_value").alias("min_value"),
-        F.max("max_value").alias("max_value"), F.sum("total").cast(SUM_TYPE).alias("total"),
-        F.sum("large_total").alias("large_total"))
+        F.max("max_value").alias("max_value"), F.sum("total").cast(SUM_TYPE).alias("total"))
 
 
 def merge_partial_stats(parts: DataFrame, *keys: str) -> DataFrame:

@@ -59,7 +59,7 @@ class StreamPaths:
 
 # Partial statistics per window and batch, as the streams write them.
 PARTIALS = ("window_start timestamp, window_end timestamp, readings long, min_value double, "
-            "max_value double, total decimal(38,10), large_total double, batch_id long, day date")
+            "max_value double, power int, total decimal(38,10), batch_id long, day date")
 MESSAGES = "window_start timestamp, topic string, key string, value string, batch_id long"
 
 

@@ -2,7 +2,9 @@
 two-decimal encoding."""
 
 import datetime as dt
-from decimal import ROUND_HALF_UP, Decimal
+import random
+from decimal import ROUND_HALF_UP, Decimal, localcontext
+from fractions import Fraction
 
 import pytest
 
@@ -121,3 +123,33 @@ def test_large_readings_count(spark):
     assert messages[0] == '{"timestamp":0,"device":null,"value":1000000000000000000000000000000.00}'
     assert messages[2] == '{"timestamp":0,"device":null,"value":0.00}'
     assert devices.stats_overall(readings.where("false")).first().readings == 0
+
+
+def test_means_are_exact_for_all_doubles(spark):
+    draw = random.Random(5)
+    groups = {
+        "tiny": [4e-11], "cancelling": [1e300, 1.0, -1e300, 0.5], "negative": [-1e-300, -2.5e17, 3.0],
+        "below half": [0.005, -1e-200], "half": [0.125, -0.125, 0.015], "large": [1e30, 1.5, -0.001],
+        "thirds": [123456789.123, 0.1, 0.2], "zero": [0.0, -0.0], "opposite": [1e20, -1e20], "least": [5e-324],
+        "digits": [0.0012345678901234567, 1234567.1234567891, 9007199254740993.0, 99999999.99999999]}
+    for i in range(60):
+        groups[f"any {i}"] = [draw.choice([-1, 1]) * draw.uniform(1, 10) * 10.0 ** draw.randint(-300, 299)
+                              for _ in range(draw.randint(1, 9))]
+        groups[f"near {i}"] = [draw.uniform(-1, 1) * 10.0 ** draw.randint(-12, 18) for _ in range(draw.randint(1, 40))]
+    rows = [(name, value) for name, values in groups.items() for value in values]
+    texts = dict(spark.createDataFrame(rows, "device string, value double")
+                 .selectExpr("value", "cast(value as string)").collect())
+    found = []
+    for _ in range(2):
+        draw.shuffle(rows)
+        df = spark.createDataFrame(rows, "device string, value double").selectExpr(
+            "*", "timestamp'2026-03-02 00:00:10' as arrival")
+        stats = devices.finish_stats(devices.window_stats(df, "arrival", "device"), "device")
+        found.append({r.device: (r.avg_value, r.payload.split('"avg":')[1][:-1]) for r in stats.collect()})
+    assert found[0] == found[1]
+    for name, values in groups.items():
+        mean = sum(Fraction(texts[v]) for v in values) / len(values)
+        cents = int(abs(mean) * 100 + Fraction(1, 2))
+        with localcontext(prec=400):
+            text = f"{Decimal(cents).scaleb(-2) * (-1 if mean < 0 and cents else 1):.2f}"
+        assert found[0][name] == (float(mean), text), name

@@ -16,7 +16,8 @@ from quarry.functions.posts import attribute, split_tags
 from quarry.operators import salaries
 from quarry.sources.tables import read_table
 from tests.helpers import data_dir
-from quarry.functions.readings import mean_two_decimals, two_decimals
+from quarry.functions.exact_means import mean_two_decimals
+from quarry.functions.readings import two_decimals
 from quarry.functions.visits import line_fields, month_of_year, well_formed_line
 
 FIELD = st.text(alphabet="ab ,", max_size=4)
