@@ -3,11 +3,15 @@
 E-mail addresses, phone, card, account and identity numbers, IP addresses,
 secret tokens and keys, and names after a form of address are replaced by
 values of the same format, drawn from a keyed hash. Where a text names such a
-person again without the form of address, that mention is replaced too. The same value gets the same surrogate everywhere, and two
-values never share one: surrogates that clash with each other or with a value
-that really occurs are drawn again. A name keeps its gender, as told by the
-form of address, and its script; a surname keeps its surrogate whether or not a
-given name stands before it.
+person again without the form of address, that mention is replaced too.
+
+The same value gets the same surrogate everywhere, also where it is written in
+another form: an e-mail address in capitals, a card, account or phone number with
+other separators, or a phone number with and without the country code +1. Two values
+never share a surrogate: those that clash with each other or with a value that really
+occurs are drawn again. A name keeps its gender, as told by the form of address, and
+its script. Given names and surnames have surrogates of their own, so two people
+share a name afterwards only if they did before.
 
 Everything is a DataFrame expression. Only rows that hold personal data are
 shuffled, the other texts pass through.
@@ -32,7 +36,9 @@ GIVEN_NAMES = {
     "f": {"latin": ["Ada", "Bella", "Clara", "Diana", "Emma", "Flora", "Ines", "Julia", "Lena", "Nora"],
           "cyrillic": ["Алла", "Вера", "Дарья", "Елена", "Ирина", "Майя", "Нина", "Ольга"]},
 }
-# Syllables of made-up surnames, by script.
+# Ends of further given names, which are made up, by gender and script.
+GIVEN_ENDS = {"m": {"latin": "do", "cyrillic": "мир"}, "f": {"latin": "na", "cyrillic": "на"}}
+# Syllables of made-up names, by script.
 SYLLABLES = {"latin": ["ba", "den", "fo", "gar", "hol", "ka", "lin", "mer", "nor", "pe", "ros", "sta",
                        "tur", "vel", "wi", "zan"],
              "cyrillic": ["ба", "вол", "гор", "дем", "зо", "кар", "лин", "мо", "нов", "пет", "ро", "сав",
@@ -67,6 +73,8 @@ PATTERN = "(?<![A-Za-z0-9])(?:" + "|".join(PATTERNS.values()) + ")"
 # What every text with a match holds; much faster to look for.
 HINTS = ["Mr", "Ms", "Sir ", "Herr", "Monsieur", "Señor", "Madame", "Frau", "осподин", "оспожа"]
 MAX_DRAWS = 50
+# What stays of a phone number: its country calling code, or the zeros that it starts with.
+CALLING_CODE = r"^(?:\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})|0+)"
 
 
 def _sql(text: str) -> str:
@@ -111,18 +119,47 @@ def _pick(words: list[str], n: str) -> str:
     return f"element_at(array({', '.join(map(_sql, words))}), 1 + int({_draw('seed', n)} % {len(words)}))"
 
 
+def _plain(match: str) -> str:
+    """SQL for a found value without what differs between its forms."""
+    digits = f"regexp_replace({match}, '[^0-9]', '')"
+    return f"""CASE kind WHEN 'email' THEN lower({match})
+        WHEN 'phone' THEN CASE WHEN {digits} rlike '^1[0-9]{{10}}$' THEN right({digits}, 10)
+                               WHEN left({match}, 1) = '+' THEN concat('+', {digits}) ELSE {digits} END
+        WHEN 'card' THEN {digits}
+        WHEN 'iban' THEN replace({match}, ' ', '')
+        ELSE {match} END"""
+
+
+def _in_form_of(match: str, surrogate: str) -> str:
+    """SQL for a surrogate in the form of a found value: its capitals, its separators, and
+    the digits that its plain form leaves out."""
+    def signs(text: str) -> str:
+        return f"regexp_replace({text}, '[^0-9A-Za-z]', '')"
+
+    whole = f"concat(left({signs(match)}, length({signs(match)}) - length({signs(surrogate)})), {signs(surrogate)})"
+    return f"""CASE WHEN kind = 'email' THEN array_join(zip_with(split({match}, ''), split({surrogate}, ''),
+            (c, new) -> IF(c rlike '[A-Z]', upper(new), new)), '')
+        WHEN kind IN ('phone', 'card', 'iban') THEN array_join(transform(split({match}, ''), (c, i) ->
+            IF(c rlike '[0-9A-Za-z]', substr({whole}, length({signs(f'left({match}, i + 1)')}), 1), c)), '')
+        ELSE {surrogate} END"""
+
+
 def _by_script(value: str, latin: str, cyrillic: str) -> str:
     return f"IF({value} rlike {_sql(chr(92) + 'p{IsCyrillic}')}, {cyrillic}, {latin})"
 
 
 def _surrogate() -> Column:
-    """A surrogate of ``value`` from ``seed``, by kind. Each new draw of a
-    surname is a syllable longer."""
-    syllables = {s: f"initcap(array_join(transform(sequence(1, 3 + draw), i -> {_pick(words, 'i')}), ''))"
-                 for s, words in SYLLABLES.items()}
+    """A surrogate of the plain ``value`` from ``seed``, by kind. Each new draw of a
+    name is a syllable longer. Given names come from the list at first."""
+    def made_up(script: str, count: str, end: str = "") -> str:
+        return f"initcap(concat(array_join(transform(sequence(1, {count}), i -> " \
+               f"{_pick(SYLLABLES[script], 'i')}), ''), '{end}'))"
+
+    given = {g: _by_script("value", *(f"IF(draw = 0, {_pick(names[s], '0')}, {made_up(s, 'draw', GIVEN_ENDS[g][s])})"
+                                      for s in ("latin", "cyrillic"))) for g, names in GIVEN_NAMES.items()}
     digits = {"digits": _DIGITS}
     top_domain = "substring_index(value, '.', -1)"
-    country = f"regexp_extract(value, {_sql(r'^(\+[0-9]([0-9]{0,2}(?![0-9]))?|\(?0+)')}, 0)"
+    country = f"regexp_extract(value, {_sql(CALLING_CODE)}, 0)"
     key_start = f"regexp_extract(value, {_sql('^' + _KEY_START)}, 0)"
     any_letter = {**digits, "lower": _LOWER, "upper": _UPPER}
     # The check digits of an account number are set so that it is valid.
@@ -143,7 +180,9 @@ def _surrogate() -> Column:
         WHEN 'identity' THEN {_letters('value', digits)}
         WHEN 'phone' THEN concat({country}, {_letters(f"substr(value, 1 + length({country}))", digits)})
         WHEN 'card' THEN {card}
-        ELSE {_by_script('value', syllables['latin'], syllables['cyrillic'])} END""")
+        WHEN 'given m' THEN {given['m']}
+        WHEN 'given f' THEN {given['f']}
+        ELSE {_by_script('value', made_up('latin', '3 + draw'), made_up('cyrillic', '3 + draw'))} END""")
 
 
 def _seed(key: str, *columns: str) -> Column:
@@ -176,25 +215,23 @@ def surrogate_table(values: DataFrame, key: str) -> DataFrame:
 def _replacements(found: DataFrame, key: str) -> DataFrame:
     """(match, entries) of the distinct matches in column ``match``; entries are
     (part, value, replacement). Part 0 is the match itself. Of a name, the form
-    of address stays, the given name is drawn by gender and script (people may
-    share one), and the surname has its own surrogate; parts 1 and 2 are the
-    surname and the given name alone."""
+    of address stays, and the given name and the surname have their own surrogates;
+    parts 1 and 2 are the surname and the given name alone."""
     is_name = F.col("kind") == "surname"
     words = F.split("match", " ")
-    male = words[0].isin(TITLES["m"])
-    given = {g: _by_script("given", *(_pick(names[s], "0") for s in ("latin", "cyrillic")))
-             for g, names in GIVEN_NAMES.items()}
     parts = found.select("match").distinct().withColumn("kind", F.expr(_kind("match"))) \
-        .withColumn("value", F.when(is_name, F.element_at(words, -1)).otherwise(F.col("match"))) \
-        .withColumn("given", F.when(is_name & (F.size(words) > 2), words[1])) \
-        .withColumn("seed", _seed(key, "given")) \
-        .withColumn("new_given", F.when(F.col("given").isNotNull(), F.when(male, F.expr(given["m"]))
-                                        .otherwise(F.expr(given["f"])))) \
+        .withColumn("value", F.when(is_name, F.element_at(words, -1)).otherwise(F.expr(_plain("match")))) \
         .withColumn("title", F.when(is_name, words[0])) \
-        .select("match", "kind", "value", "title", "given", "new_given").checkpoint()
-    surrogates = surrogate_table(parts.select("kind", "value").distinct(), key)
-    return parts.join(surrogates, ["kind", "value"]).select("match", F.expr("""filter(array(
-        struct(0 AS part, match AS value, concat_ws(' ', title, new_given, surrogate) AS replacement),
+        .withColumn("given", F.when(is_name & (F.size(words) > 2), words[1])) \
+        .withColumn("given_kind", F.when(words[0].isin(TITLES["m"]), "given m").otherwise("given f")).checkpoint()
+    given = parts.where("given is not null").select(F.col("given_kind").alias("kind"), F.col("given").alias("value"))
+    surrogates = surrogate_table(parts.select("kind", "value").unionByName(given).distinct(), key)
+    new_given = surrogates.select(F.col("kind").alias("given_kind"), F.col("value").alias("given"),
+                                  F.col("surrogate").alias("new_given"))
+    return parts.join(surrogates, ["kind", "value"]).join(new_given, ["given_kind", "given"], "left") \
+        .select("match", F.expr(f"""filter(array(
+        struct(0 AS part, match AS value,
+               concat_ws(' ', title, new_given, {_in_form_of('match', 'surrogate')}) AS replacement),
         struct(1 AS part, IF(kind = 'surname', value, null) AS value, surrogate AS replacement),
         struct(2 AS part, given AS value, new_given AS replacement)), x -> x.value is not null)""").alias("entries"))
 
