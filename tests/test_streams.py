@@ -231,3 +231,25 @@ def test_usage_table_is_kept_until_new_lines_arrive(spark):
     nothing = stream_folder(spark, tempfile.mkdtemp(prefix="stream-src-"), VISIT_LINES_SCHEMA)
     result = run_usage_upserts(spark, nothing, [], url, tempfile.mkdtemp(prefix="usage-cp-"))
     assert [tuple(r) for r in result.collect()] == [(1, "stale", "row", 9)]
+
+
+def test_replayed_lines_count_once_in_the_usage_table(spark, tmp_path):
+    rules = load_rules(read_table(spark, data_dir("sf0.001"), "agent_rules"))
+    df = read_table(spark, data_dir("sf0.001"), "visit_log_lines")
+    source, checkpoint = str(tmp_path / "lines"), tmp_path / "cp"
+    url = f"jdbc:derby:{tmp_path}/db;create=true"
+
+    def run():
+        lines = stream_folder(spark, source, VISIT_LINES_SCHEMA)
+        return run_usage_upserts(spark, lines, rules, url, str(checkpoint)).collect()
+
+    for _ in range(2):  # the same lines come twice, in files of their own
+        df.coalesce(1).write.mode("append").parquet(source)
+        result = run()
+    # Without its commit, the last batch runs again after a restart.
+    for name in os.listdir(checkpoint / "commits"):
+        if name.strip(".").split(".")[0] == "1":
+            os.remove(checkpoint / "commits" / name)
+    expected = [(r.month, r.browser, r.os, 2 * r.usage) for r in browsers.browser_usage_by_month(df, rules).collect()]
+    assert_same_rows(result, expected)
+    assert_same_rows(run(), expected)
