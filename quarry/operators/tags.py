@@ -172,10 +172,13 @@ def _dot(a: Column, b: Column) -> Column:
 
 def score_candidates(model: ALSModel, candidates: DataFrame) -> DataFrame:
     """Dot product of post and tag factors for each candidate; candidates of
-    posts unknown to the model drop out in the inner join."""
+    posts unknown to the model drop out in the inner join.
+
+    Candidates made from few posts look as small as these to the planner, which
+    would send the whole pair table through Spark's driver. A merge join never does."""
     posts = model.userFactors.select(F.col("id").alias("post_id"), F.col("features").alias("pf"))
     tags = model.itemFactors.select(F.col("id").alias("tag_id"), F.col("features").alias("tf"))
-    scored = candidates.join(posts, "post_id").join(tags, "tag_id")
+    scored = candidates.join(posts.hint("merge"), "post_id").join(tags, "tag_id")
     return scored.select("post_id", "tag_id", _dot(F.col("pf"), F.col("tf")).cast("float")
                          .alias("score"))
 

@@ -128,3 +128,17 @@ def test_saved_model_is_reused_for_suggestions(spark):
     first = tag_jobs.recommend_tags_batch(spark, data_dir("sf0.001"), model_path=path).collect()
     again = tag_jobs.recommend_tags_batch(spark, data_dir("sf0.001"), model_path=path).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, again)) and first
+
+
+def test_candidate_pairs_are_not_broadcast(spark):
+    pairs = planted_pairs(spark)
+    vocab = tags.tag_vocabulary(pairs).cache()
+    model = tags.train_tag_model(tags.tag_ratings(pairs, vocab), rank=4, max_iter=2)
+    requested = spark.createDataFrame([(1,), (2,), (999,)], "post_id int")
+    scored = tags.score_candidates(model, tags.candidate_pairs(requested, vocab))
+    assert len(scored.collect()) == 20
+    plan = scored._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    pair_table = next(i for i, line in enumerate(plan) if "Generate explode(" in line)
+    above = [line for i, line in enumerate(plan[:pair_table]) if depth[i] < min(depth[i + 1:pair_table + 1])]
+    assert any("Join" in line for line in above) and not any("BroadcastExchange" in line for line in above)
