@@ -141,4 +141,5 @@ def test_candidate_pairs_are_not_broadcast(spark):
     depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
     pair_table = next(i for i, line in enumerate(plan) if "Generate explode(" in line)
     above = [line for i, line in enumerate(plan[:pair_table]) if depth[i] < min(depth[i + 1:pair_table + 1])]
-    assert any("Join" in line for line in above) and not any("BroadcastExchange" in line for line in above)
+    # Later joins know the measured size of what they get; the first one can't.
+    assert "SortMergeJoin" in [line for line in above if "Join" in line][-1]
