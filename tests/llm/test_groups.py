@@ -97,6 +97,36 @@ def test_short_lines_repeat_with_one_character_changed(spark):
     assert removed == {1, 2, 4}
 
 
+def test_near_lines_equal_all_pairs(spark):
+    draw = random.Random(7)
+    lines = [" ".join(draw.choices("abcd", k=draw.randrange(10, 13))) for _ in range(12)]
+    for line in draw.choices(lines, k=48):
+        words = line.split(" ")
+        for _ in range(draw.randrange(3)):
+            at = draw.randrange(len(words))
+            words[at:at + draw.randrange(2)] = draw.choices("abcd", k=draw.randrange(2))
+        lines.append(" ".join(words))
+    lines = [line for line in lines if line.count(" ") >= 9]
+
+    def near(a, b):
+        a, b = a.split(" "), b.split(" ")
+        same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+        return any(a[same + i:] == b[same + j:] for i, j in ((0, 0), (1, 1), (0, 1), (1, 0)))
+
+    expected = {i for i, line in enumerate(lines) if any(near(line, other) for other in lines[:i])}
+    df = spark.createDataFrame([(i, line, None) for i, line in enumerate(lines)], SCHEMA)
+    assert {r["doc_id"] for r in repeated_lines.repeated_lines(df).collect()} == expected
+    assert 0 < len(expected) < len(lines)
+
+
+def test_rows_without_a_key_go_before_the_shuffle(spark):
+    rows = spark.range(10_000).selectExpr("nullif(id, 0) AS a", "id % 7 AS b")
+    keys = rows.where("a IS NULL OR a % 100 = 0")
+    left = repeated_lines._may_be_in(rows, keys, "a", "b")
+    assert keys.exceptAll(left).count() == 0 and left.count() < 110
+    assert repeated_lines._may_be_in(rows, keys.limit(0), "a", "b").count() == 0
+
+
 def test_search_equals_scoring_all(spark):
     rng = np.random.default_rng(2)
     vectors = [list(map(float, v)) for v in rng.normal(0, 0.3, (300, 8))]
